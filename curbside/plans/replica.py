@@ -9,7 +9,6 @@ from curbside.functions.times import new_years_day
 from curbside.jobs import reconcile, sync
 from curbside.operators import reconciliation, replication, reports
 from curbside.plans import AS_OF, YEAR
-from curbside.schemas import DOCUMENTS
 from curbside.sources.scratch import small_frame
 from curbside.sources.warehouse import Warehouse
 
@@ -25,21 +24,21 @@ def sync_job(spark: SparkSession, folder: str) -> DataFrame:
     """The replica after a logged sync of the year in an export's name."""
     trial = Warehouse(spark, folder).trial()
     sync.sync_file_year(trial, f"requests_{YEAR}.csv")
-    return documents(trial)
+    return trial.documents()
 
 
 def sync_capped(spark: SparkSession, folder: str) -> DataFrame:
     """The replica after a trial sync of one year that copies 100 requests at most."""
     trial = Warehouse(spark, folder).trial()
     sync.replace_years(trial, [YEAR], cap=TRIAL_CAP)
-    return documents(trial)
+    return trial.documents()
 
 
 def merge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The replica after merging in the whole primary store without deleting."""
     trial = Warehouse(spark, folder).trial()
     sync.merge_all(trial)
-    return documents(trial)
+    return trial.documents()
 
 
 def sync_all_years(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,17 +97,12 @@ def reconcile_content(spark: SparkSession, folder: str) -> DataFrame:
 
 def borough_counts_replica(spark: SparkSession, folder: str) -> DataFrame:
     """Documents per exact spelling of the borough."""
-    return reports.exact_borough_counts(documents(Warehouse(spark, folder)))
+    return reports.exact_borough_counts(Warehouse(spark, folder).documents())
 
 
 def borough_complaint_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Documents per borough and complaint type."""
-    return reports.borough_complaint_counts(documents(Warehouse(spark, folder)))
-
-
-def documents(warehouse: Warehouse) -> DataFrame:
-    """The replica as its readers see it, without the stream's bookkeeping."""
-    return warehouse.read("replica_requests").select(*DOCUMENTS.names)
+    return reports.borough_complaint_counts(Warehouse(spark, folder).documents())
 
 
 def _stores(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

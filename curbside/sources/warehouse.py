@@ -72,6 +72,10 @@ class Warehouse:
         """The current rows of a table."""
         return self.table(name).read()
 
+    def documents(self) -> DataFrame:
+        """The replica as its readers see it, without the change stream's bookkeeping."""
+        return self.read("replica_requests").select(*schemas.DOCUMENTS.names)
+
     def landing_path(self, name: str) -> str:
         """Where plain Parquet data for a table is handed over."""
         return f"{self.root}/{HANDED_OVER_AS.get(name, name)}.parquet"
