@@ -10,8 +10,15 @@ _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    """The fields of a line, still in their quotes. Lines without quotes take a much faster way."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def has_more_fields(line: Column, width: Column) -> Column:
+    """Whether a line has more than `width` fields. It is only split if it has enough commas for that."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(commas >= width, F.size(split_fields(line)) > width).otherwise(False)
 
 
 def unquote(field: Column) -> Column:

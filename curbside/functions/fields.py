@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curbside.functions.numbers import is_finite
-from curbside.functions.times import from_micros
 
 # The spellings of "no value" that spreadsheets and statistics tools leave in CSV files.
 MISSING_MARKERS = (
@@ -35,7 +34,7 @@ EXPORT_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 # Spark's casts accept more than exports may hold (signs on keys, "1d", "Infinity") and reject the
 # rest by throwing, which is slow. So each field is first matched against its exact shape.
 _KEY_SHAPE = r"^[0-9]++(?:\.0++)?\z"
-_TIME_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} (?:1[0-2]|0?[1-9]):[0-9]{1,2}:[0-9]{1,2} [AaPp][Mm]\z"
+_TIME_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ((?:1[0-2]|0?[1-9]):[0-9]{1,2}:[0-9]{1,2}) [AaPp][Mm]\z"
 _NUMBER_SHAPE = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
@@ -51,8 +50,10 @@ def parse_key(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """A real date and 12-hour time in the export format; leading zeros are optional."""
-    in_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("M/d/yyyy h:m:s aX"))
-    return F.when(text.rlike(_TIME_SHAPE), from_micros(F.unix_micros(in_utc)))
+    # Casting year-first text takes half the time of parsing by a pattern. Other shapes are reduced to "-- ".
+    on_the_dial = F.regexp_replace(text, f"{_TIME_SHAPE}|(?s).+", "$3-$1-$2 $4").try_cast("timestamp_ntz")
+    afternoon, twelve = text.contains("P") | text.contains("p"), text.contains(" 12:")
+    return F.timestamp_add("HOUR", 12 * (afternoon.cast("int") - twelve.cast("int")), on_the_dial)
 
 
 def parse_coordinate(text: Column) -> Column:

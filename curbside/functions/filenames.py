@@ -18,17 +18,20 @@ def file_year(path: Column) -> Column:
     return F.regexp_substr(base_name(path), F.lit(_YEAR)).cast("int")
 
 
-def year_in_name(path: str) -> int:
-    """`file_year` for a name given as a job's argument, where having no year is an error."""
-    digits = re.search(_YEAR, path.rpartition("/")[2])
-    if not digits:
-        raise ValueError(f"the base name of {path!r} holds no four-digit year")
-    return int(digits.group())
+def name_of(path: str) -> str:
+    """`base_name` of a single path."""
+    return path.rpartition("/")[2]
+
+
+def year_in_name(path: str) -> int | None:
+    """`file_year` of a single path."""
+    digits = re.search(_YEAR, name_of(path))
+    return int(digits.group()) if digits else None
 
 
 def percent_decoded(text: Column) -> Column:
     """Text with its %XX escapes resolved. Unlike in a web form, a plus sign stays a plus sign."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
 def path_of_uri(location: Column) -> Column:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """True if every condition holds, and for no conditions."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    """True if every condition holds."""
+    return reduce(operator.and_, conditions)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if at least one condition holds."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, conditions)
 
 
 def first_that_holds(conditions: Mapping[str, Column]) -> Column:

@@ -1,10 +1,18 @@
-"""Expressions on monitoring samples."""
+"""Expressions on monitoring samples.
 
+`times` and `values` are arrays with one window's samples of one series in time order. Times are in microseconds.
+"""
+
+import operator
 import re
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbside.functions.times import MICROS_PER_SECOND, micros_in
+
 # Counters whose names don't follow the convention of ending in _total.
 OTHER_COUNTERS = ("mysql_global_status_queries", "mysql_global_status_slow_queries")
 
@@ -14,11 +22,75 @@ def is_counter(metric: Column) -> Column:
     return metric.endswith("_total") | metric.isin(*OTHER_COUNTERS)
 
 
+def label_value(labels: Column, name: str) -> Column:
+    """The value of one label in text like `cpu="0",mode="idle"`, or the empty string without that label."""
+    return F.regexp_extract(labels, rf'(?s)(?:^|,){re.escape(name)}="(.*?)"(?:,|\z)', 1)
+
+
 def rise(before: Column, after: Column) -> Column:
     """How much a counter grew between two samples. After a drop it has started again from zero."""
     return F.when(after < before, after).otherwise(after - before)
 
 
-def label_value(labels: Column, name: str) -> Column:
-    """The value of one label in text like `cpu="0",mode="idle"`, or the empty string without that label."""
-    return F.regexp_extract(labels, rf'(?s)(?:^|,){re.escape(name)}="(.*?)"(?:,|\z)', 1)
+def last(items: Column) -> Column:
+    """The last of a window's times or values."""
+    return F.try_element_at(items, F.lit(-1))
+
+
+def increase(values: Column) -> Column:
+    """The sum of a counter's rises. Without a restart, which is nearly always, that is last minus first."""
+    summed = F.aggregate(_neighbours(values, rise), F.lit(0.0), operator.add)
+    return F.when(_never_drops(values), last(values) - F.get(values, 0)).otherwise(summed)
+
+
+def resets(values: Column) -> Column:
+    """How often a counter restarted."""
+    drops = F.array_remove(_neighbours(values, lambda before, after: after < before), False)
+    return F.when(_never_drops(values), 0).otherwise(F.size(drops))
+
+
+def rate(values: Column, span: timedelta) -> Column:
+    """The increase seen inside a window, per second of the whole window."""
+    return increase(values) / span.total_seconds()
+
+
+def instant_rate(times: Column, values: Column) -> Column:
+    """The rise per second between a window's last two samples."""
+    seconds = (last(times) - _next_to_last(times)) / MICROS_PER_SECOND
+    return rise(_next_to_last(values), last(values)) / seconds
+
+
+def ends_with_reset(values: Column) -> Column:
+    """Whether the counter restarted between a window's last two samples."""
+    return last(values) < _next_to_last(values)
+
+
+def extrapolated_rate(times: Column, values: Column, end: Column, span: timedelta) -> Column:
+    """`rate`, extended from the first and last sample to the edges of the window that closes at `end`.
+
+    An edge 1.1 sample intervals or more away means the series starts or stops inside the window,
+    and only half an interval is added there. A counter is never extended back below zero.
+    """
+    grown, first_value, first_time = increase(values), F.get(values, 0), F.get(times, 0)
+    sampled, intervals = last(times) - first_time, F.size(times) - 1
+
+    def reach(distance: Column) -> Column:
+        return F.when(10 * distance * intervals >= 11 * sampled, sampled / intervals / 2).otherwise(distance)
+
+    back_to_zero = F.when((grown > 0) & (first_value >= 0), sampled * first_value / grown)
+    lead = F.least(reach(first_time - (end - micros_in(span))), back_to_zero)
+    tail = reach(end - last(times))
+    return grown / span.total_seconds() * ((sampled + lead + tail) / sampled)
+
+
+def _next_to_last(items: Column) -> Column:
+    return F.try_element_at(items, F.lit(-2))
+
+
+def _never_drops(values: Column) -> Column:
+    return values == F.sort_array(values)
+
+
+def _neighbours(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    pairs = F.size(values) - 1
+    return F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), combine)

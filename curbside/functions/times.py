@@ -26,6 +26,11 @@ def micros_in(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def interval_text(duration: timedelta) -> str:
+    """A duration as the text that `window` and `withWatermark` take."""
+    return f"{micros_in(duration)} microseconds"
+
+
 def at(moment: datetime) -> Column:
     """A constant timestamp without a zone."""
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
@@ -33,7 +38,7 @@ def at(moment: datetime) -> Column:
 
 def to_micros(time: Column) -> Column:
     """Microseconds since the start of 1970."""
-    return ((time - at(EPOCH)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
+    return whole_units_between(at(EPOCH), time, timedelta(microseconds=1))
 
 
 def from_micros(micros: Column) -> Column:
@@ -43,7 +48,7 @@ def from_micros(micros: Column) -> Column:
 
 def to_minutes(time: Column) -> Column:
     """Minutes since the start of 1970, for a time on a whole minute."""
-    return (time - at(EPOCH)).cast("interval minute").cast("long")
+    return whole_units_between(at(EPOCH), time, MINUTE)
 
 
 def from_minutes(minutes: Column) -> Column:
@@ -51,9 +56,9 @@ def from_minutes(minutes: Column) -> Column:
     return F.timestamp_add("MINUTE", minutes, at(EPOCH))
 
 
-def full_days_between(start: Column, end: Column) -> Column:
-    """The number of complete 24-hour days from `start` to `end`."""
-    return (end - start).cast("interval day").cast("long")
+def whole_units_between(start: Column, end: Column, unit: timedelta) -> Column:
+    """How many times `unit` fits between `start` and `end`. A day is 24 hours, not a change of date."""
+    return F.call_function("div", end - start, F.lit(unit))
 
 
 def to_second_text(time: Column) -> Column:
@@ -66,6 +71,17 @@ def new_years_day(year: Column) -> Column:
     return F.make_date(year, F.lit(1), F.lit(1))
 
 
+def year_window(year: Column) -> dict[str, Column]:
+    """A year as the logs write it: the half-open range of dates from `window_start` to `window_end`."""
+    return {"window_start": new_years_day(year), "window_end": new_years_day(year + 1)}
+
+
 def in_years(time: Column, years: Collection[int]) -> Column:
-    """Whether a time lies in one of the calendar years. A null time lies in none."""
-    return time.isNotNull() & F.year(time).isin(*years) if years else F.lit(False)
+    """Whether a time lies in one of the calendar years. A null time lies in none.
+
+    The half-open range around the years is stated as well, because a scan can apply only that part.
+    """
+    if not years:
+        return F.lit(False)
+    start, end = (new_years_day(F.lit(year)).cast("timestamp_ntz") for year in (min(years), max(years) + 1))
+    return time.isNotNull() & (time >= start) & (time < end) & F.year(time).isin(*years)

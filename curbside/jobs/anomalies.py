@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbside.operators import anomalies, isolation_forest
 from curbside.operators.isolation_forest import DEFAULT_FOREST, ForestSettings
 from curbside.operators.quantiles import CONTAMINATION, exact_cut
-from curbside.sources.scratch import checkpointed, staged
+from curbside.sources.scratch import materialized, staged
 from curbside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def mark_outliers(
     requests: DataFrame, contamination: float = CONTAMINATION, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Fit a forest to the requests, and add their `score` and `is_outlier` for those above the contamination cut."""
-    scored = checkpointed(requests.withColumn("score", isolation_forest.score(isolation_forest.fit(requests, forest))))
+    scored = materialized(requests.withColumn("score", isolation_forest.score(isolation_forest.fit(requests, forest))))
     return scored.withColumn("is_outlier", F.col("score") > exact_cut(scored, contamination))
 
 
@@ -78,6 +78,6 @@ def score_with_saved_model(warehouse: Warehouse, requests: DataFrame) -> DataFra
 def retire_stale(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Remove the stored flags that no longer hold, which upserts alone never do, and return them."""
     table = warehouse.table("anomalies")
-    stale = checkpointed(anomalies.stale(table.read(), warehouse.read("service_requests"), as_of))
+    stale = materialized(anomalies.stale(table.read(), warehouse.read("service_requests"), as_of))
     table.delete(stale)
     return stale

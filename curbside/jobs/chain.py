@@ -6,6 +6,7 @@ from pyspark.sql import Row
 
 from curbside.jobs import ingest, reconcile, sync
 from curbside.schemas import PENDING_YEARS
+from curbside.sources.exports import PLAIN, ExportFormat
 from curbside.sources.scratch import small_frame
 from curbside.sources.warehouse import Warehouse
 
@@ -19,14 +20,16 @@ class ChainReport:
     check: Row
 
 
-def load_sync_validate(warehouse: Warehouse, folder: str, *, multiline: bool = False, strict: bool = True) -> ChainReport:
+def load_sync_validate(
+    warehouse: Warehouse, folder: str, form: ExportFormat = PLAIN, *, strict: bool = True
+) -> ChainReport:
     """Ingest new exports, sync the years they replaced, and check both stores. An error stops the later stages.
 
     The years are noted before the load and struck off after the sync. A restart in between skips
     the logged files but still syncs their years. With `strict`, a check that doesn't pass raises.
     """
     pending = warehouse.table("pending_years")
-    delivery = ingest.find_exports(warehouse, folder, multiline=multiline)
+    delivery = ingest.find_exports(warehouse, folder, form)
     years = {row.year for row in pending.read().collect()} | delivery.cleared_by.keys()
     if years:
         pending.overwrite(small_frame(warehouse.spark, ({"year": year} for year in years), PENDING_YEARS))

@@ -13,12 +13,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from curbside.functions.filenames import base_name
+from curbside.functions.filenames import base_name, name_of, year_in_name
 from curbside.functions.times import utc_now
 from curbside.operators import cleaning, csv_lines, loading
 from curbside.operators.reports import quality_profile
-from curbside.schemas import QUARANTINE
 from curbside.sources import exports
+from curbside.sources.exports import PLAIN, ExportFormat
 from curbside.sources.inbox import read_lines
 from curbside.sources.scratch import small_frame, staged
 from curbside.sources.warehouse import Warehouse
@@ -52,29 +52,32 @@ class IngestReport:
     profile: Row
 
 
-def ingest_exports(warehouse: Warehouse, folder: str, *, multiline: bool = False) -> IngestReport:
+def ingest_exports(warehouse: Warehouse, folder: str, form: ExportFormat = PLAIN) -> IngestReport:
     """Load the exports under `folder` that aren't logged yet. Each replaces the year in its name, if it has one."""
-    return load(warehouse, find_exports(warehouse, folder, multiline=multiline))
+    return load(warehouse, find_exports(warehouse, folder, form))
 
 
-def find_exports(warehouse: Warehouse, folder: str, *, multiline: bool = False) -> Delivery:
+def find_exports(warehouse: Warehouse, folder: str, form: ExportFormat = PLAIN) -> Delivery:
     """Choose the exports to load by their names and headers. Logged files aren't even opened."""
     spark, ingestion_log = warehouse.spark, warehouse.read("ingestion_log")
     listed = exports.list_files(spark, folder)
-    pending = listed.join(ingestion_log, base_name(listed.file_path) == ingestion_log.dataset_file, "left_anti")
-    headers = exports.read_headers(spark, pending.collect())
-    refused = loading.refusals(headers)
-    chosen = loading.first_of_each_name(headers.join(refused, "file_path", "left_anti"))
-    parts = headers.join(chosen, "file_path", "left_semi").collect()
-    paths = {part.file_path for part in parts}
-    files = small_frame(spark, ({"file_path": path} for path in paths), "file_path string")
+    unlogged = listed.join(ingestion_log, base_name(listed.file_path) == ingestion_log.dataset_file, "left_anti")
+    files = exports.read_headers(unlogged, form)
+    refused = {file.file_path: lacks for file in files if (lacks := exports.lacking(file.columns))}
+    first_with_name: dict[str, str] = {}
+    for file in files:
+        if file.file_path not in refused:
+            first_with_name.setdefault(name_of(file.file_path), file.file_path)
+    chosen = set(first_with_name.values())
+    raw = exports.read_exports(spark, (file for file in files if file.file_path in chosen), form)
+    refusals = ({"file_path": path, "lacks": lacks} for path, lacks in refused.items())
     return Delivery(
-        files=files,
-        judged=cleaning.judge(exports.read_exports(spark, parts, multiline=multiline), "position"),
-        unreadable=refused,
-        files_to_load=len(paths),
-        files_refused=refused.count(),
-        cleared_by=dict(loading.last_file_of_each_year(files).collect()),
+        files=small_frame(spark, ({"file_path": path} for path in chosen), "file_path string"),
+        judged=cleaning.judge(raw, "position"),
+        unreadable=loading.refusals(small_frame(spark, refusals, "file_path string, lacks array<string>")),
+        files_to_load=len(chosen),
+        files_refused=len(refused),
+        cleared_by={year: path for path in sorted(chosen) if (year := year_in_name(path)) is not None},
     )
 
 
@@ -86,54 +89,48 @@ def ingest_inbox(warehouse: Warehouse, folder: str) -> IngestReport:
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> IngestReport:
     """`ingest_inbox` for files that are already split into lines."""
-    with staged(warehouse.spark, csv_lines.layouts(lines)) as layouts:
-        headers = layouts.where("has_header")
-        refused = loading.refusals(headers)
-        chosen = loading.files_to_load(headers.where(F.size("lacks") == 0), warehouse.read("ingestion_log"))
-        with staged(warehouse.spark, layouts.join(chosen, "file_path", "left_semi")) as to_load:
-            files = to_load.where("has_header").select("file_path")
+    spark, is_chosen, is_complete = warehouse.spark, F.col("dataset_file").isNotNull(), F.size("lacks") == 0
+    with staged(spark, csv_lines.layouts(lines)) as layouts:
+        chosen = loading.files_to_load(layouts.where(is_complete), warehouse.read("ingestion_log"))
+        with staged(spark, layouts.join(chosen, "file_path", "left")) as marked:
+            files, to_load = marked.where("has_header"), marked.where(is_chosen)
+            files_to_load, files_refused = files.agg(F.count_if(is_chosen), F.count_if(~is_complete)).first()
+            surplus = csv_lines.surplus_lines(lines, to_load)
             delivery = Delivery(
-                files=files,
+                files=files.where(is_chosen).select("file_path"),
                 judged=cleaning.judge(csv_lines.raw_rows(lines, to_load)),
-                unreadable=refused.unionByName(csv_lines.surplus_lines(lines, to_load), allowMissingColumns=True),
-                files_to_load=files.count(),
-                files_refused=refused.count(),
+                unreadable=loading.refusals(files).unionByName(surplus, allowMissingColumns=True),
+                files_to_load=files_to_load,
+                files_refused=files_refused,
             )
             return load(warehouse, delivery)
 
 
 def load(warehouse: Warehouse, delivery: Delivery) -> IngestReport:
     """Apply a delivery: fill the quarantine, change the store in one step, log the files, and profile the store."""
-    started, store = time.monotonic(), warehouse.table("service_requests")
+    started, store, years = time.monotonic(), warehouse.table("service_requests"), sorted(delivery.cleared_by)
     if delivery.files_refused:
         log.warning("Refusing %d files; the quarantine lists the columns that each one lacks", delivery.files_refused)
     if delivery.files_to_load:
         with staged(warehouse.spark, delivery.judged) as judged:
-            set_aside(warehouse, delivery.unreadable.unionByName(cleaning.too_long(judged), allowMissingColumns=True))
+            unfit = delivery.unreadable.unionByName(cleaning.too_long(judged), allowMissingColumns=True)
+            set_aside(warehouse, unfit, delivery.files.union(delivery.unreadable.select("file_path")))
             clean = cleaning.accepted(judged)
-            store.upsert(loading.net_effect(clean, delivery.cleared_by), keys=clean, delete_years=delivery.cleared_by.keys())
-            counts = delivery.files.join(cleaning.count_outcomes(judged), "file_path", "left").fillna(0)
-            record_files(warehouse, counts, time.monotonic() - started)
+            store.upsert(loading.net_effect(clean, delivery.cleared_by), keys=clean, delete_years=years)
+            record_files(warehouse, loading.rows_per_file(delivery.files, clean), time.monotonic() - started)
     elif delivery.files_refused:
-        set_aside(warehouse, delivery.unreadable)
+        set_aside(warehouse, delivery.unreadable, delivery.unreadable)
     profile = quality_profile(store.read()).first()
     log.info("Loaded %d files; the store holds %d rows", delivery.files_to_load, profile.total_rows)
     log.info("Created %s; latitude and longitude %s", profile.date_range, profile.bounds)
-    return IngestReport(delivery.files_to_load, delivery.files_refused, sorted(delivery.cleared_by), profile)
+    return IngestReport(delivery.files_to_load, delivery.files_refused, years, profile)
 
 
-def set_aside(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Write quarantine entries. They replace earlier entries about the same files, so reruns don't double them."""
-    complete = small_frame(warehouse.spark, [], QUARANTINE).unionByName(entries, allowMissingColumns=True)
-    warehouse.table("quarantine").upsert(complete)
-
-
-def quarantine_rejects(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Put every raw row that cleaning drops into the quarantine, in place of earlier entries about these files."""
-    rejects = cleaning.rejected(raw).withColumn("detail", F.lit(None))
-    warehouse.table("quarantine").upsert(rejects, keys=raw.select("file_path").distinct())
+def set_aside(warehouse: Warehouse, entries: DataFrame, about: DataFrame) -> None:
+    """Write quarantine entries in place of all earlier ones `about` some files, so that reruns don't double them."""
+    warehouse.table("quarantine").upsert(entries, keys=about.select("file_path").distinct())
 
 
 def record_files(warehouse: Warehouse, file_counts: DataFrame, seconds: float) -> None:
-    """Enter files, with their `rows_read` and `rows_clean`, into the ingestion log, so that later runs skip them."""
+    """Enter files, with their `rows_clean`, into the ingestion log, so that later runs skip them."""
     warehouse.table("ingestion_log").upsert(loading.log_entries(file_counts, seconds, utc_now()))

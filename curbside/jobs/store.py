@@ -1,4 +1,4 @@
-"""Changes to the primary store from rows that are already typed, and upkeep of its layout."""
+"""Changes to the primary store from rows that are already typed."""
 
 import logging
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from curbside.functions.times import in_years
 from curbside.operators.ordered import latest_by
-from curbside.sources.table import Table
 from curbside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,9 +25,3 @@ def reload_year(warehouse: Warehouse, changes: DataFrame, year: int) -> int:
     store.upsert(batch, delete_years=[year])
     log.info("Reloaded %d, deleting %d rows", year, deleted)
     return deleted
-
-
-def relayout(table: Table) -> None:
-    """Rewrite a table into one sorted folder per period. The copy is only put in use if it has every row."""
-    rows = table.read()
-    table.overwrite(rows, expected_rows=rows.count())

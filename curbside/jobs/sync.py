@@ -2,22 +2,26 @@
 
 import logging
 import time
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.filenames import year_in_name
-from curbside.functions.times import at, new_years_day, utc_now
+from curbside.functions.logic import all_of
+from curbside.functions.times import utc_now, year_window
 from curbside.operators import replication
-from curbside.operators.reconciliation import count_by_year
+from curbside.operators.reconciliation import count_by_year, count_each
 from curbside.operators.run_logs import latest_runs
-from curbside.sources.scratch import small_frame
+from curbside.sources.scratch import small_frame, staged
 from curbside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_RUN_RECORD = """run_id long, year int, status string, rows_synced long,
+    started_at timestamp_ntz, duration_seconds double, synced_at timestamp_ntz"""
+
 
 @dataclass(frozen=True)
 class YearSync:
@@ -25,14 +29,14 @@ class YearSync:
 
     year: int
     removed_docs: int = 0
-    new_docs: int = 0
+    rows_synced: int = 0
     updated_docs: int = 0
     primary_count: int = 0
     replica_count: int = 0
 
     @property
-    def rows_synced(self) -> int:
-        return self.new_docs + self.updated_docs
+    def new_docs(self) -> int:
+        return self.rows_synced - self.updated_docs
 
     @property
     def status(self) -> str:
@@ -52,7 +56,9 @@ class YearRepair:
 
 def sync_file_year(warehouse: Warehouse, file_name: str, *, cap: int | None = None) -> YearSync:
     """`sync_years` for the year in the base name of an export."""
-    return sync_years(warehouse, [year_in_name(file_name)], cap=cap)[0]
+    if (year := year_in_name(file_name)) is None:
+        raise ValueError(f"the base name of {file_name!r} holds no four-digit year")
+    return sync_years(warehouse, [year], cap=cap)[0]
 
 
 def backfill(warehouse: Warehouse) -> list[YearSync]:
@@ -61,41 +67,48 @@ def backfill(warehouse: Warehouse) -> list[YearSync]:
 
 
 def sync_years(warehouse: Warehouse, years: Collection[int], *, cap: int | None = None) -> list[YearSync]:
-    """`replace_years`, with one run per year in the sync log. A run that is stopped stays logged as running."""
+    """`replace_years`, with one run per year in the sync log. A run that is stopped stays logged as running.
+
+    The years are synced side by side, so their runs share one start and one duration.
+    """
     if not years:
         return []
-    sync_log, started = warehouse.table("sync_log"), time.monotonic()
-    runs = _new_runs(warehouse, sorted(set(years)))
-    sync_log.append(runs)
+    spark, sync_log, started = warehouse.spark, warehouse.table("sync_log"), time.monotonic()
+    earlier = sync_log.read()
+    _report_previous_runs(earlier, years)
+    first_id = (earlier.agg(F.max("run_id")).first()[0] or 0) + 1
+    begun = {"status": "running", "rows_synced": 0, "started_at": utc_now()}
+    runs = {year: begun | {"run_id": run_id, "year": year} for run_id, year in enumerate(sorted(set(years)), first_id)}
+    sync_log.append(_log_rows(spark, runs.values()))
+
     results = replace_years(warehouse, years, cap=cap)
-    outcomes = ({"year": r.year, "status": r.status, "rows_synced": r.rows_synced} for r in results)
-    # The years are synced together, so each run is charged the share of the time that its rows make up.
-    seconds_per_row = (time.monotonic() - started) / max(sum(result.rows_synced for result in results), 1)
-    sync_log.upsert(
-        runs.drop("status", "rows_synced")
-        .join(small_frame(warehouse.spark, outcomes, "year int, status string, rows_synced long"), "year")
-        .withColumns({"duration_seconds": F.round(F.col("rows_synced") * seconds_per_row, 2), "synced_at": at(utc_now())}),
-        keys=runs,
-    )
+
+    ended = {"duration_seconds": round(time.monotonic() - started, 2), "synced_at": utc_now()}
+    outcomes = (runs[r.year] | ended | {"status": r.status, "rows_synced": r.rows_synced} for r in results)
+    sync_log.upsert(_log_rows(spark, outcomes))
     return results
 
 
 def replace_years(warehouse: Warehouse, years: Collection[int], *, cap: int | None = None) -> list[YearSync]:
-    """Sync years in ascending order, in one write: remove each year's documents, then merge in its requests.
+    """Sync years in one write, as if in ascending order: remove each year's documents, then merge in its requests.
 
     A `cap` makes a trial run that copies only that many requests, those with the smallest keys.
     Afterwards both stores are counted, with a warning for each year in which they differ.
     """
     replica = warehouse.table("replica_requests")
-    documents = replica.read()
-    requests = warehouse.table("service_requests").read_years(years)
-    if cap:
-        requests = requests.orderBy("unique_key").limit(cap)
-    effects = {row.year: row[1:] for row in replication.sync_counts(requests, documents, years).collect()}
-    synced = replication.synced_documents(requests, documents, years)
-    replica.upsert(synced, keys=replication.to_documents(requests), delete_years=years)
-    counts = _counts(warehouse, years)
-    results = [YearSync(year, *effects.get(year, (0, 0, 0)), *counts.get(year, (0, 0))) for year in sorted(set(years))]
+    requests, removed = warehouse.table("service_requests").read_years(years), replica.read_years(years)
+    sent = requests.orderBy("unique_key").limit(cap) if cap else requests
+    with staged(warehouse.spark, replication.surviving_matches(sent, replica.read(), years)) as matches:
+        replica.upsert(replication.synced_documents(sent, matches), keys=matches, delete_years=years)
+        counted = {
+            "removed_docs": removed,
+            "rows_synced": sent,
+            "updated_docs": matches,
+            "primary_count": requests,
+            "replica_count": replica.read_years(years),
+        }
+        counts = {row.year: row.asDict() for row in count_each(counted, F.year("created_date").alias("year")).collect()}
+    results = [YearSync(**counts.get(year, {"year": year})) for year in sorted(set(years))]
     for r in results:
         log.info("Synced %d: %d removed, %d new, %d updated", r.year, r.removed_docs, r.new_docs, r.updated_docs)
         if r.primary_count != r.replica_count:
@@ -103,10 +116,23 @@ def replace_years(warehouse: Warehouse, years: Collection[int], *, cap: int | No
     return results
 
 
-def merge_all(warehouse: Warehouse) -> None:
-    """Merge every request into the replica without removing any document."""
+def merge_all(warehouse: Warehouse) -> tuple[int, int]:
+    """Merge every request into the replica without removing any document. Returns the numbers new and updated.
+
+    Documents that are already right aren't written, so neither are the periods that hold only such.
+    """
     requests, replica = warehouse.read("service_requests"), warehouse.table("replica_requests")
-    replica.upsert(replication.synced_documents(requests, replica.read()), keys=replication.to_documents(requests))
+    with staged(warehouse.spark, replication.outdated_documents(requests, replica.read())) as documents:
+        new, updated = count_new_and_updated(documents)
+        if new or updated:
+            replica.upsert(documents)
+    log.info("Merged %d new and %d updated documents", new, updated)
+    return new, updated
+
+
+def count_new_and_updated(documents: DataFrame) -> tuple[int, int]:
+    """How many of the documents about to be written have `is_new` set, and how many don't."""
+    return tuple(documents.agg(F.count_if("is_new"), F.count_if(~F.col("is_new"))).first())
 
 
 def repair(warehouse: Warehouse) -> list[YearRepair]:
@@ -126,30 +152,19 @@ def repair(warehouse: Warehouse) -> list[YearRepair]:
     return [YearRepair(year, *before[year], counts.get(year, (0, 0))[1], repaired.get(year)) for year in sorted(before)]
 
 
-def _counts(warehouse: Warehouse, years: Collection[int] | None = None) -> dict[int, tuple[int, int]]:
+def _counts(warehouse: Warehouse) -> dict[int, tuple[int, int]]:
     """The (primary, replica) counts of each calendar year that has any rows."""
-    tables = warehouse.table("service_requests"), warehouse.table("replica_requests")
-    counts = count_by_year(*(table.read() if years is None else table.read_years(years) for table in tables))
+    counts = count_by_year(warehouse.read("service_requests"), warehouse.read("replica_requests"))
     return {year: (primary, replica) for year, primary, replica in counts.collect() if year is not None}
 
 
-def _new_runs(warehouse: Warehouse, years: Sequence[int]) -> DataFrame:
-    """Log rows for runs that are starting, after reporting each window's previous run."""
-    earlier, year = warehouse.read("sync_log"), F.col("year")
-    first_id = (earlier.agg(F.max("run_id")).first()[0] or 0) + 1
-    ids = ({"run_id": run_id, "year": number} for run_id, number in enumerate(years, first_id))
-    runs = small_frame(warehouse.spark, ids, "run_id long, year int").withColumns(
-        {
-            "window_start": new_years_day(year),
-            "window_end": new_years_day(year + 1),
-            "status": F.lit("running"),
-            "rows_synced": F.lit(0),
-            "started_at": at(utc_now()),
-            "duration_seconds": F.lit(None),
-            "synced_at": F.lit(None),
-        }
-    )
-    previous = latest_runs(earlier.join(runs, ["window_start", "window_end"], "left_semi"))
-    for run in previous.select(F.year("window_start"), "status", "rows_synced", "synced_at").collect():
+def _log_rows(spark: SparkSession, runs: Iterable[Mapping]) -> DataFrame:
+    return small_frame(spark, runs, _RUN_RECORD).withColumns(year_window(F.col("year")))
+
+
+def _report_previous_runs(sync_log: DataFrame, years: Collection[int]) -> None:
+    year = F.year("window_start")
+    is_whole_year = all_of(F.col(name) == edge for name, edge in year_window(year).items())
+    previous = latest_runs(sync_log.where(year.isin(*years) & is_whole_year))
+    for run in previous.select(year, "status", "rows_synced", F.col("synced_at").cast("string")).collect():
         log.info("Previous run for %d: %s, %d documents, ended %s", *run)
-    return runs

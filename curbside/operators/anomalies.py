@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from curbside.functions.logic import all_that_hold, any_of, first_that_holds
 from curbside.functions.numbers import ratio_or_zero
 from curbside.functions.places import CENTER_LATITUDE, CENTER_LONGITUDE
-from curbside.functions.times import at, full_days_between
+from curbside.functions.times import at, whole_units_between
 from curbside.schemas import ANOMALIES, DEGREES
 
 MISSING_LOCATION = "missing_location"
@@ -60,7 +60,7 @@ def missing_location(requests: DataFrame) -> DataFrame:
 
 def long_open(requests: DataFrame, as_of: datetime) -> DataFrame:
     """Flags for the requests that have been open too long, with their `days_open`."""
-    days_open = full_days_between(F.col("created_date"), at(as_of)).alias("days_open")
+    days_open = whole_units_between(F.col("created_date"), at(as_of), timedelta(days=1)).alias("days_open")
     return flag(requests, {LONG_OPEN_CASE: rule_detectors(as_of)[LONG_OPEN_CASE]}, days_open)
 
 

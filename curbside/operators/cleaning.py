@@ -103,10 +103,9 @@ def clean(raw: DataFrame) -> DataFrame:
     return accepted(judge(raw))
 
 
-def cleaning_stats(raw: DataFrame, by: Sequence[str] = ("file_path",)) -> DataFrame:
-    """`count_outcomes` when each `by` group is cleaned alone. Only flags are shuffled, not the rows."""
-    flags = (F.max_by(flag, "line_no").alias(flag) for flag in ("in_city", "fits", "filled"))
-    return count_outcomes(_checked(raw).groupBy("key", *by).agg(*flags, F.count("*").alias("versions")), by)
+def cleaning_stats(raw: DataFrame) -> DataFrame:
+    """`count_outcomes` for every file. Only flags are shuffled, not the rows."""
+    return _count_checked(_checked(raw), ["file_path"])
 
 
 def rejected(raw: DataFrame) -> DataFrame:
@@ -132,9 +131,9 @@ def rejected(raw: DataFrame) -> DataFrame:
 
 def chunk_counts(raw: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Cut each file into chunks of `chunk_rows` rows, clean each chunk alone, and count the rows read and kept."""
-    numbered = running_totals(raw, ["file_path"], "line_no", {"row_no": F.lit(1)})
+    numbered = running_totals(_checked(raw), ["file_path"], "line_no", {"row_no": F.lit(1)})
     chunked = numbered.withColumn("chunk_no", F.ceil(F.col("row_no") / chunk_rows))
-    return cleaning_stats(chunked, ["file_path", "chunk_no"]).select("file_path", "chunk_no", "rows_read", "rows_clean")
+    return _count_checked(chunked, ["file_path", "chunk_no"]).select("file_path", "chunk_no", "rows_read", "rows_clean")
 
 
 def chunk_progress(chunks: DataFrame) -> DataFrame:
@@ -165,6 +164,12 @@ def _checked(raw: DataFrame) -> DataFrame:
     )
 
 
+def _count_checked(checked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`count_outcomes` when each `by` group is cleaned alone."""
+    flags = (F.max_by(flag, "line_no").alias(flag) for flag in ("in_city", "fits", "filled"))
+    return count_outcomes(checked.groupBy("key", *by).agg(*flags, F.count("*").alias("versions")), by)
+
+
 def _usable_key() -> Column:
     return F.when(F.col("created_date").isNotNull(), F.col("unique_key"))
 

@@ -8,7 +8,7 @@ in one pass. The input has `file_path`, `line_no` and `line_text`; a file's lowe
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.csv_text import absent_from, header_names, split_fields, unquote
+from curbside.functions.csv_text import absent_from, has_more_fields, header_names, split_fields, unquote
 from curbside.functions.fields import parse_text
 from curbside.schemas import EXPORT_FIELDS, REQUEST_COLUMNS
 
@@ -59,11 +59,11 @@ def layouts(lines: DataFrame) -> DataFrame:
 
 def raw_rows(lines: DataFrame, file_layouts: DataFrame) -> DataFrame:
     """The export fields of every well-formed line in the files that have all required columns."""
-    cells = F.col("cells")
-    picked = {name: F.get(cells, F.col("positions")[index] - 1) for index, name in enumerate(EXPORT_FIELDS)}
+    picked = {name: F.get("cells", F.get("positions", index) - 1) for index, name in enumerate(EXPORT_FIELDS)}
     return (
         _records(lines, file_layouts)
-        .where(F.size(cells) <= F.col("width"))
+        .where(~F.col("has_surplus"))
+        .withColumn("cells", split_fields(F.col("line_text")))
         .withColumns(picked)
         .withColumns({name: unquote(F.col(name)) for name in EXPORT_FIELDS})
         .select("file_path", "line_no", *(parse_text(F.col(name)).alias(name) for name in EXPORT_FIELDS))
@@ -74,7 +74,7 @@ def surplus_lines(lines: DataFrame, file_layouts: DataFrame) -> DataFrame:
     """The lines with more fields than their header, for the quarantine. Their fields can't be told apart."""
     return (
         _records(lines, file_layouts)
-        .where(F.size("cells") > F.col("width"))
+        .where("has_surplus")
         .select("file_path", "line_no", F.lit("surplus_fields").alias("reason"), F.col("line_text").alias("detail"))
     )
 
@@ -85,7 +85,7 @@ def _records(lines: DataFrame, file_layouts: DataFrame) -> DataFrame:
         .withColumn("section", _section())
         .join(file_layouts.where(F.size("lacks") == 0), ["section", "file_path"])
         .where(F.col("line_no") > F.col("header_line"))
-        .withColumn("cells", split_fields(F.col("line_text")))
+        .withColumn("has_surplus", has_more_fields(F.col("line_text"), F.col("width")))
     )
 
 

@@ -51,17 +51,18 @@ def draw_samples(requests: DataFrame, settings: ForestSettings = DEFAULT_FOREST)
     """For each `tree`, the locations of `sample_size` random requests, or of all if there are fewer.
 
     Draws are hashes of the key, so they don't depend on row order, partitioning or task retries.
-    The table is first thinned to a pool of fixed expected size, and only the pool is offered to the trees.
+    Each request is offered to one tree, or to several if the table is small. The scan passes on only
+    about twice the rows that the trees need, so the shuffle has the same size for any table.
     """
     rows = max(requests.count(), 1)
-    offered_per_tree = 2 * settings.sample_size + 64
-    pool = min(rows, settings.trees * offered_per_tree // 2)
+    passed_on = settings.trees * (2 * settings.sample_size + 64)
+    offers = min(settings.trees, math.ceil(passed_on / rows))
     seed, key = F.lit(settings.seed), F.col("unique_key")
     return (
-        requests.where(_uniform(seed, key) < pool / rows)
-        .select(key, *_location(), F.explode(F.sequence(F.lit(0), F.lit(settings.trees - 1))).alias("tree"))
+        requests.select(key, *_location(), F.explode(F.sequence(F.lit(1), F.lit(offers))).alias("offer"))
+        .withColumn("tree", (F.pmod(F.hash(seed, key), F.lit(settings.trees)) + F.col("offer")) % settings.trees)
         .withColumn("draw", _uniform(seed, key, F.col("tree")))
-        .where(F.col("draw") < offered_per_tree / pool)
+        .where(F.col("draw") < passed_on / (rows * offers))
         .withColumn("place", F.row_number().over(Window.partitionBy("tree").orderBy("draw", key)))
         .where(F.col("place") <= settings.sample_size)
         .select("tree", "latitude", "longitude")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from curbside.functions.filenames import base_name, file_year
 from curbside.functions.logic import look_up
 from curbside.functions.numbers import ratio_or_zero
-from curbside.functions.times import at, new_years_day
+from curbside.functions.times import at, year_window
 from curbside.operators.ordered import latest_by
+from curbside.operators.reconciliation import count_each
 from curbside.schemas import HUNDREDTHS
 
 
@@ -20,25 +21,19 @@ def load_plan(files: DataFrame, ingestion_log: DataFrame) -> DataFrame:
     A base name is loaded once: `skip_logged` if an earlier run did, `skip_repeated` if a smaller
     path of this run does, and otherwise `load`.
     """
-    path, year = F.col("file_path"), F.col("year")
+    path, year = F.col("file_path"), file_year(F.col("file_path"))
     named = files.select(path).distinct().withColumn("dataset_file", base_name(path))
     firsts = first_of_each_name(files).withColumnRenamed("file_path", "first_path")
     logged = ingestion_log.select("dataset_file", F.col("ingested_rows").alias("logged_rows"))
-    has_window = year.between(MINYEAR, MAXYEAR - 1)
+    action = (
+        F.when(F.col("logged_rows").isNotNull(), "skip_logged")
+        .when(path > F.col("first_path"), "skip_repeated")
+        .otherwise("load")
+    )
     return (
         named.join(firsts.join(logged, "dataset_file", "left"), "dataset_file")
-        .withColumn("year", file_year(path))
-        .select(
-            path,
-            "dataset_file",
-            F.when(has_window, new_years_day(year)).alias("window_start"),
-            F.when(has_window, new_years_day(year + 1)).alias("window_end"),
-            F.when(F.col("logged_rows").isNotNull(), "skip_logged")
-            .when(path > F.col("first_path"), "skip_repeated")
-            .otherwise("load")
-            .alias("action"),
-            "logged_rows",
-        )
+        .withColumns(year_window(F.when(year.between(MINYEAR, MAXYEAR - 1), year)))
+        .select(path, "dataset_file", "window_start", "window_end", action.alias("action"), "logged_rows")
     )
 
 
@@ -53,19 +48,10 @@ def files_to_load(files: DataFrame, ingestion_log: DataFrame) -> DataFrame:
     return first_of_each_name(files).join(ingestion_log, "dataset_file", "left_anti")
 
 
-def refusals(headers: DataFrame) -> DataFrame:
-    """One quarantine entry for each file with a header whose `lacks` names a required column."""
-    return (
-        headers.where(F.size("lacks") > 0)
-        .groupBy("file_path")
-        .agg(F.lit("missing_columns").alias("reason"), F.max(F.array_join("lacks", ",")).alias("detail"))
-    )
-
-
-def last_file_of_each_year(files: DataFrame) -> DataFrame:
-    """Each `year` in a file name with the greatest `file_path` that has it. Four digits allow 10,000 rows at most."""
-    years = files.withColumn("year", file_year(F.col("file_path"))).where(F.col("year").isNotNull())
-    return years.groupBy("year").agg(F.max("file_path").alias("file_path"))
+def refusals(files: DataFrame) -> DataFrame:
+    """A quarantine entry for each file whose header `lacks` a required column."""
+    reason, detail = F.lit("missing_columns").alias("reason"), F.array_join("lacks", ",").alias("detail")
+    return files.where(F.size("lacks") > 0).select("file_path", reason, detail)
 
 
 def net_effect(clean_rows: DataFrame, cleared_by: Mapping[int, str]) -> DataFrame:
@@ -80,16 +66,17 @@ def net_effect(clean_rows: DataFrame, cleared_by: Mapping[int, str]) -> DataFram
     return latest.where(~cleared_later.eqNullSafe(True)).drop("file_path")
 
 
-def log_entries(file_counts: DataFrame, seconds: float, loaded_at: datetime) -> DataFrame:
-    """Ingestion log rows for files with `rows_read` and `rows_clean`.
+def rows_per_file(files: DataFrame, clean_rows: DataFrame) -> DataFrame:
+    """The number of `rows_clean` of every file, also of those that have none."""
+    return count_each({"listed": files, "rows_clean": clean_rows}, "file_path").drop("listed")
 
-    Files are loaded together, so each is charged the share of the run's `seconds` that its rows make up.
-    """
-    elapsed = seconds * ratio_or_zero(F.col("rows_read"), file_counts.agg(F.sum("rows_read")).scalar())
-    return file_counts.withColumn("elapsed", elapsed).select(
+
+def log_entries(file_counts: DataFrame, seconds: float, loaded_at: datetime) -> DataFrame:
+    """Ingestion log rows for files with `rows_clean`. Files load side by side, so they share the run's `seconds`."""
+    return file_counts.select(
         base_name(F.col("file_path")).alias("dataset_file"),
         F.col("rows_clean").alias("ingested_rows"),
         at(loaded_at).alias("loaded_at"),
-        F.col("elapsed").try_cast(HUNDREDTHS).alias("elapsed_seconds"),
-        ratio_or_zero(F.col("rows_clean"), F.col("elapsed")).try_cast(HUNDREDTHS).alias("rows_per_sec"),
+        F.lit(seconds).try_cast(HUNDREDTHS).alias("elapsed_seconds"),
+        ratio_or_zero(F.col("rows_clean"), F.lit(seconds)).try_cast(HUNDREDTHS).alias("rows_per_sec"),
     )

@@ -28,9 +28,10 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Column | str, *, coun
 
 def mark_first(groups: DataFrame, column: str, count: int, flag: str) -> DataFrame:
     """Add `flag`, true on the `count` rows whose unique `column` sorts first, null last."""
-    first = groups.orderBy(F.asc_nulls_last(column)).limit(count).select(F.col(column).alias("chosen"), F.lit(True).alias(flag))
-    marked = groups.join(F.broadcast(first), F.col(column).eqNullSafe(F.col("chosen")), "left")
-    return marked.select(*groups.columns, F.col(flag).isNotNull().alias(flag))
+    # Matching whole rows makes both sides need the same columns, so Spark computes `groups` only once.
+    row = F.struct(*groups.columns)
+    first = groups.orderBy(F.asc_nulls_last(column)).limit(count).select(row.alias(flag))
+    return groups.join(F.broadcast(first), row == F.col(flag), "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def running_totals(

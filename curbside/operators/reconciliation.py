@@ -1,14 +1,15 @@
 """Comparisons between the primary store and its replica, by counts and by content."""
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.logic import any_of
 from curbside.functions.places import any_spelling
 from curbside.functions.times import EPOCH, at
-from curbside.operators.replication import to_documents
+from curbside.operators.replication import compared, differs
 from curbside.schemas import REQUEST_COLUMNS
 
 # The replica may lag by this many rows before a check fails.
@@ -17,15 +18,17 @@ PASSING_VERDICTS = ("in_sync", "tolerated")
 GAUGE_JOB = "sync-metrics"
 
 
+def count_each(tables: Mapping[str, DataFrame], *groups: Column | str) -> DataFrame:
+    """A column per table with its number of rows, for each group or in one row without groups. Needs no join."""
+    tagged = (rows.select(*groups, F.lit(name).alias("counted")) for name, rows in tables.items())
+    together = reduce(DataFrame.unionByName, tagged)
+    counts = (F.count_if(F.col("counted") == name).alias(name) for name in tables)
+    return together.groupBy(*together.columns[:-1]).agg(*counts)
+
+
 def count_both(requests: DataFrame, replica: DataFrame, *groups: Column | str) -> DataFrame:
     """`primary_count` and `replica_count` per group, or in one row without groups."""
-    from_primary = F.col("from_primary")
-    both = requests.select(*groups, F.lit(True).alias("from_primary")).unionByName(
-        replica.select(*groups, F.lit(False).alias("from_primary"))
-    )
-    return both.groupBy(*both.columns[:-1]).agg(
-        F.count_if(from_primary).alias("primary_count"), F.count_if(~from_primary).alias("replica_count")
-    )
+    return count_each({"primary_count": requests, "replica_count": replica}, *groups)
 
 
 def count_by_year(requests: DataFrame, replica: DataFrame) -> DataFrame:
@@ -101,9 +104,9 @@ def last_check(gauges: DataFrame, tolerance: int = TOLERATED_MISMATCH) -> DataFr
 
 def differing_keys(requests: DataFrame, replica: DataFrame) -> DataFrame:
     """Every key on which the stores disagree: only_primary, only_replica, or changed with the `changed_fields`."""
-    changed_fields = F.concat_ws(",", *(F.when(_differs(name), name) for name in REQUEST_COLUMNS))
+    changed_fields = F.concat_ws(",", *(F.when(differs(name), name) for name in REQUEST_COLUMNS))
     return (
-        _compared(requests, replica, "full")
+        compared(requests, replica, "full")
         .where(F.col("difference") != "same")
         .select(
             F.col("doc_id").alias("unique_key"),
@@ -116,8 +119,8 @@ def differing_keys(requests: DataFrame, replica: DataFrame) -> DataFrame:
 def drift_by_year(requests: DataFrame, replica: DataFrame) -> DataFrame:
     """Per year, the keys that are equal, changed, or in one store only. Equal counts can hide all of these."""
     return (
-        _compared(requests, replica, "full")
-        .groupBy(F.year(F.coalesce("created_date", "doc_created_date")).alias("created_year"))
+        compared(requests, replica, "full")
+        .groupBy(F.year(F.coalesce("created_date", "stored.created_date")).alias("created_year"))
         .agg(
             _count_of("same").alias("same_rows"),
             _count_of("changed").alias("changed_rows"),
@@ -131,7 +134,7 @@ def drift_by_year(requests: DataFrame, replica: DataFrame) -> DataFrame:
 def merge_outcome(requests: DataFrame, replica: DataFrame) -> DataFrame:
     """Per year, the documents that merging all requests would insert, update or leave as they are."""
     return (
-        _compared(requests, replica, "left")
+        compared(requests, replica, "left")
         .groupBy(F.year("created_date").alias("created_year"))
         .agg(
             _count_of("only_primary").alias("new_docs"),
@@ -142,24 +145,6 @@ def merge_outcome(requests: DataFrame, replica: DataFrame) -> DataFrame:
     )
 
 
-def _compared(requests: DataFrame, replica: DataFrame, how: str) -> DataFrame:
-    """Each request beside its document's fields, prefixed with `doc_`, and the kind of `difference` between them."""
-    documents = replica.select(
-        "doc_id", F.lit(True).alias("in_replica"), *(F.col(name).alias(f"doc_{name}") for name in REQUEST_COLUMNS)
-    )
-    difference = (
-        F.when(F.col("in_replica").isNull(), "only_primary")
-        .when(F.col("unique_key").isNull(), "only_replica")
-        .when(any_of(map(_differs, REQUEST_COLUMNS)), "changed")
-        .otherwise("same")
-    )
-    return to_documents(requests).join(documents, "doc_id", how).withColumn("difference", difference)
-
-
-def _differs(name: str) -> Column:
-    return ~F.col(name).eqNullSafe(F.col(f"doc_{name}"))
-
-
 def _count_of(difference: str) -> Column:
     return F.count_if(F.col("difference") == difference)
 

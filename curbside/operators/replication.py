@@ -1,10 +1,7 @@
 """What copying requests into the document replica does to it.
 
 A request sets its columns on the document whose `doc_id` is its key, or inserts one. Fields that
-only the replica has stay on a document for as long as the document does. Syncing a year first
-removes the documents dated in it. Several years are synced in ascending order, which these
-functions work out in a single pass: a request finds its document gone exactly if the document is
-dated in a synced year no later than the request's own.
+only the replica has stay on a document for as long as the document does.
 """
 
 from collections.abc import Collection
@@ -14,7 +11,6 @@ from pyspark.sql import functions as F
 
 from curbside.functions.logic import any_of
 from curbside.functions.times import in_years
-from curbside.operators.ordered import latest_by
 from curbside.schemas import DOCUMENTS, REQUEST_COLUMNS
 
 
@@ -24,39 +20,69 @@ def to_documents(requests: DataFrame) -> DataFrame:
     return requests.withColumns(coordinates).select(F.col("unique_key").alias("doc_id"), "*")
 
 
-def synced_documents(requests: DataFrame, replica: DataFrame, years: Collection[int] = ()) -> DataFrame:
-    """The documents of `requests` as they are once `years` were cleared and the requests merged in."""
-    own_fields = [name for name in replica.columns if name not in ("doc_id", *REQUEST_COLUMNS)]
-    annotated = replica.where(any_of(F.col(name).isNotNull() for name in own_fields)).select(
-        "doc_id", F.col("created_date").alias("doc_date"), *own_fields
+def compared(requests: DataFrame, replica: DataFrame, how: str) -> DataFrame:
+    """Each request as a document, joined with the `stored` one's columns, and the `difference` between them.
+
+    That is only_primary, only_replica, changed or same. The replica's own fields are carried along.
+    """
+    documents = replica.select("doc_id", F.struct(*REQUEST_COLUMNS).alias("stored"), *_own_fields(replica))
+    difference = (
+        F.when(F.col("stored").isNull(), "only_primary")
+        .when(F.col("unique_key").isNull(), "only_replica")
+        .when(F.struct(*REQUEST_COLUMNS) != F.col("stored"), "changed")
+        .otherwise("same")
     )
-    kept = {name: F.when(~_removed_beforehand(years), F.col(name)) for name in own_fields}
-    return to_documents(requests).join(annotated, "doc_id", "left").withColumns(kept).select(*replica.columns)
+    return to_documents(requests).join(documents, "doc_id", how).withColumn("difference", difference)
+
 
+def differs(name: str) -> Column:
+    """Whether one column of a `compared` row differs. Null equals only null."""
+    return ~F.equal_null(name, f"stored.{name}")
 
-def sync_counts(requests: DataFrame, replica: DataFrame, years: Collection[int]) -> DataFrame:
-    """Per `year` in which anything happens, the documents that its run removes, inserts and updates."""
-    stored = replica.select(F.col("doc_id").alias("unique_key"), F.col("created_date").alias("doc_date"), "doc_id")
-    finds_document = F.col("doc_id").isNotNull() & ~_removed_beforehand(years)
-    writes = requests.join(stored, "unique_key", "left").select(
-        F.year("created_date").alias("year"), F.when(finds_document, "updated").otherwise("new").alias("event")
+
+def outdated_documents(requests: DataFrame, replica: DataFrame) -> DataFrame:
+    """The documents that a merge of the requests must write, with `is_new` for those it inserts."""
+    return (
+        compared(requests, replica, "left")
+        .where(F.col("difference") != "same")
+        .select(*replica.columns, F.col("stored").isNull().alias("is_new"))
     )
-    removals = replica.where(in_years(F.col("created_date"), years)).select(
-        F.year("created_date").alias("year"), F.lit("removed").alias("event")
+
+
+def surviving_matches(requests: DataFrame, replica: DataFrame, years: Collection[int]) -> DataFrame:
+    """The documents that requests still find when `years` are synced, with the request's `created_date`.
+
+    Syncing a year first removes the documents dated in it, and years are synced in ascending order.
+    So a document is gone if it is dated in a synced year no later than its request's. Only misdated
+    documents survive; they are few, and finding them shuffles nothing but keys and dates.
+    """
+    dated = F.col("doc_date")
+    stored = replica.select("doc_id", F.col("created_date").alias("doc_date"), *_own_fields(replica))
+    return (
+        to_documents(requests)
+        .select("doc_id", "created_date")
+        .join(stored.where(~in_years(dated, [min(years)])), "doc_id")
+        .where(~in_years(dated, years) | (F.year(dated) > F.year("created_date")))
+        .drop("doc_date")
     )
-    counts = (F.count_if(F.col("event") == event).alias(f"{event}_docs") for event in ("removed", "new", "updated"))
-    return writes.unionByName(removals).groupBy("year").agg(*counts)
+
+
+def synced_documents(requests: DataFrame, matches: DataFrame) -> DataFrame:
+    """The documents of requests, with the replica's own fields from their `surviving_matches`."""
+    own_fields = _own_fields(matches)
+    annotated = matches.where(any_of(F.col(name).isNotNull() for name in own_fields))
+    return to_documents(requests).join(annotated.select("doc_id", *own_fields), "doc_id", "left")
 
 
 def newer_changes(changes: DataFrame, replica: DataFrame) -> DataFrame:
-    """The documents that a batch of changes rewrites, with `is_new` for those it inserts.
+    """The documents that a batch with one change per key rewrites, with `is_new` for those it inserts.
 
     A change counts only if its `load_seq` is above the one stored with the document, so changes
     may arrive in any order and any number of times.
     """
-    documents = to_documents(latest_by(changes, ["unique_key"], "load_seq"))
+    documents = to_documents(changes)
     # The semi-join lets a small batch be broadcast against the replica; the outer join alone could not.
-    stored = replica.join(changes.select(F.col("unique_key").alias("doc_id")), "doc_id", "left_semi").select(
+    stored = replica.join(documents, "doc_id", "left_semi").select(
         "doc_id", "review_note", F.col("load_seq").alias("stored_seq"), F.lit(True).alias("is_stored")
     )
     return (
@@ -66,5 +92,5 @@ def newer_changes(changes: DataFrame, replica: DataFrame) -> DataFrame:
     )
 
 
-def _removed_beforehand(years: Collection[int]) -> Column:
-    return in_years(F.col("doc_date"), years) & (F.year("doc_date") <= F.year("created_date"))
+def _own_fields(documents: DataFrame) -> list[str]:
+    return [name for name in documents.columns if name not in ("doc_id", *REQUEST_COLUMNS)]

@@ -1,7 +1,9 @@
 """Time-series operators over monitoring samples.
 
 Throughout, copies of a sample count once and values that aren't finite are ignored. No operator
-sends a whole series to one task: a series is cut into hours, or reduced before the shuffle.
+sends a whole series to one task. A series is cut into blocks of time, and the samples of a block
+are packed into one row before the shuffle, so that the series' long name travels once per block
+and copies don't travel at all. Sliding windows are then slices of a block.
 """
 
 from datetime import timedelta
@@ -9,10 +11,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.metrics import rise
-from curbside.functions.numbers import ceil_to, floor_to, is_finite
-from curbside.functions.times import MICROS_PER_SECOND, MINUTE, from_micros, micros_in, to_micros
-from curbside.operators.ordered import overlapping_blocks
+from curbside.functions import metrics
+from curbside.functions.numbers import ceil_to, is_finite
+from curbside.functions.times import MINUTE, from_micros, interval_text, micros_in, to_micros
 from curbside.schemas import SERIES
 
 SCRAPE_INTERVAL = timedelta(seconds=15)
@@ -20,10 +21,8 @@ SCRAPE_INTERVAL = timedelta(seconds=15)
 # How far back a rate looks, and for how long a gauge's last sample counts as its value.
 LOOKBACK = timedelta(minutes=5)
 
-_HOUR = micros_in(timedelta(hours=1))
-
-# A block is this many windows long, so a twelfth of the samples is repeated in the next block.
-_WINDOWS_PER_BLOCK = 12
+# A block is this many windows long. For five-minute windows that is an hour, or 240 samples.
+WINDOWS_PER_BLOCK = 12
 
 
 def latest_time(samples: DataFrame) -> Column:
@@ -32,13 +31,17 @@ def latest_time(samples: DataFrame) -> Column:
 
 
 def readings(samples: DataFrame) -> DataFrame:
-    """The samples that have a value, with their time in microseconds as `at`."""
-    return samples.where(is_finite(F.col("value"))).withColumn("at", to_micros(F.col("ts")))
+    """The samples that have a time and a value. `event_time` is `ts` as the zoned type that watermarks need."""
+    time, value = F.col("ts"), F.col("value")
+    # No nulls are left to replace, but Spark then knows so and sorts arrays of these columns without boxing them.
+    never_null = {"event_time": F.timestamp_micros(F.zeroifnull(to_micros(time))), "value": F.zeroifnull(value)}
+    return samples.where(time.isNotNull() & is_finite(value)).withColumns(never_null)
 
 
 def latest_values(samples: DataFrame) -> DataFrame:
     """Each series' `last_ts` and `last_value`, however old. Works on streams too."""
-    return readings(samples).groupBy(*SERIES).agg(F.max("ts").alias("last_ts"), F.max_by("value", "ts").alias("last_value"))
+    last_ts, last_value = F.max("ts").alias("last_ts"), F.max_by("value", "ts").alias("last_value")
+    return readings(samples).groupBy(*SERIES).agg(last_ts, last_value)
 
 
 def current_values(samples: DataFrame) -> DataFrame:
@@ -46,119 +49,92 @@ def current_values(samples: DataFrame) -> DataFrame:
     return latest_values(samples).withColumn("is_current", F.col("last_ts") > latest_time(samples) - LOOKBACK)
 
 
-def hourly_increase(samples: DataFrame) -> DataFrame:
-    """Per counter series and clock hour, its `samples`, its `increase` and its `resets`.
+def pack(rows: DataFrame, length: timedelta, overlap: timedelta = timedelta(0), **extras: Column) -> DataFrame:
+    """Per series of `readings` and block of time, from `block_start` until `block_end`, its `times` and `values`.
 
-    Rises inside an hour are summed first. The rise into each hour is then added from one row per
-    hour, so it is found across a gap of any length.
+    Each block also gets the samples of the `overlap` before it, for the windows that reach back
+    there. `extras` are further aggregates per block. Works on streams too.
     """
-    value, before = F.col("value"), F.col("before")
-    opening, closing = F.col("opening"), F.col("closing")
-    hours = (
-        _distinct_readings(samples)
-        .withColumn("hour", floor_to(F.col("at"), _HOUR))
-        .withColumn("before", F.lag(value).over(Window.partitionBy("hour", *SERIES).orderBy("at")))
-        .groupBy("hour", *SERIES)
-        .agg(
-            F.count("*").alias("samples"),
-            F.sum(rise(before, value)).alias("increase"),
-            F.count_if(value < before).alias("resets"),
-            F.min_by(value, "at").alias("opening"),
-            F.max_by(value, "at").alias("closing"),
-        )
-    )
-    return hours.withColumn("before", F.lag(closing).over(Window.partitionBy(*SERIES).orderBy("hour"))).select(
-        *SERIES,
-        from_micros(F.col("hour")).alias("hour_start"),
-        "samples",
-        (F.zeroifnull("increase") + F.zeroifnull(rise(before, opening))).alias("increase"),
-        (F.col("resets") + F.when(opening < before, 1).otherwise(0)).alias("resets"),
-    )
-
-
-def gauge_windows(samples: DataFrame, step: timedelta = MINUTE, span: timedelta = LOOKBACK) -> DataFrame:
-    """Each series' `last_value` in (t - span, t], at every multiple t of `step` where it has one, as `eval_time`."""
-    time, step_us, span_us = F.col("at"), micros_in(step), micros_in(span)
+    block = F.window("event_time", *map(interval_text, (length + overlap, length, -overlap % length)))
+    points = F.sort_array(F.collect_set(F.struct(F.unix_micros("event_time").alias("time"), "value")))
+    end = F.unix_micros("window.end")
     return (
-        readings(samples)
-        .withColumn("tick", _ticks(time, time + (span_us - 1), step_us))
-        .groupBy(*SERIES, "tick")
-        .agg(F.max_by("value", time).alias("last_value"))
-        .withColumn("eval_time", from_micros(F.col("tick")))
+        rows.groupBy(block, *SERIES)
+        .agg(points.alias("points"), *(extra.alias(name) for name, extra in extras.items()))
+        .select(
+            *SERIES,
+            (end - micros_in(length)).alias("block_start"),
+            end.alias("block_end"),
+            F.col("points.time").alias("times"),
+            F.col("points.value").alias("values"),
+            *extras,
+        )
     )
 
 
-def counter_windows(samples: DataFrame, step: timedelta = MINUTE, span: timedelta = LOOKBACK) -> DataFrame:
-    """A summary of each series' samples in (t - span, t], at every multiple t of `step` where there are two or more.
+def slide(blocks: DataFrame, step: timedelta, span_micros: Column) -> DataFrame:
+    """Cut rows of `pack` into windows (t - span, t], for every multiple t of `step` at which there are `samples`.
 
-    It has `eval_time`, `samples`, the `increase` between them, and the time and value of the first,
-    last and next-to-last sample. `rate`, `instant_rate` and `extrapolated_rate` are expressions on
-    it; Spark leaves out the parts that a query doesn't use.
+    t is given as `eval_time` and, in microseconds, as `tick`. `times` and `values` become the window's.
     """
-    time, value, block, tick = F.col("at"), F.col("value"), F.col("block"), F.col("tick")
-    step_us, span_us = micros_in(step), micros_in(span)
-    block_us = _WINDOWS_PER_BLOCK * span_us
-    in_block = Window.partitionBy(block, *SERIES).orderBy(time)
-    own_ticks = _ticks(F.greatest(time, block), F.least(time + span_us, block + block_us) - 1, step_us)
+    times, tick, step_micros = F.col("times"), F.col("tick"), F.lit(micros_in(step)).cast("long")
+    first, last = F.col("first_tick"), F.col("last_tick")
+    reach = {
+        "first_tick": ceil_to(F.greatest("block_start", F.get(times, 0)), micros_in(step)),
+        "last_tick": F.least("block_end", metrics.last(times) + span_micros) - 1,
+    }
+
+    def each_tick(shift: Column | int) -> Column:
+        return F.when(first <= last, F.sequence(first + shift, last + shift, step_micros))
+
+    # A marker just after each window's edge is sorted in among the sample times. Its position, less the
+    # markers before it, is the position of the first sample beyond that edge.
+    shifts = {"opening": 1 - span_micros, "closing": 1}
+    marked = {edge: F.sort_array(F.concat(times, each_tick(shift))) for edge, shift in shifts.items()}
+    beyond = {edge: F.array_position(edge, tick + shift) - F.col("tick_no") for edge, shift in shifts.items()}
+    inside = F.zeroifnull(F.col("closing") - F.col("opening"))
     return (
-        overlapping_blocks(_distinct_readings(samples), "at", block_us, before=span_us)
-        .withColumns({"before_at": F.lag(time).over(in_block), "before": F.lag(value).over(in_block)})
-        .withColumn("tick", own_ticks)
-        .groupBy(block, *SERIES, tick)
-        .agg(
-            F.count("*").alias("samples"),
-            F.sum(F.when(F.col("before_at") > tick - span_us, rise(F.col("before"), value))).alias("increase"),
-            F.min(time).alias("first_at"),
-            F.min_by(value, time).alias("first_value"),
-            F.max("before_at").alias("previous_at"),
-            F.max_by("before", time).alias("previous_value"),
-            F.max(time).alias("last_at"),
-            F.max_by(value, time).alias("last_value"),
+        blocks.withColumns(reach)
+        .withColumns(marked)
+        .select("*", F.posexplode(each_tick(0)).alias("tick_no", "tick"))
+        .withColumns(beyond)
+        .where(inside > 0)
+        .select(
+            *(F.slice(name, "opening", inside).alias(name) for name in ("times", "values")),
+            *(name for name in blocks.columns if name not in ("times", "values")),
+            inside.alias("samples"),
+            from_micros(tick).alias("eval_time"),
+            tick,
         )
-        .where(F.col("samples") >= 2)
-        .withColumn("eval_time", from_micros(tick))
     )
 
 
-def rate(span: timedelta = LOOKBACK) -> Column:
-    """The increase seen inside a window, per second of the whole window."""
-    return F.col("increase") / span.total_seconds()
-
-
-def instant_rate() -> Column:
-    """The rise per second between a window's last two samples."""
-    seconds = (F.col("last_at") - F.col("previous_at")) / MICROS_PER_SECOND
-    return rise(F.col("previous_value"), F.col("last_value")) / seconds
-
-
-def ends_with_reset() -> Column:
-    """Whether the counter restarted between a window's last two samples."""
-    return F.col("last_value") < F.col("previous_value")
+def counter_windows(samples: DataFrame, step: timedelta = MINUTE, span: timedelta = LOOKBACK) -> DataFrame:
+    """The windows of `slide` that hold two samples or more, which is what a rate needs."""
+    blocks = pack(readings(samples), WINDOWS_PER_BLOCK * span, span)
+    return slide(blocks, step, F.lit(micros_in(span))).where(F.col("samples") >= 2)
 
 
-def extrapolated_rate(span: timedelta = LOOKBACK) -> Column:
-    """`rate`, extended from the first and last sample to the window's edges.
+def hourly_increase(samples: DataFrame) -> DataFrame:
+    """Per counter series and clock hour, its `samples`, its `increase` and its `resets`.
 
-    An edge 1.1 sample intervals or more away means the series starts or stops inside the window,
-    and only half an interval is added there. A counter is never extended back below zero.
+    Rises inside an hour are summed first. The rise into each hour is then added from one row per
+    hour, so it is found across a gap of any length.
     """
-    increase, first_value, intervals = F.col("increase"), F.col("first_value"), F.col("samples") - 1
-    sampled = F.col("last_at") - F.col("first_at")
-
-    def reach(distance: Column) -> Column:
-        return F.when(10 * distance * intervals >= 11 * sampled, sampled / intervals / 2).otherwise(distance)
-
-    lead = reach(F.col("first_at") - (F.col("tick") - micros_in(span)))
-    lead = F.least(lead, F.when((increase > 0) & (first_value >= 0), sampled * first_value / increase))
-    tail = reach(F.col("tick") - F.col("last_at"))
-    return rate(span) * ((sampled + lead + tail) / sampled)
-
-
-def _distinct_readings(samples: DataFrame) -> DataFrame:
-    return readings(samples).select(*SERIES, "at", "value").distinct()
-
-
-def _ticks(start: Column, end: Column, step_us: int) -> Column:
-    """One row per multiple of the step from `start` to `end`."""
-    first = ceil_to(start, step_us)
-    return F.explode(F.when(first <= end, F.sequence(first, end, F.lit(step_us).cast("long"))))
+    values, opening, before = F.col("values"), F.col("opening"), F.col("before")
+    hours = pack(readings(samples), timedelta(hours=1)).select(
+        *SERIES,
+        from_micros(F.col("block_start")).alias("hour_start"),
+        F.size(values).cast("long").alias("samples"),
+        metrics.increase(values).alias("increase"),
+        metrics.resets(values).cast("long").alias("resets"),
+        F.get(values, 0).alias("opening"),
+        metrics.last(values).alias("closing"),
+    )
+    return hours.withColumn("before", F.lag("closing").over(Window.partitionBy(*SERIES).orderBy("hour_start"))).select(
+        *SERIES,
+        "hour_start",
+        "samples",
+        (F.col("increase") + F.zeroifnull(metrics.rise(before, opening))).alias("increase"),
+        (F.col("resets") + F.when(opening < before, 1).otherwise(0)).alias("resets"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbside.jobs import ingest
 from curbside.operators import cleaning, csv_lines, loading
 from curbside.schemas import EXPORT_FIELDS
-from curbside.sources.scratch import checkpointed
+from curbside.sources.scratch import materialized
 from curbside.sources.warehouse import Warehouse
 
 
@@ -28,8 +28,8 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The export fields of all small files, each read by its own header. Lines with surplus fields are set aside."""
     trial = Warehouse(spark, folder).trial()
     lines = trial.read("csv_lines")
-    layouts = checkpointed(csv_lines.layouts(lines))
-    ingest.set_aside(trial, csv_lines.surplus_lines(lines, layouts))
+    layouts = materialized(csv_lines.layouts(lines))
+    ingest.set_aside(trial, csv_lines.surplus_lines(lines, layouts), layouts)
     return csv_lines.raw_rows(lines, layouts).drop("line_no")
 
 
@@ -63,8 +63,9 @@ def clean_requests(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The export rows that cleaning drops and why, as the quarantine holds them."""
     trial = Warehouse(spark, folder).trial()
-    ingest.quarantine_rejects(trial, trial.read("raw_requests"))
-    return trial.read("quarantine").select("file_path", "line_no", F.col("fields.unique_key").alias("raw_key"), "reason")
+    raw, raw_key = trial.read("raw_requests"), F.col("fields.unique_key").alias("raw_key")
+    ingest.set_aside(trial, cleaning.rejected(raw), raw)
+    return trial.read("quarantine").select("file_path", "line_no", raw_key, "reason")
 
 
 def cleaning_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +75,7 @@ def cleaning_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def chunk_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Each export's load in chunks of 10,000 rows, with running totals."""
-    return cleaning.chunk_progress(checkpointed(cleaning.chunk_counts(_raw(spark, folder))))
+    return cleaning.chunk_progress(materialized(cleaning.chunk_counts(_raw(spark, folder))))
 
 
 def distinct_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +87,8 @@ def ingestion_log_update(spark: SparkSession, folder: str) -> DataFrame:
     """The ingestion log after a run, with the rows read from each file that is new."""
     started, trial = time.monotonic(), Warehouse(spark, folder).trial()
     raw = trial.read("raw_requests")
-    new_files = checkpointed(cleaning.cleaning_stats(raw).join(loading.files_to_load(raw, trial.read("ingestion_log")), "file_path"))
+    chosen = loading.files_to_load(raw, trial.read("ingestion_log"))
+    new_files = materialized(cleaning.cleaning_stats(raw).join(chosen, "file_path"))
     ingest.record_files(trial, new_files, time.monotonic() - started)
     entries = trial.read("ingestion_log").join(new_files, "dataset_file", "left")
     return entries.select("dataset_file", "ingested_rows", "rows_read", F.col("rows_read").isNotNull().alias("is_new"))

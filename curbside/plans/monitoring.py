@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.metrics import is_counter
+from curbside.functions import metrics
 from curbside.jobs import monitoring
 from curbside.operators import alerts, panels, series, signals
 from curbside.operators.alert_rules import DATABASE_RULES, SYNC_RULES
@@ -28,20 +28,24 @@ def counter_increase(spark: SparkSession, folder: str) -> DataFrame:
 
 def counter_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Each counter's five-minute rate at 15-second steps."""
+    rate = metrics.rate(F.col("values"), series.LOOKBACK)
     windows = series.counter_windows(_counters(spark, folder), series.SCRAPE_INTERVAL)
-    return windows.select(*SERIES, "eval_time", series.rate().alias("rate"), "samples")
+    return windows.select(*SERIES, "eval_time", rate.alias("rate"), "samples")
 
 
 def counter_rate_extrapolated(spark: SparkSession, folder: str) -> DataFrame:
     """Each counter's five-minute rate per minute, extended to the window's edges."""
-    windows = series.counter_windows(_counters(spark, folder))
-    return windows.select(*SERIES, "eval_time", series.extrapolated_rate().alias("rate"))
+    rate = metrics.extrapolated_rate(F.col("times"), F.col("values"), F.col("tick"), series.LOOKBACK)
+    return series.counter_windows(_counters(spark, folder)).select(*SERIES, "eval_time", rate.alias("rate"))
 
 
 def counter_irate(spark: SparkSession, folder: str) -> DataFrame:
     """Each counter's instant rate per minute, from its last two samples."""
     return series.counter_windows(_counters(spark, folder)).select(
-        *SERIES, "eval_time", series.instant_rate().alias("instant_rate"), series.ends_with_reset().alias("was_reset")
+        *SERIES,
+        "eval_time",
+        metrics.instant_rate(F.col("times"), F.col("values")).alias("instant_rate"),
+        metrics.ends_with_reset(F.col("values")).alias("was_reset"),
     )
 
 
@@ -114,4 +118,4 @@ def _samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _counters(spark: SparkSession, folder: str) -> DataFrame:
-    return _samples(spark, folder).where(is_counter(F.col("metric")))
+    return _samples(spark, folder).where(metrics.is_counter(F.col("metric")))

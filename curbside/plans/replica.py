@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.times import new_years_day
+from curbside.functions.times import year_window
 from curbside.jobs import reconcile, sync
 from curbside.operators import reconciliation, replication, reports
 from curbside.plans import AS_OF, YEAR
@@ -44,10 +44,10 @@ def merge_documents(spark: SparkSession, folder: str) -> DataFrame:
 def sync_all_years(spark: SparkSession, folder: str) -> DataFrame:
     """What each year's run changes when the replica is backfilled."""
     runs = sync.backfill(Warehouse(spark, folder).trial())
-    records = ({**asdict(run), "status": run.status, "rows_synced": run.rows_synced} for run in runs)
-    schema = "year int, status string, removed_docs long, new_docs long, updated_docs long, rows_synced long, replica_count long"
-    window = new_years_day(F.col("year")).alias("window_start"), new_years_day(F.col("year") + 1).alias("window_end")
-    return small_frame(spark, records, schema).select(*window, "*").drop("year")
+    records = (asdict(run) | {"status": run.status, "new_docs": run.new_docs} for run in runs)
+    counts = ("removed_docs", "new_docs", "updated_docs", "rows_synced", "replica_count")
+    logged = small_frame(spark, records, ", ".join(["year int", "status string", *(f"{name} long" for name in counts)]))
+    return logged.withColumns(year_window(F.col("year"))).select("window_start", "window_end", "status", *counts)
 
 
 def repair_replica(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ def replace_year_window(spark: SparkSession, folder: str) -> DataFrame:
 def relayout_store(spark: SparkSession, folder: str) -> DataFrame:
     """A summary by year and borough of the primary store after it was rewritten for such lookups."""
     table = Warehouse(spark, folder).trial().table("service_requests")
-    store.relayout(table)
+    table.relayout()
     return reports.layout_summary(table.read())
 
 

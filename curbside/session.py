@@ -5,7 +5,6 @@ from pyspark.sql import SparkSession
 
 # Results are the same without these settings; they only save time, memory and disk.
 DEFAULTS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,24 +5,25 @@ name order. It is known by its `file_path`. A folder called `file_path=<name>`,
 `partitionBy("file_path")` leaves, is the export of that name.
 """
 
+import csv
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from curbside.functions.csv_text import absent_from, header_names
 from curbside.functions.fields import EXPORT_TIME_FORMAT
 from curbside.functions.filenames import path_of_uri, percent_decoded
 from curbside.schemas import EXPORT_FIELDS, RAW_REQUESTS, REQUEST_COLUMNS
 from curbside.sources.files import Files
-from curbside.sources.scratch import small_frame
+from curbside.sources.scratch import empty_frame, small_frame
 
 # Standard CSV: quotes inside a field are doubled, and a backslash is ordinary text.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -30,69 +31,97 @@ _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _HEADER_THREADS = 32
 
 
-def export_name(location: Column) -> Column:
-    """The `file_path` of the export that the file at a URI belongs to."""
-    path = path_of_uri(F.regexp_replace(location, r"/part-[0-9]{5,}-[^/]*\z", ""))
-    named = path.contains("/file_path=")
-    return F.when(named, percent_decoded(F.substring_index(path, "/file_path=", -1))).otherwise(path)
+@dataclass(frozen=True)
+class ExportFormat:
+    """How a supplier's exports depart from the plain format.
+
+    Files are read in parallel blocks. `multiline` allows line breaks inside quotes, at the price of
+    reading each file in one task. `renames` maps the supplier's column names, in standard form, to ours.
+    """
+
+    multiline: bool = False
+    renames: Mapping[str, str] = field(default_factory=dict)
+
+    def columns(self, header: Iterable[str]) -> tuple[str, ...]:
+        """Our names for a header's columns: ` Unique Key ` is `unique_key`. Of a repeated name the first counts."""
+        standard = (name.strip().lower().replace(" ", "_") for name in header)
+        names = [self.renames.get(name, name) for name in standard]
+        return tuple(
+            name if name in EXPORT_FIELDS and names.index(name) == index else f"unused_{index}"
+            for index, name in enumerate(names)
+        )
+
+
+PLAIN = ExportFormat()
+
+
+@dataclass(frozen=True, order=True)
+class ExportFile:
+    """One file of the export `file_path`, and the `columns` in its header."""
+
+    file_path: str
+    location: str
+    columns: tuple[str, ...]
+
+
+def lacking(columns: Sequence[str]) -> list[str]:
+    """The columns that the store needs and a header doesn't have."""
+    return [name for name in REQUEST_COLUMNS if name not in columns]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `location` and `file_path` of every visible file under a folder. No file is opened."""
-    locations = spark.read.option("recursiveFileLookup", True).text(folder).inputFiles()
-    files = small_frame(spark, ({"location": location} for location in locations), "location string")
-    return files.withColumn("file_path", export_name(F.col("location")))
+    """The `uri` and `file_path` of every visible file under a folder. No file is opened."""
+    uris = spark.read.option("recursiveFileLookup", True).text(folder).inputFiles()
+    files = small_frame(spark, ({"uri": uri} for uri in uris), "uri string")
+    return files.withColumn("file_path", _export_of(F.col("uri")))
 
 
-def read_headers(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
-    """Rows of `list_files` with the `names` in their header and the required columns it `lacks`.
+def read_headers(listed: DataFrame, form: ExportFormat = PLAIN) -> list[ExportFile]:
+    """The header of each row of `list_files`, in path order.
 
     Only a file's first line is fetched. A scan would read every block of these large files to find it.
     """
-    with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-        lines = pool.map(Files(spark).first_line, [unquote(file.location) for file in files])
-    records = ({**file.asDict(), "header": line} for file, line in zip(files, lines, strict=True))
-    return (
-        small_frame(spark, records, "location string, file_path string, header string")
-        .select("location", "file_path", header_names(F.col("header")).alias("names"))
-        .withColumn("lacks", absent_from(F.col("names"), REQUEST_COLUMNS))
-    )
+    files = Files(listed.sparkSession.sparkContext)
+
+    def read(row) -> ExportFile:
+        location = unquote(row.uri)
+        header = next(csv.reader([files.first_line(location).removeprefix("\N{BYTE ORDER MARK}")]))
+        return ExportFile(row.file_path, location, form.columns(header))
 
+    with ThreadPoolExecutor(_HEADER_THREADS) as pool:
+        return sorted(pool.map(read, listed.collect()))
 
-def read_exports(spark: SparkSession, files: Sequence[Row], *, multiline: bool = False) -> DataFrame:
-    """Raw rows, ordered by `position`, from rows of `read_headers`. Equal headers share a scan.
 
-    Files are read in parallel blocks. `multiline` allows line breaks inside quotes, at the price
-    of reading each file in one task.
-    """
-    if not files:
-        return small_frame(spark, [], RAW_REQUESTS).withColumnRenamed("line_no", "position")
+def read_exports(spark: SparkSession, files: Iterable[ExportFile], form: ExportFormat = PLAIN) -> DataFrame:
+    """The raw rows of files, ordered by `position`. Files with equal headers share a scan."""
     by_header = defaultdict(list)
     for file in files:
-        by_header[tuple(file.names)].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.location)))
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, recursiveFileLookup=True)
-    scans = (reader.schema(_all_text(_unambiguous(names))).csv(paths) for names, paths in by_header.items())
+        by_header[file.columns].append(_without_wildcards(file.location))
+    if not by_header:
+        return empty_frame(spark, RAW_REQUESTS).withColumnRenamed("line_no", "position")
+    reader = spark.read.options(**_DIALECT, multiLine=form.multiline, recursiveFileLookup=True)
+    scans = (reader.schema(_all_text(columns)).csv(paths) for columns, paths in by_header.items())
     return reduce(DataFrame.unionByName, map(to_raw_rows, scans))
 
 
-def stream_exports(reader: DataStreamReader, folder: str, header: Sequence[str], *, multiline: bool = False) -> DataFrame:
+def stream_exports(reader: DataStreamReader, folder: str, header: Sequence[str], form: ExportFormat) -> DataFrame:
     """The export fields of the files that arrive in a folder; `to_raw_rows` completes each batch.
 
     A file whose header isn't the declared one stops the stream instead of being read into the wrong columns.
     """
-    names = [name.strip().lower().replace(" ", "_") for name in header]
-    if lacks := [name for name in REQUEST_COLUMNS if name not in names]:
+    columns = form.columns(header)
+    if lacks := lacking(columns):
         raise ValueError(f"the declared header lacks {', '.join(lacks)}")
-    reader = reader.options(**_DIALECT, multiLine=multiline, recursiveFileLookup=True, enforceSchema=False)
+    reader = reader.options(**_DIALECT, multiLine=form.multiline, recursiveFileLookup=True, enforceSchema=False)
     scan = reader.schema(_all_text(header)).csv(folder)
-    return scan.select("*", "_metadata").toDF(*_unambiguous(names), "_metadata").select(*_fields_of(names), "_metadata")
+    return scan.select("*", "_metadata").toDF(*columns, "_metadata").select(*_fields_of(columns), "_metadata")
 
 
 def to_raw_rows(scan: DataFrame) -> DataFrame:
     """Raw rows from a CSV scan that hasn't been shuffled. `position` sorts them by part, block and row."""
     part = F.col("_metadata.file_name")
     position = F.struct(F.length(part), part, F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    file_path = export_name(F.col("_metadata.file_path"))
+    file_path = _export_of(F.col("_metadata.file_path"))
     return scan.select(file_path.alias("file_path"), position.alias("position"), *_fields_of(scan.columns))
 
 
@@ -113,16 +142,19 @@ def read_written_export(spark: SparkSession, folder: str, columns: Sequence[str]
     return spark.read.options(**_DIALECT, lineSep="\n", multiLine=True).schema(_all_text(columns)).csv(folder)
 
 
-def _fields_of(names: Sequence[str]) -> list[Column]:
-    return [F.col(name) if name in names else F.lit(None).cast("string").alias(name) for name in EXPORT_FIELDS]
+def _export_of(uri: Column) -> Column:
+    """The `file_path` of the export that the file at a URI belongs to."""
+    path = path_of_uri(F.regexp_replace(uri, r"/part-[0-9]{5,}-[^/]*\z", ""))
+    named = path.contains("/file_path=")
+    return F.when(named, percent_decoded(F.substring_index(path, "/file_path=", -1))).otherwise(path)
+
 
+def _without_wildcards(location: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
-def _unambiguous(names: Sequence[str]) -> list[str]:
-    """Names for a header's columns under which only the first of each export field can be found."""
-    return [
-        name if name in EXPORT_FIELDS and names.index(name) == index else f"unused_{index}"
-        for index, name in enumerate(names)
-    ]
+
+def _fields_of(names: Sequence[str]) -> list[Column]:
+    return [F.col(name) if name in names else F.lit(None).cast("string").alias(name) for name in EXPORT_FIELDS]
 
 
 def _all_text(names: Sequence[str]) -> StructType:

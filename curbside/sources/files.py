@@ -3,15 +3,15 @@
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
 
 
 class Files:
     """Lists folders and handles small text files through the session's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+    def __init__(self, context: SparkContext):
+        self._jvm = context._jvm
+        self._conf = context._jsc.hadoopConfiguration()
         self._path = self._jvm.org.apache.hadoop.fs.Path
 
     def exists(self, location: str) -> bool:

@@ -1,10 +1,18 @@
-"""Intermediate results, kept on the shared storage that `spark.checkpoint.dir` names so that they outlive executors."""
+"""Intermediate results, kept on the shared storage that `spark.checkpoint.dir` names so that they outlive executors.
 
+They are written as Parquet: each later step reads only the columns it needs, and Spark knows their
+true size when it chooses between a broadcast and a shuffle.
+"""
+
+import atexit
 import tempfile
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import cache
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,40 +21,31 @@ from curbside.sources.files import Files, OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without one and gets a temporary folder."""
+    """The session's checkpoint folder. Only a session on one machine may go without, and uses the temporary folder."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="curbside-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """A new, empty folder on shared storage."""
-    return Files(spark).new_folder(shared_folder(spark))
+    """A new, empty folder on shared storage. It is removed when the program ends, if not before."""
+    return Files(spark.sparkContext).new_folder(_run_folder(spark.sparkContext, shared_folder(spark)).location)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once for a result that is handed to the caller and may be read at any later time."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute rows once for a result that is handed to the caller and may be read until the program ends."""
+    return _written(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
 
 
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for the steps of a `with` block, and clean up afterwards.
-
-    They are kept as Parquet: each step reads only the columns it needs, and Spark knows their true
-    size when it chooses between a broadcast and a shuffle.
-    """
+    """Compute rows once for the steps of a `with` block, which read them in `spark`, and clean up afterwards."""
     folder = scratch_folder(spark)
     try:
-        rows.write.parquet(f"{folder.location}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+        yield _written(rows, folder, spark)
     finally:
         folder.remove()
 
@@ -55,3 +54,25 @@ def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: StructT
     """A DataFrame of a job's own bookkeeping records. Through Arrow it needs no Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame without rows, which the optimizer removes from any plan."""
+    return spark.range(0).to(schema).limit(0)
+
+
+def _written(rows: DataFrame, folder: OwnFolder, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder.location}/rows")
+    return reader.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+
+
+@cache
+def _run_folder(context: SparkContext, parent: str) -> OwnFolder:
+    folder = Files(context).new_folder(parent)
+
+    @atexit.register
+    def remove_unless_the_jvm_is_gone() -> None:
+        with suppress(Py4JError, ConnectionError):
+            folder.remove()
+
+    return folder

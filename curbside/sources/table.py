@@ -11,20 +11,22 @@ Readers go by the newest list. A failed write leaves none, and a reader that sta
 the version it started with. Only the folders that hold a changed row are written again.
 """
 
+import itertools
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from curbside.functions.times import at, in_years
 from curbside.sources.files import Files
-from curbside.sources.scratch import small_frame
+from curbside.sources.scratch import empty_frame
 
 GRAINS = {"year": F.year, "month": F.month, "day": F.dayofmonth, "hour": F.hour}
 NO_PERIOD = "none"
@@ -79,14 +81,17 @@ class RowCountError(RuntimeError):
 
 
 class Table:
-    """A table at `path`. Until its first write it shows the rows of `initial`, which are never changed."""
+    """A table at `path`. Until its first write it shows the rows of `initial`, which are never changed.
+
+    Rows to write are matched to the table's columns by name. Other columns are ignored, and absent ones are null.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, initial: Callable[[], DataFrame]):
         self.spark = spark
         self.path = path
         self.spec = spec
         self._initial = initial
-        self._files = Files(spark)
+        self._files = Files(spark.sparkContext)
 
     def read(self) -> DataFrame:
         """All rows of the current version."""
@@ -104,19 +109,29 @@ class Table:
         recent = {folder for folder in version.folders if folder.calendar >= start.timetuple()[: len(folder.calendar)]}
         return self._rows(version, recent).where(F.col(self.spec.time_column) >= at(start))
 
-    def overwrite(self, rows: DataFrame, *, expected_rows: int | None = None) -> None:
-        """Replace all rows. With `expected_rows`, the written files are counted before they are published."""
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows."""
+        version = self.version()
+        self._publish(Version(version.number + 1, self._write(rows), version.bookmark))
+
+    def relayout(self) -> None:
+        """Rewrite the table into one folder per period, in files that each hold their own range of the sort order.
+
+        The written files are counted, and only put in use if they have every row.
+        """
         version = self.version()
-        written = self._write(rows)
-        if expected_rows is not None and (found := self._scan(written).count()) != expected_rows:
-            raise RowCountError(f"{self.path}: expected {expected_rows} rows but wrote {found}")
+        rows = self._rows(version, version.folders)
+        order = "period", *self.spec.sort_by, *self.spec.key
+        written = self._save(rows.withColumn("period", self._period()).repartitionByRange(*order))
+        if (found := self._scan(written).count()) != (expected := rows.count()):
+            raise RowCountError(f"{self.path}: expected {expected} rows but wrote {found}")
         self._publish(Version(version.number + 1, written, version.bookmark))
 
     def append(self, rows: DataFrame, *, bookmark: str | None = None) -> None:
         """Add rows. A `bookmark` is published with them, so a restarted writer can tell how far it got."""
         version = self.version()
         rewritten = _crowded(version.folders)
-        written = self._write(self._rows(version, rewritten).unionByName(self._conform(rows)))
+        written = self._write(self._rows(version, rewritten).unionByName(rows.to(self.spec.schema)))
         self._publish(Version(version.number + 1, version.folders - rewritten | written, bookmark or version.bookmark))
 
     def upsert(self, rows: DataFrame, *, keys: DataFrame | None = None, delete_years: Collection[int] = ()) -> None:
@@ -132,24 +147,29 @@ class Table:
         kept = self._rows(version, rewritten).join(keys, list(self.spec.key), "left_anti")
         if delete_years:
             kept = kept.where(~in_years(F.col(self.spec.time_column), delete_years))
-        written = self._write(kept.unionByName(self._conform(rows)))
+        written = self._write(kept.unionByName(rows.to(self.spec.schema)))
         self._publish(Version(version.number + 1, remaining - rewritten | written, version.bookmark))
 
     def delete(self, keys: DataFrame) -> None:
         """Delete the stored rows that match `keys`."""
-        self.upsert(small_frame(self.spark, [], self.spec.schema), keys=keys)
+        self.upsert(empty_frame(self.spark, self.spec.schema), keys=keys)
 
     def clear(self) -> None:
         """Delete all rows."""
         self._publish(Version(self.version().number + 1))
 
     def version(self) -> Version:
-        """The newest published version."""
-        names = [name for name in self._files.names_in(f"{self.path}/versions") if name.endswith(".json")]
-        if not names:
+        """The newest published version. Numbers have no gaps, so it is found without listing a stream's thousands."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        free = next(2**power for power in itertools.count() if is_free(2**power))
+        number = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        if not number:
             return Version()
-        record = json.loads(self._files.first_line(f"{self.path}/versions/{max(names)}"))
-        return Version(record["number"], frozenset(Folder(*pair) for pair in record["folders"]), record["bookmark"])
+        record = json.loads(self._files.first_line(self._version_file(number)))
+        return Version(number, frozenset(Folder(*pair) for pair in record["folders"]), record["bookmark"])
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the current version. They can be expired once no running job reads or writes them."""
@@ -161,9 +181,9 @@ class Table:
         return self._scan(folders).drop("write", "period") if version.number else self._initial()
 
     def _scan(self, folders: Collection[Folder]) -> DataFrame:
-        schema = StructType([*self.spec.schema, StructField("write", StringType()), StructField("period", StringType())])
+        schema = StructType([*self.spec.schema]).add("write", "string").add("period", "string")
         if not folders:
-            return small_frame(self.spark, [], schema)
+            return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*map(self._location, sorted(folders)))
 
@@ -177,9 +197,6 @@ class Table:
         matches = self._scan(folders).join(keys, list(self.spec.key), "left_semi")
         return frozenset(Folder(*row) for row in matches.select("write", "period").distinct().collect())
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))
-
     def _period(self) -> Column:
         if not self.spec.time_column:
             return F.lit(NO_PERIOD)
@@ -189,15 +206,13 @@ class Table:
 
     def _write(self, rows: DataFrame) -> frozenset[Folder]:
         """Write rows to new folders. Rebalancing splits large periods over many tasks and merges small ones."""
+        dated = rows.to(self.spec.schema).withColumn("period", self._period())
+        return self._save(dated.hint("rebalance", "period") if self.spec.time_column else dated)
+
+    def _save(self, rows: DataFrame) -> frozenset[Folder]:
         write = uuid.uuid4().hex
-        (
-            self._conform(rows)
-            .withColumn("period", self._period())
-            .hint("rebalance", *(["period"] if self.spec.time_column else []))
-            .sortWithinPartitions("period", *self.spec.sort_by)
-            .write.partitionBy("period")
-            .parquet(f"{self.path}/data/write={write}")
-        )
+        in_order = rows.sortWithinPartitions("period", *self.spec.sort_by) if self.spec.sort_by else rows
+        in_order.write.partitionBy("period").parquet(f"{self.path}/data/write={write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> frozenset[Folder]:
@@ -207,11 +222,13 @@ class Table:
     def _location(self, folder: Folder) -> str:
         return f"{self.path}/data/write={folder.write}/period={folder.period}"
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
     def _publish(self, version: Version) -> None:
-        folders = [[folder.write, folder.period] for folder in sorted(version.folders)]
-        record = {"number": version.number, "folders": folders, "bookmark": version.bookmark}
+        record = {"folders": sorted(map(astuple, version.folders)), "bookmark": version.bookmark}
         try:
-            self._files.create(f"{self.path}/versions/{version.number:010d}.json", json.dumps(record))
+            self._files.create(self._version_file(version.number), json.dumps(record))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} already has a version {version.number}") from error
 

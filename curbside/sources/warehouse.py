@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside import schemas
 from curbside.schemas import SERIES, TARGET
 from curbside.sources.files import Files
-from curbside.sources.scratch import scratch_folder, small_frame
+from curbside.sources.scratch import empty_frame, scratch_folder
 from curbside.sources.table import Table, TableSpec
 
 TABLES = {
@@ -88,6 +88,6 @@ class Warehouse:
         if self.copy_of:
             return self.copy_of.read(name)
         path, schema = self.landing_path(name), TABLES[name].schema
-        if Files(self.spark).exists(path):
+        if Files(self.spark.sparkContext).exists(path):
             return self.spark.read.schema(schema).parquet(path)
-        return small_frame(self.spark, [], schema)
+        return empty_frame(self.spark, schema)

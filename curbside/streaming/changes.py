@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.functions.times import utc_now
+from curbside.jobs.sync import count_new_and_updated
 from curbside.operators import anomalies
 from curbside.operators.ordered import latest_by
 from curbside.operators.replication import newer_changes
@@ -16,7 +17,7 @@ from curbside.schemas import BATCH_TELEMETRY, CHANGES
 from curbside.sources.files import Files
 from curbside.sources.scratch import small_frame, staged
 from curbside.sources.warehouse import Warehouse
-from curbside.streaming.runner import CATCH_UP, Pace, checkpoint_folder, parquet_feed, start
+from curbside.streaming.runner import CATCH_UP, Pace, checkpoint_folder, follow, parquet_feed, start
 
 log = logging.getLogger(__name__)
 
@@ -33,16 +34,27 @@ def merge_batch(warehouse: Warehouse, changes: DataFrame, run_id: int, batch_no:
 
     The record is written first: once the merge is done, a second delivery would count nothing.
     """
-    spark, replica, telemetry = warehouse.spark, warehouse.table("replica_requests"), warehouse.table("batch_telemetry")
-    with staged(spark, changes) as batch, staged(spark, newer_changes(batch, replica.read())) as documents:
-        written, new = documents.agg(F.count("*"), F.count_if("is_new")).first()
+    spark = warehouse.spark
+    replica, telemetry = warehouse.table("replica_requests"), warehouse.table("batch_telemetry")
+    with (
+        staged(spark, latest_by(changes, ["unique_key"], "load_seq")) as latest,
+        staged(spark, newer_changes(latest, replica.read())) as documents,
+    ):
+        new, updated = count_new_and_updated(documents)
         if telemetry.version().bookmark != (bookmark := f"{run_id}/{batch_no}"):
-            record = {"run_id": run_id, "batch_no": batch_no, "operation": "sync", "logged_at": utc_now()}
-            counts = {"row_count": written, "new_docs": new, "updated_docs": written - new}
-            telemetry.append(small_frame(spark, [record | counts], BATCH_TELEMETRY), bookmark=bookmark)
-        if written:
+            record = {
+                "run_id": run_id,
+                "batch_no": batch_no,
+                "operation": "sync",
+                "logged_at": utc_now(),
+                "row_count": new + updated,
+                "new_docs": new,
+                "updated_docs": updated,
+            }
+            telemetry.append(small_frame(spark, [record], BATCH_TELEMETRY), bookmark=bookmark)
+        if new or updated:
             replica.upsert(documents)
-    log.info("Batch %d: %d new and %d updated documents", batch_no, new, written - new)
+    log.info("Batch %d: %d new and %d updated documents", batch_no, new, updated)
 
 
 def track_flags(warehouse: Warehouse, feed: str, as_of: datetime, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -54,17 +66,16 @@ def track_flags(warehouse: Warehouse, feed: str, as_of: datetime, pace: Pace = C
     changes = parquet_feed(warehouse.spark, feed, CHANGES, pace)
     versions = changes.select(*anomalies.DETECTOR_COLUMNS, "load_seq")
 
-    def write(changed: DataFrame, _: int) -> None:
-        with staged(warehouse.spark, changed) as current:
-            flags = anomalies.flag(current, anomalies.rule_detectors(as_of), "load_seq")
-            warehouse.table("current_flags").upsert(flags, keys=current)
+    def write(changed: DataFrame) -> None:
+        flags = anomalies.flag(changed, anomalies.rule_detectors(as_of), "load_seq")
+        warehouse.table("current_flags").upsert(flags, keys=changed)
 
-    return start(warehouse, "flags", latest_by(versions, ["unique_key"], "load_seq"), write, pace)
+    return follow(warehouse, "flags", latest_by(versions, ["unique_key"], "load_seq"), write, pace)
 
 
 def _run_id(warehouse: Warehouse, stream: str) -> int:
     """An id that lasts as long as the stream's checkpoint, within which batch numbers are unique."""
-    files, location = Files(warehouse.spark), f"{checkpoint_folder(warehouse, stream)}/run_id"
+    files, location = Files(warehouse.spark.sparkContext), f"{checkpoint_folder(warehouse, stream)}/run_id"
     if not files.exists(location):
         files.create(location, str(time.time_ns() // 1000))
     return int(files.first_line(location))

@@ -10,28 +10,36 @@ from curbside.jobs.ingest import set_aside
 from curbside.operators import cleaning
 from curbside.operators.ordered import latest_by
 from curbside.schemas import EXPORT_FIELDS
-from curbside.sources.exports import stream_exports, to_raw_rows
+from curbside.sources.exports import PLAIN, ExportFormat, stream_exports, to_raw_rows
 from curbside.sources.scratch import staged
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.runner import CATCH_UP, Pace, start
 
 
 def watch_exports(
-    warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP, *, header: Sequence[str] = EXPORT_FIELDS, multiline: bool = False
+    warehouse: Warehouse,
+    folder: str,
+    pace: Pace = CATCH_UP,
+    *,
+    header: Sequence[str] = EXPORT_FIELDS,
+    form: ExportFormat = PLAIN,
 ) -> StreamingQuery:
     """Clean and upsert every CSV file that appears under `folder`, whatever its name. No year is cleared.
 
     Files must appear complete, and in path order if they share keys. An export made of part files
     must be moved in as a whole and not be cut by `max_files_per_batch`.
     """
-    arrivals = stream_exports(pace.reader(warehouse.spark), folder, header, multiline=multiline)
-    return start(warehouse, "ingest", arrivals, lambda rows, number: load_batch(warehouse, to_raw_rows(rows), number), pace)
+
+    def write(scan: DataFrame, batch_no: int) -> None:
+        load_batch(warehouse, to_raw_rows(scan), batch_no)
+
+    return start(warehouse, "ingest", stream_exports(pace.reader(warehouse.spark), folder, header, form), write, pace)
 
 
 def load_batch(warehouse: Warehouse, raw: DataFrame, batch_no: int) -> None:
     """Upsert the clean rows of whole files, set over-long rows aside, and log each file in `streamed_files`."""
     with staged(warehouse.spark, cleaning.judge(raw, "position")) as judged:
-        set_aside(warehouse, cleaning.too_long(judged))
-        clean = cleaning.accepted(judged)
-        warehouse.table("service_requests").upsert(latest_by(clean, ["unique_key"], "file_path"), keys=clean)
-        warehouse.table("streamed_files").upsert(cleaning.count_outcomes(judged).withColumn("batch_no", F.lit(batch_no)))
+        clean, outcomes = cleaning.accepted(judged), cleaning.count_outcomes(judged)
+        set_aside(warehouse, cleaning.too_long(judged), judged)
+        warehouse.table("service_requests").upsert(latest_by(clean, ["unique_key"], "file_path"))
+        warehouse.table("streamed_files").upsert(outcomes.withColumn("batch_no", F.lit(batch_no)))
