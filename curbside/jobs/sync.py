@@ -96,12 +96,12 @@ def replace_years(warehouse: Warehouse, years: Collection[int], *, cap: int | No
     Afterwards both stores are counted, with a warning for each year in which they differ.
     """
     replica = warehouse.table("replica_requests")
-    requests, removed = warehouse.table("service_requests").read_years(years), replica.read_years(years)
+    requests, documents = warehouse.table("service_requests").read_years(years), replica.read_years(years)
     sent = requests.orderBy("unique_key").limit(cap) if cap else requests
     with staged(warehouse.spark, replication.surviving_matches(sent, replica.read(), years)) as matches:
         replica.upsert(replication.synced_documents(sent, matches), keys=matches, delete_years=years)
         counted = {
-            "removed_docs": removed,
+            "removed_docs": documents.join(matches, "doc_id", "left_anti"),
             "rows_synced": sent,
             "updated_docs": matches,
             "primary_count": requests,

@@ -1,13 +1,31 @@
-"""Compares Spark results with DuckDB's."""
+"""Compares Spark results with DuckDB's and with plain Python's."""
 
 import math
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
+def rows_of(result: DataFrame) -> list[dict]:
+    return result.toArrow().to_pylist()
+
+
+def values(result: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or tuples of several. Nulls sort first."""
+    rows = [tuple(row.values()) for row in rows_of(result.select(*columns))]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    return rows if len(columns) > 1 else [value for (value,) in rows]
+
+
+def read_rows(folder: str, table: str) -> list[dict]:
+    """The rows of a plain Parquet table, read without Spark."""
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB with every Parquet table of a folder as a view."""
     with duckdb.connect() as connection:
@@ -20,19 +38,20 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """The same columns, types and rows in any order. Floats may differ by their order of summation."""
     actual, expected = result.toArrow(), run_sql(folder, sql)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
-def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
+def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) -> None:
     """The same rows in any order, with floats compared to nine digits."""
-    for got, wanted in zip(sorted(actual, key=_exact_values), sorted(expected, key=_exact_values), strict=False):
+    actual, expected = sorted(actual, key=_exact_values), sorted(expected, key=_exact_values)
+    for got, wanted in zip(actual, expected, strict=False):
         assert got.keys() == wanted.keys()
         assert all(_same(got[name], wanted[name]) for name in got), f"{got} is not {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def _exact_values(row: dict) -> list[str]:
+def _exact_values(row: Mapping) -> list[str]:
     return [repr(value) for _, value in sorted(row.items()) if not isinstance(value, float)]
 
 

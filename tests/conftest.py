@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -54,3 +54,21 @@ def any_folder(request) -> str:
 def warehouse_with(spark, tmp_path):
     """Makes a warehouse whose tables start with the given rows."""
     return lambda **tables: Warehouse(spark, hand_over(tmp_path / "warehouse", **tables))
+
+
+@pytest.fixture
+def with_settings(spark) -> Iterator[Callable[[dict], None]]:
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(settings: dict) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
