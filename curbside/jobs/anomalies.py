@@ -26,7 +26,11 @@ class AnomalyReport:
 
 
 def detect(
-    warehouse: Warehouse, as_of: datetime, *, contamination: float = CONTAMINATION, forest: ForestSettings | None = DEFAULT_FOREST
+    warehouse: Warehouse,
+    as_of: datetime,
+    *,
+    contamination: float = CONTAMINATION,
+    forest: ForestSettings | None = DEFAULT_FOREST,
 ) -> AnomalyReport:
     """Give each unusual request one reason and upsert the flags. Older flags on other keys stay.
 
@@ -57,7 +61,9 @@ def mark_outliers(
     return scored.withColumn("is_outlier", F.col("score") > exact_cut(scored, contamination))
 
 
-def train_model(warehouse: Warehouse, *, contamination: float = CONTAMINATION, forest: ForestSettings = DEFAULT_FOREST) -> None:
+def train_model(
+    warehouse: Warehouse, *, contamination: float = CONTAMINATION, forest: ForestSettings = DEFAULT_FOREST
+) -> None:
     """Fit a forest to the primary store and save it, with the cut of the stored requests' scores."""
     requests = warehouse.read("service_requests")
     with (

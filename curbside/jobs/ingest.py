@@ -108,22 +108,30 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> IngestReport:
 
 def load(warehouse: Warehouse, delivery: Delivery) -> IngestReport:
     """Apply a delivery: fill the quarantine, change the store in one step, log the files, and profile the store."""
-    started, store, years = time.monotonic(), warehouse.table("service_requests"), sorted(delivery.cleared_by)
+    started = time.monotonic()
     if delivery.files_refused:
         log.warning("Refusing %d files; the quarantine lists the columns that each one lacks", delivery.files_refused)
     if delivery.files_to_load:
         with staged(warehouse.spark, delivery.judged) as judged:
             unfit = delivery.unreadable.unionByName(cleaning.too_long(judged), allowMissingColumns=True)
             set_aside(warehouse, unfit, delivery.files.union(delivery.unreadable.select("file_path")))
-            clean = cleaning.accepted(judged)
-            store.upsert(loading.net_effect(clean, delivery.cleared_by), keys=clean, delete_years=years)
-            record_files(warehouse, loading.rows_per_file(delivery.files, clean), time.monotonic() - started)
+            store_clean_rows(warehouse, judged, delivery.cleared_by)
+            counts = loading.rows_per_file(delivery.files, cleaning.accepted(judged))
+            record_files(warehouse, counts, time.monotonic() - started)
     elif delivery.files_refused:
         set_aside(warehouse, delivery.unreadable, delivery.unreadable)
-    profile = quality_profile(store.read()).first()
+    profile = quality_profile(warehouse.read("service_requests")).first()
     log.info("Loaded %d files; the store holds %d rows", delivery.files_to_load, profile.total_rows)
     log.info("Created %s; latitude and longitude %s", profile.date_range, profile.bounds)
-    return IngestReport(delivery.files_to_load, delivery.files_refused, years, profile)
+    return IngestReport(delivery.files_to_load, delivery.files_refused, sorted(delivery.cleared_by), profile)
+
+
+def store_clean_rows(warehouse: Warehouse, judged: DataFrame, cleared_by: Mapping[int, str]) -> None:
+    """Clear years and upsert the accepted rows in one step, then note in `cleaning_log` what each rule dropped."""
+    clean = cleaning.accepted(judged)
+    store = warehouse.table("service_requests")
+    store.upsert(loading.net_effect(clean, cleared_by), keys=clean, delete_years=cleared_by.keys())
+    warehouse.table("cleaning_log").upsert(cleaning.count_outcomes(judged))
 
 
 def set_aside(warehouse: Warehouse, entries: DataFrame, about: DataFrame) -> None:

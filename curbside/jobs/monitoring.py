@@ -28,7 +28,9 @@ def record_alert_history(warehouse: Warehouse, rules: Sequence[AlertRule] = DATA
     warehouse.table("alert_history").overwrite(alerts.history(all_samples(warehouse), rules))
 
 
-def refresh_dashboard(warehouse: Warehouse, end: datetime | None = None, length: timedelta = panels.DASHBOARD_RANGE) -> None:
+def refresh_dashboard(
+    warehouse: Warehouse, end: datetime | None = None, length: timedelta = panels.DASHBOARD_RANGE
+) -> None:
     """Replace the panel table by all panels over `length` up to `end`, by default the time of the latest sample."""
     end = end or all_samples(warehouse).agg(F.max("ts")).first()[0] or utc_now()
     samples = all_samples(warehouse, since=end - length - LOOKBACK)

@@ -43,13 +43,10 @@ def parse_fields(raw: DataFrame) -> DataFrame:
 
 def impute_boroughs(raw: DataFrame) -> DataFrame:
     """Every row's borough and its `borough_source`: given, zip or unknown. A given borough is never changed."""
-    given, from_zip = F.col("given"), F.col("zip")
-    return raw.withColumns({"given": parse_text(F.col("borough")), "zip": borough_of_zip(F.col("incident_zip"))}).select(
-        "file_path",
-        "line_no",
-        F.coalesce(given, from_zip).alias("borough"),
-        F.when(given.isNotNull(), "given").when(from_zip.isNotNull(), "zip").otherwise("unknown").alias("borough_source"),
-    )
+    given, from_zip = parse_text(F.col("borough")), borough_of_zip(F.col("incident_zip"))
+    source = F.when(given.isNotNull(), "given").when(from_zip.isNotNull(), "zip").otherwise("unknown")
+    borough = F.coalesce(given, from_zip)
+    return raw.select("file_path", "line_no", borough.alias("borough"), source.alias("borough_source"))
 
 
 def latest_across_files(raw: DataFrame) -> DataFrame:
@@ -76,12 +73,14 @@ def judge(raw: DataFrame, order: str = "line_no") -> DataFrame:
 
 def accepted(judged: DataFrame) -> DataFrame:
     """The rows of `judge` that go into the store, with their `file_path`."""
-    return judged.where(_is_clean()).select("file_path", *(F.col(field.name).cast(field.dataType) for field in REQUESTS))
+    as_stored = (F.col(field.name).cast(field.dataType) for field in REQUESTS)
+    return judged.where(_is_clean()).select("file_path", *as_stored)
 
 
 def too_long(judged: DataFrame) -> DataFrame:
     """The rows of `judge` that fail only the text limits, with their original `fields`, for the quarantine."""
-    return judged.where(F.col("in_city") & ~F.col("fits")).select("file_path", F.lit("too_long").alias("reason"), "fields")
+    reason = F.lit("too_long").alias("reason")
+    return judged.where(F.col("in_city") & ~F.col("fits")).select("file_path", reason, "fields")
 
 
 def count_outcomes(judged: DataFrame, by: Sequence[str] = ("file_path",)) -> DataFrame:
@@ -112,7 +111,7 @@ def rejected(raw: DataFrame) -> DataFrame:
     """Every row that cleaning drops, with its original `fields` and the first rule it fails as `reason`."""
     checked = _checked(raw)
     # Matching on the line, not on the key, keeps the join even when one key fills much of a file.
-    last_lines = checked.groupBy("key", "file_path").agg(F.max("line_no").alias("line_no"), F.lit(True).alias("is_last"))
+    last_lines = checked.groupBy("key", "file_path").agg(F.max("line_no").alias("line_no")).drop("key")
     reason = first_that_holds(
         {
             "missing_key": F.col("unique_key").isNull(),
@@ -123,7 +122,7 @@ def rejected(raw: DataFrame) -> DataFrame:
         }
     )
     return (
-        checked.join(last_lines.drop("key"), ["line_no", "file_path"], "left")
+        checked.join(last_lines.withColumn("is_last", F.lit(True)), ["line_no", "file_path"], "left")
         .select("file_path", "line_no", reason.alias("reason"), "fields")
         .where(F.col("reason").isNotNull())
     )

@@ -92,20 +92,16 @@ def slide(blocks: DataFrame, step: timedelta, span_micros: Column) -> DataFrame:
     shifts = {"opening": 1 - span_micros, "closing": 1}
     marked = {edge: F.sort_array(F.concat(times, each_tick(shift))) for edge, shift in shifts.items()}
     beyond = {edge: F.array_position(edge, tick + shift) - F.col("tick_no") for edge, shift in shifts.items()}
-    inside = F.zeroifnull(F.col("closing") - F.col("opening"))
+    size = F.col("closing") - F.col("opening")
+    content = F.struct(*(F.slice(name, "opening", size).alias(name) for name in ("times", "values")))
     return (
         blocks.withColumns(reach)
         .withColumns(marked)
         .select("*", F.posexplode(each_tick(0)).alias("tick_no", "tick"))
         .withColumns(beyond)
-        .where(inside > 0)
-        .select(
-            *(F.slice(name, "opening", inside).alias(name) for name in ("times", "values")),
-            *(name for name in blocks.columns if name not in ("times", "values")),
-            inside.alias("samples"),
-            from_micros(tick).alias("eval_time"),
-            tick,
-        )
+        # Unlike a filter, `inline` also keeps later filters from being moved up to the rows that carry whole blocks.
+        .select(*blocks.drop("times", "values").columns, tick, F.inline(F.when(size > 0, F.array(content))))
+        .withColumns({"samples": F.size(times).cast("long"), "eval_time": from_micros(tick)})
     )
 
 

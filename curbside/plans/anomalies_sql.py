@@ -31,10 +31,12 @@ SELECT * FROM earlier_anomalies ANTI JOIN flags USING (unique_key) UNION ALL SEL
 
 ABOVE_CONTAMINATION_CUT = """
 WITH scored AS (
-    SELECT unique_key, (abs(coalesce(latitude, 0) - 40.7128) + abs(coalesce(longitude, 0) + 74.0060))::DECIMAL(10, 6) AS score,
+    SELECT unique_key,
+        (abs(coalesce(latitude, 0) - 40.7128) + abs(coalesce(longitude, 0) + 74.0060))::DECIMAL(10, 6) AS score,
         row_number() OVER (ORDER BY score) - 1 AS place, 7 * (count(*) OVER () - 1) AS tenths
     FROM service_requests),
-exact AS (SELECT sum(score * (10 - abs(10 * place - tenths))) * 0.1 AS cut FROM scored WHERE abs(10 * place - tenths) < 10)
+exact AS (
+    SELECT sum(score * (10 - abs(10 * place - tenths))) * 0.1 AS cut FROM scored WHERE abs(10 * place - tenths) < 10)
 SELECT unique_key, score, (SELECT cut::DOUBLE FROM exact) AS cut FROM scored WHERE score > (SELECT cut FROM exact)
 """
 

@@ -13,7 +13,8 @@ def _text(value: str) -> str:
 
 
 def _time(column: str) -> str:
-    return rf"""CASE WHEN regexp_full_match({column}, '\d\d?/\d\d?/\d{{4}} (0?[1-9]|1[012]):[0-5]?\d:[0-5]?\d [AaPp][Mm]')
+    return rf"""CASE
+        WHEN regexp_full_match({column}, '\d\d?/\d\d?/\d{{4}} (0?[1-9]|1[012]):[0-5]?\d:[0-5]?\d [AaPp][Mm]')
         AND {column} NOT LIKE '%/0000 %' THEN try_strptime(upper({column}), '%m/%d/%Y %I:%M:%S %p') END"""
 
 
@@ -87,11 +88,13 @@ FROM ({_outcomes(TYPED_FIELDS)}) GROUP BY file_path
 """
 
 _CHUNKED = f"""
-SELECT *, (row_number() OVER (PARTITION BY file_path ORDER BY line_no) + 9999) // 10000 AS chunk_no FROM ({TYPED_FIELDS})
+SELECT *, (row_number() OVER (PARTITION BY file_path ORDER BY line_no) + 9999) // 10000 AS chunk_no
+FROM ({TYPED_FIELDS})
 """
 
 CHUNK_PROGRESS = f"""
-SELECT *, (sum(rows_clean) OVER so_far)::BIGINT AS rows_so_far, count(*) FILTER (rows_clean > 0) OVER so_far AS chunks_so_far
+SELECT *, (sum(rows_clean) OVER so_far)::BIGINT AS rows_so_far,
+    count(*) FILTER (rows_clean > 0) OVER so_far AS chunks_so_far
 FROM (
     SELECT file_path, chunk_no, count(*) AS rows_read, count(*) FILTER (outcome = 'clean') AS rows_clean
     FROM ({_outcomes(_CHUNKED, "file_path, chunk_no")}) GROUP BY ALL)
@@ -159,7 +162,8 @@ _ACCEPTED = f"list_has_all(names, {list(REQUEST_COLUMNS)})"
 HEADER_CHECK = f"""
 WITH {_SPLIT_LINES}
 SELECT file_path, array_to_string(names, ',') AS column_names,
-    coalesce(array_to_string([f FOR f IN {list(EXPORT_FIELDS)} IF NOT list_contains(names, f)], ','), '') AS missing_columns,
+    coalesce(array_to_string([f FOR f IN {list(EXPORT_FIELDS)} IF NOT list_contains(names, f)], ','), '')
+        AS missing_columns,
     coalesce(array_to_string([n FOR n IN names IF n NOT IN {EXPORT_FIELDS}], ','), '') AS extra_columns,
     {_ACCEPTED} AS accepted,
     (SELECT count(*) FROM split_lines l WHERE l.file_path = headers.file_path AND NOT is_header AND line_text <> '')

@@ -4,7 +4,8 @@ They take the slow and obvious way: every window gets its own copy of its sample
 """
 
 SERIES = "metric, job, instance, labels"
-IS_COUNTER = "(ends_with(metric, '_total') OR metric IN ('mysql_global_status_queries', 'mysql_global_status_slow_queries'))"
+IS_COUNTER = """(ends_with(metric, '_total')
+    OR metric IN ('mysql_global_status_queries', 'mysql_global_status_slow_queries'))"""
 
 _TARGET = "job, instance, labels"
 _ALERT = f"alert_name, {_TARGET}"
@@ -28,8 +29,8 @@ def windows(condition: str, step_seconds: int = 60, span_seconds: int = 300) ->
         SELECT *, lag(value) OVER inside AS before, if(value < before, value, value - before) AS rise,
             (epoch_us(ts) - epoch_us(lag(ts) OVER inside)) / 1e6 AS seconds
         FROM (
-            SELECT *, unnest(range(epoch_us(ts) + (-epoch_us(ts) % {step} + {step}) % {step}, epoch_us(ts) + {span}, {step}))
-                AS tick
+            SELECT *, unnest(range(
+                epoch_us(ts) + (-epoch_us(ts) % {step} + {step}) % {step}, epoch_us(ts) + {span}, {step})) AS tick
             FROM {_READINGS} WHERE {condition})
         WINDOW inside AS (PARTITION BY {SERIES}, tick ORDER BY ts))
     GROUP BY {SERIES}, tick)"""
@@ -75,7 +76,8 @@ FROM (
 """
 
 CPU_USAGE = f"""
-SELECT instance, eval_time, count(*) AS cores, 100 - 100 * avg(instant_rate) AS cpu_pct, 100 - 100 * max(fleet) AS fleet_cpu_pct
+SELECT instance, eval_time, count(*) AS cores, 100 - 100 * avg(instant_rate) AS cpu_pct,
+    100 - 100 * max(fleet) AS fleet_cpu_pct
 FROM (SELECT *, avg(instant_rate) OVER (PARTITION BY eval_time) AS fleet FROM {windows(_IDLE)} WHERE samples > 1)
 GROUP BY ALL
 """
@@ -97,13 +99,15 @@ SELECT {_TARGET}, eval_time, 100 * {_of("rate", "process_cpu_seconds_total")} AS
 FROM {windows(_DATABASE)} GROUP BY ALL HAVING coalesce(cpu_pct, memory_mb) IS NOT NULL
 """
 
+_ACTIVITY = _named("mysql_global_status_queries", "mysql_global_status_threads_connected", "mongodb_op_counters_total")
+
 DATABASE_ACTIVITY = f"""
 SELECT {SERIES}, eval_time,
     CASE metric WHEN 'mysql_global_status_queries' THEN 'Queries/sec'
         WHEN 'mysql_global_status_threads_connected' THEN 'Active Connections'
         ELSE regexp_extract(',' || labels, ',type="([^"]*)"', 1) END AS legend,
     if({IS_COUNTER}, rate, gauge) AS activity
-FROM {windows(_named("mysql_global_status_queries", "mysql_global_status_threads_connected", "mongodb_op_counters_total"))}
+FROM {windows(_ACTIVITY)}
 WHERE activity IS NOT NULL
 """
 
@@ -144,7 +148,8 @@ panels AS (
         (13, 'node_disk_read_bytes_total', NULL, 1),
         (13, 'node_disk_written_bytes_total', NULL, 1)) shown(panel_id, metric, only_job, factor) USING (metric)
     WHERE job = coalesce(only_job, job))
-SELECT * FROM panels WHERE panel_value IS NOT NULL AND eval_time > {_LATEST} - INTERVAL 15 MINUTE AND eval_time <= {_LATEST}
+SELECT * FROM panels
+WHERE panel_value IS NOT NULL AND eval_time > {_LATEST} - INTERVAL 15 MINUTE AND eval_time <= {_LATEST}
 """
 
 _RULE_VALUES = f"""(
@@ -170,8 +175,8 @@ grid AS (
     SELECT {_ALERT}, hold_minutes, severity, unnest(generate_series(since, {_LATEST}, INTERVAL 1 MINUTE)) AS eval_time
     FROM (SELECT {_ALERT}, hold_minutes, severity, min(eval_time) AS since FROM valued GROUP BY ALL))
 SELECT *, CASE WHEN alert_value IS NULL THEN 'NoData' WHEN NOT breached THEN 'Normal'
-    WHEN count(*) FILTER (breached) OVER (PARTITION BY {_ALERT} ORDER BY eval_time ROWS hold_minutes PRECEDING) > hold_minutes
-        THEN 'Firing'
+    WHEN count(*) FILTER (breached) OVER (PARTITION BY {_ALERT} ORDER BY eval_time ROWS hold_minutes PRECEDING)
+        > hold_minutes THEN 'Firing'
     ELSE 'Pending' END AS state
 FROM grid LEFT JOIN valued USING ({_ALERT}, hold_minutes, severity, eval_time))"""
 

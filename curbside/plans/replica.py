@@ -77,7 +77,8 @@ def sync_gauges(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Both stores' counts and a verdict for every year."""
-    return reconciliation.with_verdict(reconciliation.count_by_year(*_stores(spark, folder))).drop("sync_status", "passed")
+    counts = reconciliation.count_by_year(*_stores(spark, folder))
+    return reconciliation.with_verdict(counts).drop("sync_status", "passed")
 
 
 def reconcile_by_borough(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ VERDICT = """CASE WHEN primary_count = 0 OR replica_count = 0 THEN 'empty'
     WHEN primary_count <> replica_count THEN 'tolerated' ELSE 'in_sync' END"""
 
 BOTH_COUNTS = """
-SELECT (SELECT count(*) FROM service_requests) AS primary_count, (SELECT count(*) FROM replica_requests) AS replica_count
+SELECT (SELECT count(*) FROM service_requests) AS primary_count,
+    (SELECT count(*) FROM replica_requests) AS replica_count
 """
 
 
@@ -100,6 +101,7 @@ FROM replica_requests GROUP BY borough
 """
 
 BOROUGH_COMPLAINT_COUNTS = """
-SELECT borough, complaint_type, count(*) AS documents, min(created_date) AS first_created, max(created_date) AS last_created
+SELECT borough, complaint_type, count(*) AS documents,
+    min(created_date) AS first_created, max(created_date) AS last_created
 FROM replica_requests GROUP BY ALL
 """

@@ -19,7 +19,8 @@ GROUP BY ALL
 
 BATCH_PROGRESS = f"""
 SELECT run_id, batch_no, row_count,
-    CASE WHEN isfinite(elapsed_seconds) AND elapsed_seconds > 0 THEN row_count / elapsed_seconds ELSE 0 END AS rows_per_sec,
+    CASE WHEN isfinite(elapsed_seconds) AND elapsed_seconds > 0 THEN row_count / elapsed_seconds ELSE 0 END
+        AS rows_per_sec,
     (sum(row_count) OVER so_far)::BIGINT AS rows_so_far, count(*) OVER so_far AS batches_so_far
 FROM {_RECORDS} WINDOW so_far AS (PARTITION BY run_id ORDER BY batch_no)
 """
@@ -44,7 +45,8 @@ UNION ALL BY NAME
 SELECT * FROM (
     UNPIVOT (
         SELECT run_id, batch_no, operation, strftime(logged_at, '%Y-%m-%d %H:%M:%S') AS logged_at,
-            CASE WHEN warnings IS NOT NULL THEN concat('[', list_aggregate(warnings, 'string_agg', ', '), ']') END AS warnings
+            CASE WHEN warnings IS NOT NULL THEN concat('[', list_aggregate(warnings, 'string_agg', ', '), ']') END
+                AS warnings
         FROM {_RECORDS})
     ON COLUMNS(* EXCLUDE (run_id, batch_no)) INTO NAME attribute VALUE text_value)
 """

@@ -3,7 +3,8 @@
 
 def latest_changes(condition: str = "true") -> str:
     """Each key's latest staged row among those that meet a condition."""
-    return f"SELECT * FROM staged_requests WHERE {condition} QUALIFY load_seq = max(load_seq) OVER (PARTITION BY unique_key)"
+    return f"""
+    SELECT * FROM staged_requests WHERE {condition} QUALIFY load_seq = max(load_seq) OVER (PARTITION BY unique_key)"""
 
 
 ANY_SPELLING = "lower(strip_accents(rtrim(borough, ' ')))"

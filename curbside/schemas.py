@@ -88,7 +88,16 @@ LOCATION_MODEL = StructType([*FOREST_LEAVES, StructField("cut", DOUBLE)])
 INGESTION_LOG = _schema(
     dataset_file=TEXT, ingested_rows=LONG, loaded_at=TIME, elapsed_seconds=HUNDREDTHS, rows_per_sec=HUNDREDTHS
 )
-STREAMED_FILES = _schema(file_path=TEXT, rows_read=LONG, rows_clean=LONG, batch_no=LONG)
+CLEANING_LOG = _schema(
+    file_path=TEXT,
+    rows_read=LONG,
+    dropped_required=LONG,
+    dropped_duplicates=LONG,
+    dropped_bounds=LONG,
+    dropped_too_long=LONG,
+    rows_clean=LONG,
+    boroughs_filled=LONG,
+)
 PENDING_YEARS = _schema(year=INT)
 SYNC_LOG = _schema(
     run_id=LONG,

@@ -205,9 +205,11 @@ class Table:
         return F.when(time.isNull(), NO_PERIOD).otherwise(F.concat_ws("_", *(part(time) for part in parts)))
 
     def _write(self, rows: DataFrame) -> frozenset[Folder]:
-        """Write rows to new folders. Rebalancing splits large periods over many tasks and merges small ones."""
+        """Write rows to new folders. Rebalancing splits large months over many tasks and merges small ones."""
         dated = rows.to(self.spec.schema).withColumn("period", self._period())
-        return self._save(dated.hint("rebalance", "period") if self.spec.time_column else dated)
+        if self.spec.time_column:
+            dated = dated.withColumn("month", F.month(self.spec.time_column)).hint("rebalance", "period", "month")
+        return self._save(dated.drop("month"))
 
     def _save(self, rows: DataFrame) -> frozenset[Folder]:
         write = uuid.uuid4().hex

@@ -18,7 +18,9 @@ TABLES = {
     "staged_requests": TableSpec(schemas.CHANGES),
     "metric_samples": TableSpec(schemas.SAMPLES, time_column="ts", grain="hour", sort_by=SERIES),
     # The requests and what is derived from them.
-    "service_requests": TableSpec(schemas.REQUESTS, ("unique_key",), "created_date", sort_by=("borough", "created_date")),
+    "service_requests": TableSpec(
+        schemas.REQUESTS, ("unique_key",), "created_date", sort_by=("borough", "created_date")
+    ),
     "replica_requests": TableSpec(schemas.REPLICA, ("doc_id",), "created_date", sort_by=("borough", "complaint_type")),
     "anomalies": TableSpec(schemas.ANOMALIES, ("unique_key",), "created_date"),
     "current_flags": TableSpec(schemas.CURRENT_FLAGS, ("unique_key",), "created_date"),
@@ -26,7 +28,7 @@ TABLES = {
     # What the jobs record about their own runs.
     "quarantine": TableSpec(schemas.QUARANTINE, ("file_path",)),
     "ingestion_log": TableSpec(schemas.INGESTION_LOG, ("dataset_file",)),
-    "streamed_files": TableSpec(schemas.STREAMED_FILES, ("file_path",)),
+    "cleaning_log": TableSpec(schemas.CLEANING_LOG, ("file_path",)),
     "pending_years": TableSpec(schemas.PENDING_YEARS),
     "sync_log": TableSpec(schemas.SYNC_LOG, ("run_id",)),
     "batch_telemetry": TableSpec(schemas.BATCH_TELEMETRY, ("run_id", "batch_no")),

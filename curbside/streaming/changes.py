@@ -5,7 +5,6 @@ import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.functions.times import utc_now
@@ -25,8 +24,11 @@ log = logging.getLogger(__name__)
 def replicate_changes(warehouse: Warehouse, feed: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Merge changes into the replica. Each document stores the last change it took, so the stream needs no state."""
     run_id = _run_id(warehouse, "replicate")
-    changes = parquet_feed(warehouse.spark, feed, CHANGES, pace)
-    return start(warehouse, "replicate", changes, lambda rows, number: merge_batch(warehouse, rows, run_id, number), pace)
+
+    def write(changes: DataFrame, batch_no: int) -> None:
+        merge_batch(warehouse, changes, run_id, batch_no)
+
+    return start(warehouse, "replicate", parquet_feed(warehouse.spark, feed, CHANGES, pace), write, pace)
 
 
 def merge_batch(warehouse: Warehouse, changes: DataFrame, run_id: int, batch_no: int) -> None:

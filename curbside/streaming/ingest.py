@@ -3,12 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbside.jobs.ingest import set_aside
+from curbside.jobs.ingest import set_aside, store_clean_rows
 from curbside.operators import cleaning
-from curbside.operators.ordered import latest_by
 from curbside.schemas import EXPORT_FIELDS
 from curbside.sources.exports import PLAIN, ExportFormat, stream_exports, to_raw_rows
 from curbside.sources.scratch import staged
@@ -29,17 +27,12 @@ def watch_exports(
     Files must appear complete, and in path order if they share keys. An export made of part files
     must be moved in as a whole and not be cut by `max_files_per_batch`.
     """
+    arrivals = stream_exports(pace.reader(warehouse.spark), folder, header, form)
+    return start(warehouse, "ingest", arrivals, lambda scan, _: load_batch(warehouse, to_raw_rows(scan)), pace)
 
-    def write(scan: DataFrame, batch_no: int) -> None:
-        load_batch(warehouse, to_raw_rows(scan), batch_no)
 
-    return start(warehouse, "ingest", stream_exports(pace.reader(warehouse.spark), folder, header, form), write, pace)
-
-
-def load_batch(warehouse: Warehouse, raw: DataFrame, batch_no: int) -> None:
-    """Upsert the clean rows of whole files, set over-long rows aside, and log each file in `streamed_files`."""
+def load_batch(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Set the over-long rows of whole files aside, upsert their clean rows, and log each file in `cleaning_log`."""
     with staged(warehouse.spark, cleaning.judge(raw, "position")) as judged:
-        clean, outcomes = cleaning.accepted(judged), cleaning.count_outcomes(judged)
         set_aside(warehouse, cleaning.too_long(judged), judged)
-        warehouse.table("service_requests").upsert(latest_by(clean, ["unique_key"], "file_path"))
-        warehouse.table("streamed_files").upsert(outcomes.withColumn("batch_no", F.lit(batch_no)))
+        store_clean_rows(warehouse, judged, cleared_by={})

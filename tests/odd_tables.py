@@ -53,7 +53,22 @@ LATITUDE_TEXTS = ("40.5", "40.9", "40.9000001", "40.4999999", "40.7000005", " +4
 LONGITUDE_TEXTS = ("-74.3", "-73.7", "-73.6999999", "-73.9000005", "-739E-1", "73.9", *NUMBER_TEXTS)
 ZIP_TEXTS = ("10001", "10301", "104", "11201-1234", "11601", "11501", "01001", "10", " 10001")
 BOROUGHS = ("BRONX", "Bronx", "BRÓNX", "bro\N{COMBINING ACUTE ACCENT}nx", "BRONX  ", " BRONX", "queens ", "", " ", None)
-TEXTS = ("a, b", 'say "hi"', '"', "back\\slash\\", '\\"', " padded ", "#tag", "N/A ", "日本", "🚧" * 16, "x" * 17, "x" * 256)
+TEXTS = (
+    "a, b",
+    'say "hi"',
+    '"',
+    "back\\slash\\",
+    '\\"',
+    " padded ",
+    "#tag",
+    "N/A ",
+    "日本",
+    "nul\0\0, \0",
+    "\N{BYTE ORDER MARK}\N{LINE SEPARATOR}\N{NEXT LINE}\t",
+    "🚧" * 16,
+    "x" * 17,
+    "x" * 256,
+)
 BROKEN_TEXTS = ("two\nlines", "two\r\nlines", "return\r")
 CREATED = (
     datetime(2022, 12, 31, 23, 59, 59, 999_999),
@@ -102,6 +117,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every table that is handed over. Keys come from a small range, so that they collide."""
     draw = _Draw(seed)
     requests = [draw.request(key) for key in draw.sample(range(-5, 120), 90)]
+    samples = [row for name in SERIES for host in "ab" for row in draw.series(host, *name)]
     return {
         "raw_requests": [row for path in EXPORT_PATHS for row in raw_file(path, *draw.export_rows(60, BROKEN_TEXTS))],
         "csv_lines": [line for number in range(24) for line in draw.csv_file(f"desk/{number}/{number % 20}.csv")],
@@ -112,7 +128,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "ingestion_log": [{"dataset_file": name, "ingested_rows": 0} for name in ("logged_2020.csv", "5.csv", "6.CSV")],
         "sync_log": [draw.sync_run(run_id) for run_id in range(40)],
         "batch_telemetry": draw.with_copies([draw.batch(number % 4, number * 1500 - 3000) for number in range(40)]),
-        "metric_samples": draw.with_copies([row for name in SERIES for host in "ab" for row in draw.series(host, *name)]),
+        "metric_samples": draw.with_copies(samples),
     }
 
 

@@ -88,6 +88,7 @@ def test_over_long_rows_are_set_aside_with_their_text(warehouse_with, inbox, job
     job(warehouse, str(inbox))
     assert stored_keys(warehouse) == [1]
     assert values(warehouse.read("quarantine"), "reason", "fields") == [("too_long", too_long)]
+    assert values(warehouse.read("cleaning_log"), "rows_read", "dropped_too_long", "rows_clean") == [(2, 1, 1)]
 
 
 @both_jobs

@@ -23,8 +23,8 @@ def located(spark, locations):
 
 
 def around(seed: int, count: int, latitude: float = 40.7, longitude: float = -74.0) -> list[tuple[Decimal, Decimal]]:
-    random = Random(seed)
-    return [tuple(Decimal(f"{random.gauss(center, 0.03):.6f}") for center in (latitude, longitude)) for _ in range(count)]
+    random, center = Random(seed), (latitude, longitude)
+    return [tuple(Decimal(f"{random.gauss(degrees, 0.03):.6f}") for degrees in center) for _ in range(count)]
 
 
 def scores_of(requests, leaves) -> list[float]:
@@ -37,7 +37,8 @@ def test_scores_equal_a_search_through_all_leaves(spark):
     leaves = materialized(isolation_forest.fit(located(spark, locations), SMALL_FOREST))
     forest, expected = rows_of(leaves), []
     for north, east in ((float(north or 0), float(east or 0)) for north, east in locations):
-        found = [leaf for leaf in forest if leaf["south"] < north <= leaf["north"] and leaf["west"] < east <= leaf["east"]]
+        in_band = [leaf for leaf in forest if leaf["south"] < north <= leaf["north"]]
+        found = [leaf for leaf in in_band if leaf["west"] < east <= leaf["east"]]
         assert sorted(leaf["tree"] for leaf in found) == list(range(SMALL_FOREST.trees))
         expected.append(2 ** -mean(leaf["relative_depth"] for leaf in found))
     assert scores_of(located(spark, locations), leaves) == pytest.approx(expected)

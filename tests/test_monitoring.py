@@ -53,7 +53,8 @@ def test_signals_measure_the_same_series_in_their_own_ways(spark):
 
 
 def test_extrapolation_finds_the_true_rate_of_a_steady_counter(spark):
-    samples = small_frame(spark, (sample("a_total", second, 1000 + 2 * second) for second in range(7, 900, 15)), SAMPLES)
+    steady = [sample("a_total", second, 1000 + 2 * second) for second in range(7, 900, 15)]
+    samples = small_frame(spark, steady, SAMPLES)
     rate = metrics.extrapolated_rate(F.col("times"), F.col("values"), F.col("tick"), series.LOOKBACK)
     full = series.counter_windows(samples).where("samples = 20").withColumn("rate", rate)
     assert values(full, "rate") == pytest.approx([2] * 11)

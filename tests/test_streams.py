@@ -133,17 +133,18 @@ def test_exports_are_loaded_as_they_arrive(warehouse_with, feed):
     warehouse = warehouse_with(service_requests=[request(1), request(2)])
     write_csv(feed / "a_2023.csv", fields(2, agency="A"), fields(3, agency="OLD"), fields(3, agency="A"))
     wait_for(ingest.watch_exports(warehouse, str(feed)))
+    write_csv(feed / "a_2023.csv", fields(1, agency="READ AGAIN"))
     write_csv(feed / "b.csv", fields(2, agency="B"), fields(3, agency="x" * 17), fields(4, agency="B"))
     write_csv(feed / "c.csv", fields(2, latitude="0"), fields(4, agency=None))
-    with stopped_before_publishing("streamed_files"):
+    with stopped_before_publishing("cleaning_log"):
         wait_for(ingest.watch_exports(warehouse, str(feed)))
     wait_for(ingest.watch_exports(warehouse, str(feed)))
     stored = values(warehouse.read("service_requests"), "unique_key", "agency")
     assert stored == [(1, "ROADS"), (2, "B"), (3, "A"), (4, None)]
-    assert values(warehouse.read("streamed_files"), "file_path", "batch_no", "rows_read", "rows_clean") == [
-        (str(feed / "a_2023.csv"), 0, 3, 2),
-        (str(feed / "b.csv"), 1, 3, 2),
-        (str(feed / "c.csv"), 1, 2, 1),
+    assert values(warehouse.read("cleaning_log"), "file_path", "rows_read", "rows_clean") == [
+        (str(feed / "a_2023.csv"), 3, 2),
+        (str(feed / "b.csv"), 3, 2),
+        (str(feed / "c.csv"), 2, 1),
     ]
     assert values(warehouse.read("quarantine"), "file_path", "reason") == [(str(feed / "b.csv"), "too_long")]
 
