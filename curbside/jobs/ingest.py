@@ -25,6 +25,8 @@ from curbside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_REFUSALS_IN_WARNING = 20
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -110,7 +112,7 @@ def load(warehouse: Warehouse, delivery: Delivery) -> IngestReport:
     """Apply a delivery: fill the quarantine, change the store in one step, log the files, and profile the store."""
     started = time.monotonic()
     if delivery.files_refused:
-        log.warning("Refusing %d files; the quarantine lists the columns that each one lacks", delivery.files_refused)
+        _report_refusals(delivery)
     if delivery.files_to_load:
         with staged(warehouse.spark, delivery.judged) as judged:
             unfit = delivery.unreadable.unionByName(cleaning.too_long(judged), allowMissingColumns=True)
@@ -142,3 +144,9 @@ def set_aside(warehouse: Warehouse, entries: DataFrame, about: DataFrame) -> Non
 def record_files(warehouse: Warehouse, file_counts: DataFrame, seconds: float) -> None:
     """Enter files, with their `rows_clean`, into the ingestion log, so that later runs skip them."""
     warehouse.table("ingestion_log").upsert(loading.log_entries(file_counts, seconds, utc_now()))
+
+
+def _report_refusals(delivery: Delivery) -> None:
+    log.warning("Refusing %d files, all of which the quarantine lists", delivery.files_refused)
+    for file in delivery.unreadable.where(F.col("reason") == loading.REFUSED).take(_REFUSALS_IN_WARNING):
+        log.warning("Refusing %s, which lacks %s", file.file_path, file.detail)

@@ -1,6 +1,6 @@
 """Writes the alert history and the dashboard from monitoring samples."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,17 +10,13 @@ from curbside.functions.times import utc_now
 from curbside.operators import alerts, panels
 from curbside.operators.alert_rules import DATABASE_RULES, AlertRule
 from curbside.operators.series import LOOKBACK
+from curbside.sources.table import Table
 from curbside.sources.warehouse import Warehouse
 
-# Scraped samples, and the gauges that this library's own checks publish.
-_SAMPLE_TABLES = ("metric_samples", "sync_gauges")
 
-
-def all_samples(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
-    """Every monitoring sample of the warehouse, or those from `since` on."""
-    tables = [warehouse.table(name) for name in _SAMPLE_TABLES]
-    scraped, published = (table.read_since(since) if since else table.read() for table in tables)
-    return scraped.unionByName(published)
+def all_samples(warehouse: Warehouse, read: Callable[[Table], DataFrame] = Table.read) -> DataFrame:
+    """The scraped samples together with the gauges that the count checks publish."""
+    return read(warehouse.table("metric_samples")).unionByName(read(warehouse.table("sync_gauges")))
 
 
 def record_alert_history(warehouse: Warehouse, rules: Sequence[AlertRule] = DATABASE_RULES) -> None:
@@ -32,6 +28,6 @@ def refresh_dashboard(
     warehouse: Warehouse, end: datetime | None = None, length: timedelta = panels.DASHBOARD_RANGE
 ) -> None:
     """Replace the panel table by all panels over `length` up to `end`, by default the time of the latest sample."""
-    end = end or all_samples(warehouse).agg(F.max("ts")).first()[0] or utc_now()
-    samples = all_samples(warehouse, since=end - length - LOOKBACK)
+    end = end or all_samples(warehouse, Table.read_last_period).agg(F.max("ts")).first()[0] or utc_now()
+    samples = all_samples(warehouse, lambda table: table.read_since(end - length - LOOKBACK))
     warehouse.table("panels").overwrite(panels.dashboard(samples, end, length))

@@ -1,5 +1,6 @@
 """Copies the primary store into the document replica. The primary store is only ever read."""
 
+import itertools
 import logging
 import time
 from collections.abc import Collection, Iterable, Mapping
@@ -74,11 +75,9 @@ def sync_years(warehouse: Warehouse, years: Collection[int], *, cap: int | None
     if not years:
         return []
     spark, sync_log, started = warehouse.spark, warehouse.table("sync_log"), time.monotonic()
-    earlier = sync_log.read()
-    _report_previous_runs(earlier, years)
-    first_id = (earlier.agg(F.max("run_id")).first()[0] or 0) + 1
-    begun = {"status": "running", "rows_synced": 0, "started_at": utc_now()}
-    runs = {year: begun | {"run_id": run_id, "year": year} for run_id, year in enumerate(sorted(set(years)), first_id)}
+    _report_previous_runs(sync_log.read(), years)
+    begun, run_ids = {"status": "running", "rows_synced": 0, "started_at": utc_now()}, itertools.count(new_run_id())
+    runs = {year: begun | {"run_id": next(run_ids), "year": year} for year in sorted(years)}
     sync_log.append(_log_rows(spark, runs.values()))
 
     results = replace_years(warehouse, years, cap=cap)
@@ -130,6 +129,11 @@ def merge_all(warehouse: Warehouse) -> tuple[int, int]:
     return new, updated
 
 
+def new_run_id() -> int:
+    """The present time in microseconds, so that later runs have higher ids without anyone reading a log."""
+    return time.time_ns() // 1000
+
+
 def count_new_and_updated(documents: DataFrame) -> tuple[int, int]:
     """How many of the documents about to be written have `is_new` set, and how many don't."""
     return tuple(documents.agg(F.count_if("is_new"), F.count_if(~F.col("is_new"))).first())

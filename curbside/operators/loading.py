@@ -14,6 +14,9 @@ from curbside.operators.ordered import latest_by
 from curbside.operators.reconciliation import count_each
 from curbside.schemas import HUNDREDTHS
 
+# The quarantine's reason for a file that isn't loaded at all.
+REFUSED = "missing_columns"
+
 
 def load_plan(files: DataFrame, ingestion_log: DataFrame) -> DataFrame:
     """One row per distinct `file_path`, with the year window in its name and its `action`.
@@ -50,7 +53,7 @@ def files_to_load(files: DataFrame, ingestion_log: DataFrame) -> DataFrame:
 
 def refusals(files: DataFrame) -> DataFrame:
     """A quarantine entry for each file whose header `lacks` a required column."""
-    reason, detail = F.lit("missing_columns").alias("reason"), F.array_join("lacks", ",").alias("detail")
+    reason, detail = F.lit(REFUSED).alias("reason"), F.array_join("lacks", ",").alias("detail")
     return files.where(F.size("lacks") > 0).select("file_path", reason, detail)
 
 

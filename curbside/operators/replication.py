@@ -74,21 +74,17 @@ def synced_documents(requests: DataFrame, matches: DataFrame) -> DataFrame:
     return to_documents(requests).join(annotated.select("doc_id", *own_fields), "doc_id", "left")
 
 
-def newer_changes(changes: DataFrame, replica: DataFrame) -> DataFrame:
-    """The documents that a batch with one change per key rewrites, with `is_new` for those it inserts.
+def newer_changes(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those `changed` documents, one per key, that outrank the `stored` ones, with `is_new` where there is none.
 
     A change counts only if its `load_seq` is above the one stored with the document, so changes
     may arrive in any order and any number of times.
     """
-    documents = to_documents(changes)
-    # The semi-join lets a small batch be broadcast against the replica; the outer join alone could not.
-    stored = replica.join(documents, "doc_id", "left_semi").select(
-        "doc_id", "review_note", F.col("load_seq").alias("stored_seq"), F.lit(True).alias("is_stored")
-    )
+    before = stored.select("doc_id", "review_note", F.struct("load_seq").alias("stored"))
     return (
-        documents.join(stored, "doc_id", "left")
-        .where(F.col("stored_seq").isNull() | (F.col("load_seq") > F.col("stored_seq")))
-        .select(*replica.columns, F.col("is_stored").isNull().alias("is_new"))
+        changed.join(before, "doc_id", "left")
+        .where(F.col("stored.load_seq").isNull() | (F.col("load_seq") > F.col("stored.load_seq")))
+        .select(*stored.columns, F.col("stored").isNull().alias("is_new"))
     )
 
 

@@ -66,7 +66,7 @@ COUNTER_RATES = f"SELECT {SERIES}, eval_time, rate, samples FROM {windows(IS_COU
 INSTANT_RATES = f"SELECT {SERIES}, eval_time, instant_rate, was_reset FROM {windows(IS_COUNTER)} WHERE samples > 1"
 
 EXTRAPOLATED_RATES = f"""
-SELECT {SERIES}, eval_time, increase * (span_us + capped_lead + tail) / span_us / 300 AS rate
+SELECT {SERIES}, eval_time, (span_us + capped_lead + tail) / span_us * increase / 300 AS rate
 FROM (
     SELECT *, span_us / (samples - 1) AS step,
         if(lead_us * (samples - 1) >= 1.1 * span_us, step / 2, lead_us) AS lead,

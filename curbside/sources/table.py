@@ -16,7 +16,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
 
@@ -71,6 +71,10 @@ class Version:
         """The folders whose rows lie in the given calendar years."""
         return frozenset(folder for folder in self.folders if folder.calendar and folder.calendar[0] in years)
 
+    def folders_from(self, start: Sequence[int]) -> frozenset[Folder]:
+        """The folders whose period doesn't end before a moment given as (year, month, ...)."""
+        return frozenset(folder for folder in self.folders if folder.calendar >= start[: len(folder.calendar)])
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table first. Nothing was published, and the job can be run again."""
@@ -105,34 +109,29 @@ class Table:
 
     def read_since(self, start: datetime) -> DataFrame:
         """The rows from `start` on. Folders of earlier periods aren't opened."""
-        version = self.version()
-        recent = {folder for folder in version.folders if folder.calendar >= start.timetuple()[: len(folder.calendar)]}
-        return self._rows(version, recent).where(F.col(self.spec.time_column) >= at(start))
+        version, time = self.version(), F.col(self.spec.time_column)
+        return self._rows(version, version.folders_from(start.timetuple())).where(time >= at(start))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
+    def read_last_period(self) -> DataFrame:
+        """Rows among which the latest one is. Folders of earlier periods aren't opened."""
         version = self.version()
-        self._publish(Version(version.number + 1, self._write(rows), version.bookmark))
+        last = max((folder.calendar for folder in version.folders), default=())
+        return self._rows(version, version.folders_from(last))
 
-    def relayout(self) -> None:
-        """Rewrite the table into one folder per period, in files that each hold their own range of the sort order.
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that match `keys`."""
+        return self._matching(self.read(), keys)
 
-        The written files are counted, and only put in use if they have every row.
-        """
-        version = self.version()
-        rows = self._rows(version, version.folders)
-        order = "period", *self.spec.sort_by, *self.spec.key
-        written = self._save(rows.withColumn("period", self._period()).repartitionByRange(*order))
-        if (found := self._scan(written).count()) != (expected := rows.count()):
-            raise RowCountError(f"{self.path}: expected {expected} rows but wrote {found}")
-        self._publish(Version(version.number + 1, written, version.bookmark))
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows."""
+        self._publish(self.version(), self._write(rows))
 
     def append(self, rows: DataFrame, *, bookmark: str | None = None) -> None:
         """Add rows. A `bookmark` is published with them, so a restarted writer can tell how far it got."""
         version = self.version()
         rewritten = _crowded(version.folders)
         written = self._write(self._rows(version, rewritten).unionByName(rows.to(self.spec.schema)))
-        self._publish(Version(version.number + 1, version.folders - rewritten | written, bookmark or version.bookmark))
+        self._publish(version, (version.folders - rewritten) | written, bookmark)
 
     def upsert(self, rows: DataFrame, *, keys: DataFrame | None = None, delete_years: Collection[int] = ()) -> None:
         """In one step, delete the stored rows of `delete_years` and those that match `keys`, and add `rows`.
@@ -143,12 +142,12 @@ class Table:
         keys = (rows if keys is None else keys).select(*self.spec.key)
         version = self.version()
         remaining = version.folders - version.folders_of(delete_years)
-        rewritten = self._holding(remaining, keys) | _crowded(remaining)
+        rewritten = self._holding(Version(folders=remaining), keys) | _crowded(remaining)
         kept = self._rows(version, rewritten).join(keys, list(self.spec.key), "left_anti")
         if delete_years:
             kept = kept.where(~in_years(F.col(self.spec.time_column), delete_years))
         written = self._write(kept.unionByName(rows.to(self.spec.schema)))
-        self._publish(Version(version.number + 1, remaining - rewritten | written, version.bookmark))
+        self._publish(version, (remaining - rewritten) | written)
 
     def delete(self, keys: DataFrame) -> None:
         """Delete the stored rows that match `keys`."""
@@ -156,7 +155,20 @@ class Table:
 
     def clear(self) -> None:
         """Delete all rows."""
-        self._publish(Version(self.version().number + 1))
+        self._publish(self.version(), frozenset())
+
+    def relayout(self) -> None:
+        """Rewrite the table into one folder per period, in files that each hold their own range of the sort order.
+
+        The written files are counted, and only put in use if they have every row.
+        """
+        version = self.version()
+        rows = self._rows(version, version.folders)
+        order = "period", *self.spec.sort_by, *self.spec.key
+        written = self._save(rows.withColumn("period", self._period()).repartitionByRange(*order))
+        if (found := self._scan(written).count()) != (expected := rows.count()):
+            raise RowCountError(f"{self.path}: expected {expected} rows but wrote {found}")
+        self._publish(version, written)
 
     def version(self) -> Version:
         """The newest published version. Numbers have no gaps, so it is found without listing a stream's thousands."""
@@ -187,14 +199,22 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*map(self._location, sorted(folders)))
 
-    def _holding(self, folders: frozenset[Folder], keys: DataFrame) -> frozenset[Folder]:
+    def _matching(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """A semi-join. Where keys tend to rise with time, the lowest one lets the scan skip most older files."""
+        if self.spec.time_column and len(self.spec.key) == 1:
+            (key,) = self.spec.key
+            stored = stored.where(F.col(key) >= keys.agg(F.min(key)).first()[0])
+        return stored.join(keys, list(self.spec.key), "left_semi")
+
+    def _holding(self, version: Version, keys: DataFrame) -> frozenset[Folder]:
         """The folders with a row that matches `keys`. Reads key columns only and collects one row per folder."""
+        folders = version.folders
         if folders and self.spec.time_column in self.spec.key:
             earliest = keys.agg(F.min(self.spec.time_column)).first()[0] or datetime.max
-            folders = {folder for folder in folders if folder.calendar >= earliest.timetuple()[: len(folder.calendar)]}
+            folders = version.folders_from(earliest.timetuple())
         if not folders:
             return frozenset()
-        matches = self._scan(folders).join(keys, list(self.spec.key), "left_semi")
+        matches = self._matching(self._scan(folders), keys)
         return frozenset(Folder(*row) for row in matches.select("write", "period").distinct().collect())
 
     def _period(self) -> Column:
@@ -227,12 +247,12 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
-    def _publish(self, version: Version) -> None:
-        record = {"folders": sorted(map(astuple, version.folders)), "bookmark": version.bookmark}
+    def _publish(self, base: Version, folders: frozenset[Folder], bookmark: str | None = None) -> None:
+        record = {"folders": sorted(map(astuple, folders)), "bookmark": bookmark or base.bookmark}
         try:
-            self._files.create(self._version_file(version.number), json.dumps(record))
+            self._files.create(self._version_file(base.number + 1), json.dumps(record))
         except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} already has a version {version.number}") from error
+            raise ConcurrentWriteError(f"{self.path} has changed since version {base.number}") from error
 
 
 def _crowded(folders: frozenset[Folder]) -> frozenset[Folder]:

@@ -16,7 +16,7 @@ TABLES = {
     "raw_requests": TableSpec(schemas.RAW_REQUESTS),
     "csv_lines": TableSpec(schemas.CSV_LINES),
     "staged_requests": TableSpec(schemas.CHANGES),
-    "metric_samples": TableSpec(schemas.SAMPLES, time_column="ts", grain="hour", sort_by=SERIES),
+    "metric_samples": TableSpec(schemas.SAMPLES, time_column="ts", grain="hour", sort_by=(*SERIES, "ts")),
     # The requests and what is derived from them.
     "service_requests": TableSpec(
         schemas.REQUESTS, ("unique_key",), "created_date", sort_by=("borough", "created_date")

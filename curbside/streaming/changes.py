@@ -1,17 +1,16 @@
 """Follows a feed of request changes. A higher `load_seq` is a later version, whatever the order of arrival."""
 
 import logging
-import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.functions.times import utc_now
-from curbside.jobs.sync import count_new_and_updated
+from curbside.jobs.sync import count_new_and_updated, new_run_id
 from curbside.operators import anomalies
 from curbside.operators.ordered import latest_by
-from curbside.operators.replication import newer_changes
+from curbside.operators.replication import newer_changes, to_documents
 from curbside.schemas import BATCH_TELEMETRY, CHANGES
 from curbside.sources.files import Files
 from curbside.sources.scratch import small_frame, staged
@@ -39,8 +38,8 @@ def merge_batch(warehouse: Warehouse, changes: DataFrame, run_id: int, batch_no:
     spark = warehouse.spark
     replica, telemetry = warehouse.table("replica_requests"), warehouse.table("batch_telemetry")
     with (
-        staged(spark, latest_by(changes, ["unique_key"], "load_seq")) as latest,
-        staged(spark, newer_changes(latest, replica.read())) as documents,
+        staged(spark, to_documents(latest_by(changes, ["unique_key"], "load_seq"))) as latest,
+        staged(spark, newer_changes(latest, replica.read_matching(latest))) as documents,
     ):
         new, updated = count_new_and_updated(documents)
         if telemetry.version().bookmark != (bookmark := f"{run_id}/{batch_no}"):
@@ -79,5 +78,5 @@ def _run_id(warehouse: Warehouse, stream: str) -> int:
     """An id that lasts as long as the stream's checkpoint, within which batch numbers are unique."""
     files, location = Files(warehouse.spark.sparkContext), f"{checkpoint_folder(warehouse, stream)}/run_id"
     if not files.exists(location):
-        files.create(location, str(time.time_ns() // 1000))
+        files.create(location, str(new_run_id()))
     return int(files.first_line(location))

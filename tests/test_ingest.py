@@ -68,11 +68,12 @@ def test_each_base_name_is_loaded_once(warehouse_with, inbox, job):
 
 
 @both_jobs
-def test_a_refused_file_is_reported_and_can_be_delivered_again(warehouse_with, inbox, job):
+def test_a_refused_file_is_reported_and_can_be_delivered_again(warehouse_with, inbox, job, caplog):
     warehouse = warehouse_with(service_requests=[request(1)])
     write_csv(inbox / "a_2023.csv", fields(2), columns=EXPORT_FIELDS[:-2])
     assert job(warehouse, str(inbox)).files_refused == 1
     assert values(warehouse.read("quarantine"), "reason", "detail") == [("missing_columns", "latitude,longitude")]
+    assert "a_2023.csv, which lacks latitude,longitude" in caplog.text
     assert (stored_keys(warehouse), logged(warehouse)) == ([1], [])
 
     write_csv(inbox / "a_2023.csv", fields(1), fields(2))

@@ -98,12 +98,11 @@ def test_a_stopped_run_stays_running_and_a_rerun_completes_it(warehouse_with):
     result = sync.sync_file_year(warehouse, "2020/requests_2023.csv")
     assert (result.removed_docs, result.new_docs, result.updated_docs) == (1, 2, 0)
     assert values(warehouse.documents(), "doc_id") == [1, 2]
-    runs = warehouse.read("sync_log")
-    assert values(runs, "run_id", "window_start", "status", "rows_synced") == [
-        (1, date(2023, 1, 1), "running", 0),
-        (2, date(2023, 1, 1), "success", 2),
-    ]
-    assert values(runs.where("duration_seconds > 0 AND synced_at > started_at"), "run_id") == [2]
+    stopped, completed = warehouse.read("sync_log").orderBy("run_id").collect()
+    assert stopped.window_start == completed.window_start == date(2023, 1, 1)
+    assert (stopped.status, stopped.rows_synced, stopped.duration_seconds) == ("running", 0, None)
+    assert (completed.status, completed.rows_synced) == ("success", 2)
+    assert stopped.synced_at is None and completed.synced_at > completed.started_at and completed.duration_seconds > 0
 
 
 def test_a_year_without_requests_is_emptied_and_its_previous_run_reported(warehouse_with, caplog):
@@ -113,7 +112,7 @@ def test_a_year_without_requests_is_emptied_and_its_previous_run_reported(wareho
     with caplog.at_level(logging.INFO, "curbside"):
         sync.sync_file_year(warehouse, "2023")
     assert warehouse.documents().isEmpty()
-    assert values(warehouse.read("sync_log"), "run_id", "status") == [(7, "success"), (8, "no_data")]
+    assert [status for _, status in values(warehouse.read("sync_log"), "run_id", "status")] == ["success", "no_data"]
     assert "Previous run for 2023: success, 5 documents, ended 2024-02-01" in caplog.text
 
 

@@ -106,6 +106,14 @@ def test_lookups_open_only_their_periods(warehouse):
     assert periods_read(table.read_years([2022])) == {"2022_6"}
     assert periods_read(table.read_since(datetime(2022, 6, 30))) == {"2022_6", "2023_6"}
     assert keys_and_years(table.read_since(datetime(2022, 6, 30))) == [(3, 2023)]
+    assert periods_read(table.read_last_period()) == {"2023_6"}
+
+
+def test_folders_of_different_grains_work_together(warehouse, table, frame):
+    by_month = replace(warehouse, grain="month").table("service_requests")
+    by_month.upsert(frame(request(1, created_date=datetime(2023, 2, 1))))
+    assert periods_read(table.read_last_period()) == periods_read(table.read_years([2023])) == {"2023", "2023_2"}
+    assert keys_and_years(table.read_matching(frame(request(1), request(2), request(9)))) == [(1, 2023), (2, 2022)]
 
 
 def test_undated_rows_lie_in_no_year(warehouse_with):
