@@ -22,8 +22,13 @@ def is_counter(metric: Column) -> Column:
     return metric.endswith("_total") | metric.isin(*OTHER_COUNTERS)
 
 
+def has_label(labels: Column, name: str, value: str) -> Column:
+    """Whether text like `cpu="0",mode="idle"` holds a label, with name and value both matching in full."""
+    return F.concat(F.lit(","), labels, F.lit(",")).contains(f',{name}="{value}",')
+
+
 def label_value(labels: Column, name: str) -> Column:
-    """The value of one label in text like `cpu="0",mode="idle"`, or the empty string without that label."""
+    """The value of one label in such text, or the empty string without that label."""
     return F.regexp_extract(labels, rf'(?s)(?:^|,){re.escape(name)}="(.*?)"(?:,|\z)', 1)
 
 

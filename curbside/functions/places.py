@@ -1,5 +1,7 @@
 """Where a request lies: its borough and whether it is inside the city."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,8 +30,21 @@ def borough_of_zip(zip_code: Column) -> Column:
 
 
 def any_spelling(borough: Column) -> Column:
-    """A borough as the primary store compares it: ignoring case, accents and trailing spaces."""
-    return F.collate(F.rtrim(borough), "UNICODE_CI_AI")
+    """A borough as the primary store compares it: ignoring case, accents and trailing spaces.
+
+    The collation alone would also overlook invisible characters, so whatever isn't a letter is compared exactly.
+    """
+    text = F.rtrim(borough)
+    return F.struct(F.collate(text, "UNICODE_CI_AI"), F.regexp_replace(text, r"[\p{L}\p{M}]+", "a"))
+
+
+def is_spelling_of(borough: Column, name: str) -> Column:
+    """Whether `any_spelling` makes a borough equal to a name. Plain ASCII is compared without the slow collation."""
+    collated = any_spelling(borough) == any_spelling(F.lit(name))
+    if not name.isascii():
+        return collated
+    in_any_case = borough.rlike(rf"(?i)^{re.escape(name.rstrip(' '))} *\z")
+    return F.when(F.octet_length(borough) == F.length(borough), in_any_case).otherwise(collated)
 
 
 def in_city(latitude: Column, longitude: Column) -> Column:

@@ -31,10 +31,12 @@ def detect(
     *,
     contamination: float = CONTAMINATION,
     forest: ForestSettings | None = DEFAULT_FOREST,
+    replace: bool = False,
 ) -> AnomalyReport:
-    """Give each unusual request one reason and upsert the flags. Older flags on other keys stay.
+    """Give each unusual request one reason and save the flags.
 
-    Without a `forest`, or if the model fails, only the rules are applied.
+    Older flags on other keys stay, unless the run is to `replace` them. Without a `forest`, or if
+    the model fails, only the rules are applied.
     """
     requests = warehouse.read("service_requests").select(*anomalies.DETECTOR_COLUMNS)
     detectors = anomalies.rule_detectors(as_of)
@@ -47,7 +49,9 @@ def detect(
     rows_scanned = sum(counts.values())
     counts.pop(None, None)
     flags = anomalies.flag(requests, detectors)
-    if counts:
+    if replace:
+        warehouse.table("anomalies").overwrite(flags)
+    elif counts:
         warehouse.table("anomalies").upsert(flags)
     log.info("Scanned %d requests and flagged %s", rows_scanned, counts or "none")
     return AnomalyReport(flags, rows_scanned, counts)

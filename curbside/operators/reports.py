@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.logic import first_that_holds
-from curbside.functions.places import any_spelling
+from curbside.functions.places import any_spelling, is_spelling_of
 from curbside.functions.times import to_second_text
 from curbside.operators.ordered import mark_first
 
@@ -74,7 +74,7 @@ def borough_complaint_counts(documents: DataFrame) -> DataFrame:
 
 def in_boroughs(requests: DataFrame, boroughs: Sequence[str]) -> DataFrame:
     """Dates and coordinates of the requests in any spelling of the given boroughs, with the `asked_borough`."""
-    asked = first_that_holds({name: any_spelling(F.col("borough")) == any_spelling(F.lit(name)) for name in boroughs})
+    asked = first_that_holds({name: is_spelling_of(F.col("borough"), name) for name in boroughs})
     return requests.select(
         "unique_key", asked.alias("asked_borough"), "created_date", "closed_date", "latitude", "longitude"
     ).where(F.col("asked_borough").isNotNull())

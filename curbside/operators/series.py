@@ -76,31 +76,32 @@ def slide(blocks: DataFrame, step: timedelta, span_micros: Column) -> DataFrame:
     """Cut rows of `pack` into windows (t - span, t], for every multiple t of `step` at which there are `samples`.
 
     t is given as `eval_time` and, in microseconds, as `tick`. `times` and `values` become the window's.
+
+    A window's edges are found without looping over the block: a marker for the moment just after
+    each edge is sorted in among the sample times. A marker's position, less the markers before it,
+    is the position of the first sample beyond that edge.
     """
-    times, tick, step_micros = F.col("times"), F.col("tick"), F.lit(micros_in(step)).cast("long")
-    first, last = F.col("first_tick"), F.col("last_tick")
-    reach = {
-        "first_tick": ceil_to(F.greatest("block_start", F.get(times, 0)), micros_in(step)),
-        "last_tick": F.least("block_end", metrics.last(times) + span_micros) - 1,
-    }
-
-    def each_tick(shift: Column | int) -> Column:
-        return F.when(first <= last, F.sequence(first + shift, last + shift, step_micros))
-
-    # A marker just after each window's edge is sorted in among the sample times. Its position, less the
-    # markers before it, is the position of the first sample beyond that edge.
-    shifts = {"opening": 1 - span_micros, "closing": 1}
-    marked = {edge: F.sort_array(F.concat(times, each_tick(shift))) for edge, shift in shifts.items()}
-    beyond = {edge: F.array_position(edge, tick + shift) - F.col("tick_no") for edge, shift in shifts.items()}
-    size = F.col("closing") - F.col("opening")
-    content = F.struct(*(F.slice(name, "opening", size).alias(name) for name in ("times", "values")))
+    times, tick, first, last = F.col("times"), F.col("tick"), F.col("first_tick"), F.col("last_tick")
+    after_start, after_end = 1 - span_micros, F.lit(1)
+
+    def all_ticks(shift: Column) -> Column:
+        return F.when(first <= last, F.sequence(first + shift, last + shift, F.lit(micros_in(step))))
+
+    def first_beyond(marked: str, shift: Column) -> Column:
+        return F.array_position(marked, tick + shift) - F.col("tick_no")
+
+    content = F.struct(*(F.slice(name, "opening", "size").alias(name) for name in ("times", "values")))
+    # Unlike a filter, `inline` also keeps later filters from being moved up to the rows that carry whole blocks.
+    unless_empty = F.inline(F.when(F.col("size") > 0, F.array(content)))
     return (
-        blocks.withColumns(reach)
-        .withColumns(marked)
-        .select("*", F.posexplode(each_tick(0)).alias("tick_no", "tick"))
-        .withColumns(beyond)
-        # Unlike a filter, `inline` also keeps later filters from being moved up to the rows that carry whole blocks.
-        .select(*blocks.drop("times", "values").columns, tick, F.inline(F.when(size > 0, F.array(content))))
+        blocks.withColumn("first_tick", ceil_to(F.greatest("block_start", F.get(times, 0)), micros_in(step)))
+        .withColumn("last_tick", F.least("block_end", metrics.last(times) + span_micros) - 1)
+        .withColumn("with_starts", F.sort_array(F.concat(times, all_ticks(after_start))))
+        .withColumn("with_ends", F.sort_array(F.concat(times, all_ticks(after_end))))
+        .select("*", F.posexplode(all_ticks(F.lit(0))).alias("tick_no", "tick"))
+        .withColumn("opening", first_beyond("with_starts", after_start))
+        .withColumn("size", first_beyond("with_ends", after_end) - F.col("opening"))
+        .select(*blocks.drop("times", "values").columns, tick, unless_empty)
         .withColumns({"samples": F.size(times).cast("long"), "eval_time": from_micros(tick)})
     )
 

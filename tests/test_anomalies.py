@@ -67,6 +67,8 @@ def test_flags_are_upserted_and_reported(warehouse_with):
             (2, "long_open_case"),
             (9, "location_outlier"),
         ]
+    jobs.detect(warehouse, AS_OF, forest=None, replace=True)
+    assert values(warehouse.read("anomalies"), "unique_key") == [1, 2]
 
 
 def test_nothing_is_written_without_flags(warehouse_with):

@@ -82,12 +82,14 @@ def test_the_city_includes_its_limits(check):
 
 def test_spellings_of_a_borough(check):
     same = dict.fromkeys(("bronx", "BRÓNX", "Bro\N{COMBINING ACUTE ACCENT}nx", "BRONX  "), True)
-    other = dict.fromkeys((" BRONX", "BR ONX", "BRONX\t", ""), False)
+    other = dict.fromkeys((" BRONX", "BR ONX", "BRONX\t", "BRONX\0", "BR\N{ZERO WIDTH SPACE}ONX", ""), False)
     check(lambda text: places.any_spelling(text) == places.any_spelling(F.lit("BRONX")), same | other)
+    check(lambda text: places.is_spelling_of(text, "Bronx "), same | other)
+    check(lambda text: places.is_spelling_of(text, "Brönx"), same | other)
 
 
 def test_only_the_base_name_gives_a_year(check):
-    years = {"2024/from_2011.csv": 2011, "a_311_20231231.csv": 2023, "2019_to_2024": 2019, "2024/a.csv": None}
+    years = {"2024/from_2011.csv": 2011, "a_555_20231231.csv": 2023, "2019_to_2024": 2019, "2024/a.csv": None}
     check(filenames.file_year, years)
     assert {path: filenames.year_in_name(path) for path in years} == years
 
@@ -113,6 +115,7 @@ def test_header_names_take_a_standard_form(check):
 def test_labels_match_by_their_whole_name(check):
     found = {'cpu="0",mode="idle"': "idle", 'mode="a,b",z="1"': "a,b", 'sub_mode="idle"': "", "": ""}
     check(lambda labels: metrics.label_value(labels, "mode"), found)
+    check(lambda labels: metrics.has_label(labels, "mode", "idle"), {text: found[text] == "idle" for text in found})
 
 
 def test_a_counter_that_drops_has_restarted(check):

@@ -67,6 +67,11 @@ def test_plans_stay_within_their_budget(plan_of, query):
     assert not steps.keys() & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
+@pytest.mark.parametrize("query", [monitoring.counter_rate, monitoring.alert_episodes])
+def test_filters_on_windows_do_not_repeat_the_search_for_their_two_edges(plan_of, query):
+    assert plan_of(query).count("array_position") == 2
+
+
 def test_scans_read_only_the_columns_in_use(plan_of):
     assert "ReadSchema: struct<borough:string>" in plan_of(store.borough_counts)
     assert "closed_date" not in plan_of(deliveries.cleaning_stats)
