@@ -96,8 +96,8 @@ def replace_years(warehouse: Warehouse, years: Collection[int], *, cap: int | No
     """
     replica = warehouse.table("replica_requests")
     requests, documents = warehouse.table("service_requests").read_years(years), replica.read_years(years)
-    sent = requests.orderBy("unique_key").limit(cap) if cap else requests
-    with staged(warehouse.spark, replication.surviving_matches(sent, replica.read(), years)) as matches:
+    sent = replication.to_documents(requests.orderBy("unique_key").limit(cap) if cap else requests)
+    with staged(warehouse.spark, replication.surviving_matches(sent, replica.read_key_range(sent), years)) as matches:
         replica.upsert(replication.synced_documents(sent, matches), keys=matches, delete_years=years)
         counted = {
             "removed_docs": documents.join(matches, "doc_id", "left_anti"),

@@ -49,8 +49,8 @@ def outdated_documents(requests: DataFrame, replica: DataFrame) -> DataFrame:
     )
 
 
-def surviving_matches(requests: DataFrame, replica: DataFrame, years: Collection[int]) -> DataFrame:
-    """The documents that requests still find when `years` are synced, with the request's `created_date`.
+def surviving_matches(sent: DataFrame, replica: DataFrame, years: Collection[int]) -> DataFrame:
+    """The stored documents that those `sent` by a sync of `years` still find, with their new `created_date`.
 
     Syncing a year first removes the documents dated in it, and years are synced in ascending order.
     So a document is gone if it is dated in a synced year no later than its request's. Only misdated
@@ -59,32 +59,32 @@ def surviving_matches(requests: DataFrame, replica: DataFrame, years: Collection
     dated = F.col("doc_date")
     stored = replica.select("doc_id", F.col("created_date").alias("doc_date"), *_own_fields(replica))
     return (
-        to_documents(requests)
-        .select("doc_id", "created_date")
+        sent.select("doc_id", "created_date")
         .join(stored.where(~in_years(dated, [min(years)])), "doc_id")
         .where(~in_years(dated, years) | (F.year(dated) > F.year("created_date")))
         .drop("doc_date")
     )
 
 
-def synced_documents(requests: DataFrame, matches: DataFrame) -> DataFrame:
-    """The documents of requests, with the replica's own fields from their `surviving_matches`."""
+def synced_documents(sent: DataFrame, matches: DataFrame) -> DataFrame:
+    """The documents that were `sent`, with the replica's own fields from their `surviving_matches`."""
     own_fields = _own_fields(matches)
     annotated = matches.where(any_of(F.col(name).isNotNull() for name in own_fields))
-    return to_documents(requests).join(annotated.select("doc_id", *own_fields), "doc_id", "left")
+    return sent.join(annotated.select("doc_id", *own_fields), "doc_id", "left")
 
 
-def newer_changes(changed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Those `changed` documents, one per key, that outrank the `stored` ones, with `is_new` where there is none.
+def newer_changes(changed: DataFrame, replica: DataFrame) -> DataFrame:
+    """Those `changed` documents, one per key, that outrank the replica's, with `is_new` where it has none.
 
     A change counts only if its `load_seq` is above the one stored with the document, so changes
     may arrive in any order and any number of times.
     """
-    before = stored.select("doc_id", "review_note", F.struct("load_seq").alias("stored"))
+    # The semi-join lets a small batch be broadcast against the replica; the outer join alone could not.
+    matches = replica.join(changed, "doc_id", "left_semi")
     return (
-        changed.join(before, "doc_id", "left")
+        changed.join(matches.select("doc_id", "review_note", F.struct("load_seq").alias("stored")), "doc_id", "left")
         .where(F.col("stored.load_seq").isNull() | (F.col("load_seq") > F.col("stored.load_seq")))
-        .select(*stored.columns, F.col("stored").isNull().alias("is_new"))
+        .select(*replica.columns, F.col("stored").isNull().alias("is_new"))
     )
 
 

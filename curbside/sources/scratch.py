@@ -58,7 +58,8 @@ def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: StructT
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows, which the optimizer removes from any plan."""
-    return spark.range(0).to(schema).limit(0)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
 def _written(rows: DataFrame, folder: OwnFolder, reader: SparkSession) -> DataFrame:

@@ -87,7 +87,7 @@ class RowCountError(RuntimeError):
 class Table:
     """A table at `path`. Until its first write it shows the rows of `initial`, which are never changed.
 
-    Rows to write are matched to the table's columns by name. Other columns are ignored, and absent ones are null.
+    Rows to add are matched to the table's columns by name. Other columns are ignored, and absent ones are null.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, initial: Callable[[], DataFrame]):
@@ -118,9 +118,9 @@ class Table:
         last = max((folder.calendar for folder in version.folders), default=())
         return self._rows(version, version.folders_from(last))
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that match `keys`."""
-        return self._matching(self.read(), keys)
+    def read_key_range(self, keys: DataFrame) -> DataFrame:
+        """The rows from the lowest of `keys` to the highest, for a table with one key column."""
+        return _in_range_of(self.read(), keys, *self.spec.key)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
@@ -130,7 +130,7 @@ class Table:
         """Add rows. A `bookmark` is published with them, so a restarted writer can tell how far it got."""
         version = self.version()
         rewritten = _crowded(version.folders)
-        written = self._write(self._rows(version, rewritten).unionByName(rows.to(self.spec.schema)))
+        written = self._write(self._rows(version, rewritten).unionByName(rows, allowMissingColumns=True))
         self._publish(version, (version.folders - rewritten) | written, bookmark)
 
     def upsert(self, rows: DataFrame, *, keys: DataFrame | None = None, delete_years: Collection[int] = ()) -> None:
@@ -142,11 +142,11 @@ class Table:
         keys = (rows if keys is None else keys).select(*self.spec.key)
         version = self.version()
         remaining = version.folders - version.folders_of(delete_years)
-        rewritten = self._holding(Version(folders=remaining), keys) | _crowded(remaining)
+        rewritten = self._holding(remaining, keys) | _crowded(remaining)
         kept = self._rows(version, rewritten).join(keys, list(self.spec.key), "left_anti")
         if delete_years:
             kept = kept.where(~in_years(F.col(self.spec.time_column), delete_years))
-        written = self._write(kept.unionByName(rows.to(self.spec.schema)))
+        written = self._write(kept.unionByName(rows, allowMissingColumns=True))
         self._publish(version, (remaining - rewritten) | written)
 
     def delete(self, keys: DataFrame) -> None:
@@ -199,22 +199,19 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*map(self._location, sorted(folders)))
 
-    def _matching(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        """A semi-join. Where keys tend to rise with time, the lowest one lets the scan skip most older files."""
-        if self.spec.time_column and len(self.spec.key) == 1:
-            (key,) = self.spec.key
-            stored = stored.where(F.col(key) >= keys.agg(F.min(key)).first()[0])
-        return stored.join(keys, list(self.spec.key), "left_semi")
-
-    def _holding(self, version: Version, keys: DataFrame) -> frozenset[Folder]:
+    def _holding(self, folders: frozenset[Folder], keys: DataFrame) -> frozenset[Folder]:
         """The folders with a row that matches `keys`. Reads key columns only and collects one row per folder."""
-        folders = version.folders
-        if folders and self.spec.time_column in self.spec.key:
-            earliest = keys.agg(F.min(self.spec.time_column)).first()[0] or datetime.max
-            folders = version.folders_from(earliest.timetuple())
+        key, time_column = self.spec.key, self.spec.time_column
         if not folders:
-            return frozenset()
-        matches = self._matching(self._scan(folders), keys)
+            return folders
+        if time_column in key:
+            earliest = keys.agg(F.min(time_column)).first()[0] or datetime.max
+            candidates = self._scan(Version(folders=folders).folders_from(earliest.timetuple()))
+        elif time_column:
+            candidates = _in_range_of(self._scan(folders), keys, key[0])
+        else:
+            candidates = self._scan(folders)
+        matches = candidates.join(keys, list(key), "left_semi")
         return frozenset(Folder(*row) for row in matches.select("write", "period").distinct().collect())
 
     def _period(self) -> Column:
@@ -255,6 +252,11 @@ class Table:
             raise ConcurrentWriteError(f"{self.path} has changed since version {base.number}") from error
 
 
+def _in_range_of(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Keys tend to rise with time, so the range of a batch's keys lets a scan skip most other periods' files."""
+    return rows.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+
+
 def _crowded(folders: frozenset[Folder]) -> frozenset[Folder]:
     per_period = Counter(folder.period for folder in folders)
     return frozenset(folder for folder in folders if per_period[folder.period] >= MAX_FOLDERS_PER_PERIOD)

@@ -39,7 +39,7 @@ def merge_batch(warehouse: Warehouse, changes: DataFrame, run_id: int, batch_no:
     replica, telemetry = warehouse.table("replica_requests"), warehouse.table("batch_telemetry")
     with (
         staged(spark, to_documents(latest_by(changes, ["unique_key"], "load_seq"))) as latest,
-        staged(spark, newer_changes(latest, replica.read_matching(latest))) as documents,
+        staged(spark, newer_changes(latest, replica.read_key_range(latest))) as documents,
     ):
         new, updated = count_new_and_updated(documents)
         if telemetry.version().bookmark != (bookmark := f"{run_id}/{batch_no}"):

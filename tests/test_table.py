@@ -1,5 +1,6 @@
 """Tables change all at once, and rewrite only the folders that a change touches."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.jobs import store
+from curbside.operators.reports import borough_counts
 from curbside.schemas import CHANGES, REQUESTS
 from curbside.sources import table as tables
 from curbside.sources.scratch import small_frame
@@ -70,10 +72,22 @@ def test_a_reader_keeps_the_version_it_started_with(table, frame):
     assert (keys_and_years(started), keys_and_years(table.read())) == (STORED, [(9, 2023)])
 
 
+def test_readers_see_whole_batches_while_a_writer_works(warehouse, table, frame):
+    def move_all_requests_around():
+        for borough in ("BRONX", "BROOKLYN", "MANHATTAN"):
+            table.upsert(frame(*(request(key, year, borough=borough) for key, year in STORED)))
+
+    with ThreadPoolExecutor() as pool:
+        writer = pool.submit(move_all_requests_around)
+        while not writer.done():
+            assert values(borough_counts(warehouse.read("service_requests")), "requests") == [len(STORED)]
+        writer.result()
+
+
 def test_a_write_that_fails_in_a_task_changes_nothing(spark, table):
     failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("broken row")))
     with pytest.raises(Exception, match="broken row"):
-        table.overwrite(failing.toDF("unique_key"))
+        table.append(failing.toDF("unique_key"))
     assert keys_and_years(table.read()) == STORED
 
 
@@ -113,7 +127,7 @@ def test_folders_of_different_grains_work_together(warehouse, table, frame):
     by_month = replace(warehouse, grain="month").table("service_requests")
     by_month.upsert(frame(request(1, created_date=datetime(2023, 2, 1))))
     assert periods_read(table.read_last_period()) == periods_read(table.read_years([2023])) == {"2023", "2023_2"}
-    assert keys_and_years(table.read_matching(frame(request(1), request(2), request(9)))) == [(1, 2023), (2, 2022)]
+    assert keys_and_years(table.read_key_range(frame(request(0), request(2)))) == [(1, 2023), (2, 2022)]
 
 
 def test_undated_rows_lie_in_no_year(warehouse_with):
