@@ -37,13 +37,17 @@ MAX_FOLDERS_PER_PERIOD = 24
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, the key that upserts match on, and its layout: one folder per `grain` of `time_column`."""
+    """A table's columns, the key that upserts match on, and its layout: one folder per `grain` of `time_column`.
+
+    An upsert rewrites a `small` table whole, which is quicker than finding the folders that change.
+    """
 
     schema: StructType
     key: tuple[str, ...] = ()
     time_column: str | None = None
     grain: str = "year"
     sort_by: tuple[str, ...] = ()
+    small: bool = False
 
 
 @dataclass(frozen=True, order=True)
@@ -142,7 +146,7 @@ class Table:
         keys = (rows if keys is None else keys).select(*self.spec.key)
         version = self.version()
         remaining = version.folders - version.folders_of(delete_years)
-        rewritten = self._holding(remaining, keys) | _crowded(remaining)
+        rewritten = remaining if self.spec.small else self._holding(remaining, keys) | _crowded(remaining)
         kept = self._rows(version, rewritten).join(keys, list(self.spec.key), "left_anti")
         if delete_years:
             kept = kept.where(~in_years(F.col(self.spec.time_column), delete_years))

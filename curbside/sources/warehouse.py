@@ -27,16 +27,16 @@ TABLES = {
     "location_model": TableSpec(schemas.LOCATION_MODEL),
     # What the jobs record about their own runs.
     "quarantine": TableSpec(schemas.QUARANTINE, ("file_path",)),
-    "ingestion_log": TableSpec(schemas.INGESTION_LOG, ("dataset_file",)),
-    "cleaning_log": TableSpec(schemas.CLEANING_LOG, ("file_path",)),
+    "ingestion_log": TableSpec(schemas.INGESTION_LOG, ("dataset_file",), small=True),
+    "cleaning_log": TableSpec(schemas.CLEANING_LOG, ("file_path",), small=True),
     "pending_years": TableSpec(schemas.PENDING_YEARS),
-    "sync_log": TableSpec(schemas.SYNC_LOG, ("run_id",)),
-    "batch_telemetry": TableSpec(schemas.BATCH_TELEMETRY, ("run_id", "batch_no")),
+    "sync_log": TableSpec(schemas.SYNC_LOG, ("run_id",), small=True),
+    "batch_telemetry": TableSpec(schemas.BATCH_TELEMETRY),
     # Monitoring.
     "sync_gauges": TableSpec(schemas.SAMPLES, time_column="ts", grain="month"),
     "panels": TableSpec(schemas.PANELS),
     "alert_history": TableSpec(schemas.ALERT_HISTORY, time_column="changed_at", grain="month"),
-    "latest_values": TableSpec(schemas.LATEST_VALUES, SERIES),
+    "latest_values": TableSpec(schemas.LATEST_VALUES, SERIES, small=True),
     "counter_rates": TableSpec(schemas.COUNTER_RATES, (*SERIES, "eval_time"), "eval_time", "hour"),
     "alert_values": TableSpec(schemas.ALERT_VALUES, ("alert_name", *TARGET, "eval_time"), "eval_time", "hour"),
     "notifications": TableSpec(schemas.NOTIFICATIONS, time_column="fired_at", grain="month"),
