@@ -11,7 +11,6 @@ from curbside.functions.logic import look_up
 from curbside.functions.numbers import ratio_or_zero
 from curbside.functions.times import at, year_window
 from curbside.operators.ordered import latest_by
-from curbside.operators.reconciliation import count_each
 from curbside.schemas import HUNDREDTHS
 
 # The quarantine's reason for a file that isn't loaded at all.
@@ -71,7 +70,8 @@ def net_effect(clean_rows: DataFrame, cleared_by: Mapping[int, str]) -> DataFram
 
 def rows_per_file(files: DataFrame, clean_rows: DataFrame) -> DataFrame:
     """The number of `rows_clean` of every file, also of those that have none."""
-    return count_each({"listed": files, "rows_clean": clean_rows}, "file_path").drop("listed")
+    counts = clean_rows.groupBy("file_path").agg(F.count("*").alias("rows_clean"))
+    return files.join(counts, "file_path", "left").fillna(0, "rows_clean")
 
 
 def log_entries(file_counts: DataFrame, seconds: float, loaded_at: datetime) -> DataFrame:
