@@ -1,8 +1,16 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session that the command line runs in, and what its Python workers need."""
 
-from pyspark import SparkConf
+import io
+from functools import cache
+from pathlib import Path
+from zipfile import ZipFile
+
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+from curbside.sources.files import Files
+from curbside.sources.scratch import scratch_folder
+
 # Results are the same without these settings; they only save time, memory and disk.
 DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -21,3 +29,15 @@ def build_session(app_name: str = "curbside", settings: dict[str, str] | None =
     """Return the running session, or start one. The master and the resources come from spark-submit."""
     conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
     return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+
+
+@cache
+def ship_library(context: SparkContext) -> None:
+    """Send this package to the Python workers, so that only the submitting machine needs to have it installed."""
+    package, content = Path(__file__).parent, io.BytesIO()
+    with ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    location = f"{scratch_folder(SparkSession.active()).location}/{package.name}-modules.zip"
+    Files(context).create(location, content.getvalue())
+    context.addPyFile(location)

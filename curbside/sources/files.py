@@ -32,12 +32,12 @@ class Files:
         with closing(self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))) as text:
             return text.readLine() or ""
 
-    def create(self, location: str, line: str) -> None:
-        """Make a one-line file appear all at once. Raises FileExistsError if the name is taken."""
+    def create(self, location: str, content: str | bytes) -> None:
+        """Make a small file appear all at once. Raises FileExistsError if the name is taken."""
         system, path = self._resolve(location)
         draft = self._path(path.getParent(), f"_draft-{uuid.uuid4().hex}")
         with closing(system.create(draft, False)) as stream:
-            stream.write(line.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if system.exists(path) or not system.rename(draft, path):
             system.delete(draft, False)
             raise FileExistsError(location)
