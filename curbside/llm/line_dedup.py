@@ -114,7 +114,9 @@ def _line_sets(texts: DataFrame, levels: DataFrame, jaccard: _Jaccard, counters:
 
     lines = texts.select("key", F.posexplode(_lines(F.col("text"))).alias("line", "text"))
     tokens = F.sort_array(F.array_distinct(F.transform(F.transform(_words(F.col("text")), _hashed), token)))
-    ordered = lines.withColumn("levels", levels.scalar()).select("key", "line", once(tokens).alias("tokens"))
+    # A lambda may not hold a subquery. These two projections are merged, so the table isn't copied into rows.
+    ranked = lines.withColumn("levels", levels.scalar()).select("key", "line", tokens.alias("tokens"))
+    ordered = ranked.withColumn("tokens", once(F.col("tokens")))
     size = F.size("tokens").cast("long")
     return ordered.where(size > 0).select(
         "key",

@@ -1,4 +1,5 @@
 import random
+import re
 from fractions import Fraction
 
 import pytest
@@ -58,5 +59,12 @@ def test_a_crowd_of_near_copies_forms_few_pairs_and_other_columns_stay(spark, mo
     assert sum(pair_counts) < 2 * len(rows)
 
 
+def test_the_frequency_table_is_looked_up_in_place(spark, tmp_path, capsys):
+    frame(spark, [(1, "a b")], "key long, text string").write.parquet(str(tmp_path / "texts"))
+    texts = spark.read.parquet(str(tmp_path / "texts"))
+    line_dedup._line_sets(texts, line_dedup._frequency_levels(texts, 8), line_dedup._Jaccard(Fraction(1)), 8).explain()
+    assert not re.search(r"Subquery subquery#\d+, \[id=#\d+\] AS levels|Python|Arrow", capsys.readouterr().out)
+
+
 def test_no_documents_give_no_rows(spark):
     assert line_dedup.dedup_lines(frame(spark, []), counters=8).collect() == []

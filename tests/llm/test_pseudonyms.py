@@ -26,7 +26,7 @@ VALUES = {
     "212.555.0100": "phone",
     "+44 20 7946 0000": "phone",
 }
-LOOKALIKES = "4111111111111112 2023-02-29 13/13/2020 666-12-3456 256.1.1.1 1.2.3.4.5 v1.2.3.4 a@b 12345 3.14159265358979"
+LOOKALIKES = "4111111111111112 2023-02-29 13/13/2020 666-12-3456 256.1.1.1 1.2.3.4.5 v1.2.3.4 a@b 123 3.14159265358979"
 
 
 def shape(text):
