@@ -12,8 +12,8 @@ from curbside.sources.scratch import staged
 
 Stage = Callable[[DataFrame], DataFrame]
 
-SPACE = r"[\x20\x09-\x0D]"
-NON_SPACE = r"[^\x20\x09-\x0D]"
+# In Spark's regular expressions, white space is the blank and the ASCII characters from tab to carriage return.
+SPACE, NON_SPACE = r"\s", r"\S"
 LARGEST_LONG = 2**63 - 1
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

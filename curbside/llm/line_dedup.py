@@ -7,7 +7,7 @@ The Jaccard similarity of the remaining pairs is computed from the words themsel
 
 Copies of a line enter the join once. Nor does a crowd of near copies form all its pairs: one match
 is enough to remove a line, so the lines under a crowded word first meet only the earliest of them.
-The join then leaves out the pairs of lines that are both settled in this way.
+The join then never compares two lines that are both settled in this way.
 """
 
 from dataclasses import dataclass
@@ -22,6 +22,8 @@ from curbside.sources.scratch import materialized
 # A token is a long with a word's frequency level in its top byte, followed by the word's hash.
 HASH_BITS = 56
 LEVELS_PER_DOUBLING = 2
+# Smaller tokens stand for words that occur only once.
+REPEATED_TOKEN = LEVELS_PER_DOUBLING << HASH_BITS
 
 # So many lines under one word are a crowd. Smaller tokens stand for words that are too rare to have one.
 CROWD = 32
@@ -139,8 +141,9 @@ def _distinct_sets(texts: DataFrame, jaccard: _Jaccard, counters: int, stage: St
 
 
 def _entries(sets: DataFrame) -> DataFrame:
-    """A row for each prefix word of each set."""
-    return sets.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+    """A row for each prefix word of each set, unless no other set can have it."""
+    entries = sets.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+    return entries.where(F.col("token") >= REPEATED_TOKEN)
 
 
 def _short_entries(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -160,19 +163,20 @@ def _pairs_with_leaders(sets: DataFrame, jaccard: _Jaccard, stage: Stage) -> Dat
 def _open_pairs(sets: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """All pairs of a longer set x and a shorter set y that pass the filters, unless the later one is `settled`.
 
-    Under common words, settled sets join in a lane of their own, which only unsettled ones enter from the other side.
+    Settled sets look for a common word under its negated token, which only unsettled sets offer.
     """
     marks = settled.select(_place().alias("place"), F.lit(True).alias("settled")).distinct()
     sets = sets.join(marks, "place", "left").fillna({"settled": False})
-    is_common, is_settled = F.col("token") >= COMMON_TOKEN, F.col("settled")
-    lanes = F.when(is_common & ~is_settled, F.lit([False, True])).otherwise(F.lit([False]))
-    longer = _entries(sets).withColumn("lane", is_common & is_settled).alias("x")
-    shorter = _short_entries(sets, jaccard).withColumn("lane", F.explode(lanes)).alias("y")
+    token, is_settled = F.col("token"), F.col("settled")
+    sought = F.when((token >= COMMON_TOKEN) & is_settled, -token).otherwise(token)
+    offered = F.when((token >= COMMON_TOKEN) & ~is_settled, F.array(token, -token)).otherwise(F.array(token))
+    longer = _entries(sets).withColumn("token", sought).alias("x")
+    shorter = _short_entries(sets, jaccard).withColumn("token", F.explode(offered)).alias("y")
     is_longer = (F.col("x.size") > F.col("y.size")) | (
         (F.col("x.size") == F.col("y.size")) & (F.col("x.place") > F.col("y.place"))
     )
     is_open = ~F.when(F.col("x.place") > F.col("y.place"), F.col("x.settled")).otherwise(F.col("y.settled"))
-    meetings = longer.join(shorter, ["token", "lane"]).where(_may_be_similar(jaccard) & is_longer & is_open)
+    meetings = longer.join(shorter, "token").where(_may_be_similar(jaccard) & is_longer & is_open)
     counted = meetings.groupBy(*_in_order(), jaccard.meetings(F.col("y.size")).alias("needed")).count()
     return counted.where(F.col("count") >= F.col("needed")).select("earlier", "later")
 
