@@ -93,7 +93,9 @@ def _rewritten(text: Column, key: str, kinds: Collection[str] | None, direction:
     if not key or not chosen or chosen - FORMATS.keys():
         raise ValueError(f"a key is needed, and kinds from {', '.join(FORMATS)}")
     formats = {kind: form for kind, form in FORMATS.items() if kind in chosen}
-    anywhere = "|".join(f"(?={form.pattern}){form.after}(?:{form.pattern}){form.before}" for form in formats.values())
+    # Looking back is slow, so it comes after a look ahead, and only where a word could start.
+    in_context = (f"(?={form.pattern}){form.after}(?:{form.pattern}){form.before}" for form in formats.values())
+    anywhere = rf"(?<!\w)(?![A-Za-z]{{0,31}}+ )(?:{'|'.join(in_context)})"
 
     def by_kind(kind: Column, compute: Callable[[Format], Column]) -> Column:
         return F.coalesce(*(F.when(kind == name, compute(form)) for name, form in formats.items()))

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from curbside.session import ship_library
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 
