@@ -52,7 +52,8 @@ def draw_samples(requests: DataFrame, settings: ForestSettings = DEFAULT_FOREST)
 
     Draws are hashes of the key, so they don't depend on row order, partitioning or task retries.
     Each request is offered to one tree, or to several if the table is small. The scan passes on only
-    about twice the rows that the trees need, so the shuffle has the same size for any table.
+    about twice the rows that the trees need, so the shuffle has the same size for any table. In the
+    very unlikely case that this leaves a tree short, the draw fails and another seed is needed.
     """
     rows = max(requests.count(), 1)
     passed_on = settings.trees * (2 * settings.sample_size + 64)
@@ -65,6 +66,8 @@ def draw_samples(requests: DataFrame, settings: ForestSettings = DEFAULT_FOREST)
         .where(F.col("draw") < passed_on / (rows * offers))
         .withColumn("place", F.row_number().over(Window.partitionBy("tree").orderBy("draw", key)))
         .where(F.col("place") <= settings.sample_size)
+        .withColumn("is_whole", F.count("*").over(Window.partitionBy("tree")) == min(rows, settings.sample_size))
+        .where(F.assert_true("is_whole", "a tree's sample came out short").isNull())
         .select("tree", "latitude", "longitude")
     )
 

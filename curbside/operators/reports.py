@@ -13,6 +13,9 @@ from curbside.operators.ordered import mark_first
 # How many groups the short form of a report shows.
 REPORT_GROUPS = 5
 
+# Up to this many spellings are named to a scan. More are recognized row by row, with the same result.
+MAX_LISTED_SPELLINGS = 1000
+
 
 def quality_profile(requests: DataFrame) -> DataFrame:
     """One row with the number of requests and the ranges of their dates and coordinates, also as text."""
@@ -73,11 +76,23 @@ def borough_complaint_counts(documents: DataFrame) -> DataFrame:
 
 
 def in_boroughs(requests: DataFrame, boroughs: Sequence[str]) -> DataFrame:
-    """Dates and coordinates of the requests in any spelling of the given boroughs, with the `asked_borough`."""
-    asked = first_that_holds({name: is_spelling_of(F.col("borough"), name) for name in boroughs})
-    return requests.select(
+    """Dates and coordinates of the requests in any spelling of the given boroughs, with the `asked_borough`.
+
+    The spellings in use are looked up first, in that one column. The scan is then asked for these
+    exact values, so it skips the parts of a store sorted by borough that hold none.
+    """
+    borough = F.col("borough")
+    asked = first_that_holds({name: is_spelling_of(borough, name) for name in boroughs})
+    # Taken from an aggregate, each spelling is tested once. A filter on the grouping column would test every row.
+    in_use = requests.groupBy(borough).agg(F.min(borough).alias("spelling")).select(F.col("spelling").alias("borough"))
+    found = dict(in_use.select(borough, asked).where(asked.isNotNull()).limit(MAX_LISTED_SPELLINGS + 1).collect())
+    is_wanted = asked.isNotNull()
+    if len(found) <= MAX_LISTED_SPELLINGS:
+        is_wanted = borough.isin(list(found))
+        asked = first_that_holds({name: borough.isin([s for s in found if found[s] == name]) for name in boroughs})
+    return requests.where(is_wanted).select(
         "unique_key", asked.alias("asked_borough"), "created_date", "closed_date", "latitude", "longitude"
-    ).where(F.col("asked_borough").isNotNull())
+    )
 
 
 def layout_summary(requests: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.functions.times import at
-from curbside.operators import cleaning, csv_lines, ordered, series
+from curbside.operators import cleaning, csv_lines, ordered, reports, series
 from curbside.plans import anomalies, deliveries, monitoring, replica, runs, store
 from curbside.schemas import EXPORT_FIELDS, SERIES
 from tests.building import NOON, fields
@@ -84,6 +84,7 @@ def test_scans_read_only_the_columns_in_use(plan_of):
         (replica.window_documents, "LessThan(created_date,2024-01-01T00:00)"),
         (store.recent_requests, "GreaterThanOrEqual(created_date,2024-12-02T00:00)"),
         (anomalies.anomaly_long_open, "IsNull(closed_date)"),
+        (store.borough_lookup, "In(borough, [BROOKLYN,"),
         (monitoring.disk_io_rate, "EqualTo(metric,node_disk_read_bytes_total)"),
     ],
 )
@@ -91,6 +92,12 @@ def test_filters_reach_the_scan(plan_of, query, condition):
     assert condition in re.search("PushedFilters: .*", plan_of(query)).group()
 
 
+def test_a_lookup_finds_the_same_rows_with_too_many_spellings_to_list(spark, odd_folder, monkeypatch):
+    listed = values(store.borough_lookup(spark, odd_folder), "unique_key", "asked_borough")
+    monkeypatch.setattr(reports, "MAX_LISTED_SPELLINGS", 1)
+    assert values(store.borough_lookup(spark, odd_folder), "unique_key", "asked_borough") == listed != []
+
+
 def test_running_totals_of_one_group_are_spread_over_tasks(one_file, largest_share):
     numbered = ordered.running_totals(one_file, ["file_path"], "line_no", {"row_no": F.lit(1)})
     assert largest_share(numbered.where("row_no > 0")) < 0.3
