@@ -1,8 +1,13 @@
 """DuckDB statements of the results in `deliveries`, for the tests."""
 
-from curbside.functions.fields import MISSING_MARKERS
 from curbside.schemas import EXPORT_FIELDS, REQUEST_COLUMNS
 
+# The spellings of "no value", stated apart from the cleaning code so that a lost one fails a test.
+MISSING_MARKERS = (
+    *("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN"),
+    *("<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"),
+)
+
 REQUEST = ", ".join(REQUEST_COLUMNS)
 _FIELDS = ", ".join(EXPORT_FIELDS)
 _TYPED_FIELDS = ("unique_key", "created_date", "closed_date", "latitude", "longitude")

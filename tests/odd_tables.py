@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from random import Random
 
-from curbside.functions.fields import MISSING_MARKERS
+from curbside.plans.deliveries_sql import MISSING_MARKERS
 from curbside.schemas import EXPORT_FIELDS
 from tests.building import as_document, raw_file
 

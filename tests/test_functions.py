@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from curbside.functions import csv_text, fields, filenames, metrics, numbers, places, times
+from curbside.plans.deliveries_sql import MISSING_MARKERS
 from tests.comparing import rows_of
 
 
@@ -28,7 +29,7 @@ def check(spark):
 
 def test_missing_markers_match_exactly(check):
     kept = {text: text for text in ("Null", " NA", "N/A ", " ", "none")}
-    check(fields.parse_text, dict.fromkeys(fields.MISSING_MARKERS) | kept)
+    check(fields.parse_text, dict.fromkeys(MISSING_MARKERS) | kept)
 
 
 def test_keys_are_unsigned_digits_that_fit(check):
