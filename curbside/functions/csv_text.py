@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 # One field and the comma after it. Possessive repeats keep very long fields off the regex stack.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+# Whole fields, then one whose quotes aren't closed. A quote that doesn't start a field is ordinary text.
+_UNCLOSED = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends within a quoted field, so that the record goes on."""
+    return line.contains('"') & line.rlike(_UNCLOSED)
+
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, still in their quotes. Lines without quotes take a much faster way."""

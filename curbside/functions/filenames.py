@@ -5,6 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+
 _YEAR = "[0-9]{4}"
 
 
@@ -36,4 +38,4 @@ def percent_decoded(text: Column) -> Column:
 
 def path_of_uri(location: Column) -> Column:
     """The plain path in a file's URI, without scheme and host."""
-    return percent_decoded(F.regexp_replace(location, "^[^:/]+:(//[^/]*)?", ""))
+    return percent_decoded(F.regexp_replace(location, SCHEME_AND_HOST, ""))

@@ -87,7 +87,7 @@ def score_with_saved_model(warehouse: Warehouse, requests: DataFrame) -> DataFra
 
 def retire_stale(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Remove the stored flags that no longer hold, which upserts alone never do, and return them."""
-    table = warehouse.table("anomalies")
+    table = warehouse.table("anomalies").pinned()
     stale = materialized(anomalies.stale(table.read(), warehouse.read("service_requests"), as_of))
     table.delete(stale)
     return stale

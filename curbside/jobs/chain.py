@@ -2,10 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from curbside.functions.filenames import base_name
+from curbside.functions.numbers import ratio_or_zero
 from curbside.jobs import ingest, reconcile, sync
-from curbside.schemas import PENDING_YEARS
+from curbside.schemas import PENDING_YEARS, RUNS
 from curbside.sources.exports import PLAIN, ExportFormat
 from curbside.sources.scratch import small_frame
 from curbside.sources.warehouse import Warehouse
@@ -19,22 +22,44 @@ class ChainReport:
     syncs: list[sync.YearSync]
     check: Row
 
+    def runs(self) -> DataFrame:
+        """The rows, time and speed of each file loaded and year synced. One with rows is one telemetry batch."""
+        files = self.load.files.withColumns(
+            {"operation": F.lit("ingest"), "subject": base_name(F.col("file_path")), "total_rows": F.col("rows_clean")}
+        )
+        years = (
+            run.telemetry() | {"subject": f"{run.year:04d}", "total_rows": run.rows_synced, "seconds": run.seconds}
+            for run in self.syncs
+        )
+        rows = F.col("total_rows")
+        derived = {"batches": (rows > 0).cast("long"), "rows_per_sec": ratio_or_zero(rows, F.col("seconds"))}
+        return files.to(RUNS).union(small_frame(files.sparkSession, years, RUNS)).withColumns(derived)
+
 
 def load_sync_validate(
-    warehouse: Warehouse, folder: str, form: ExportFormat = PLAIN, *, strict: bool = True
+    warehouse: Warehouse, folder: str, form: ExportFormat = PLAIN, *, strict: bool = True, timed_alone: bool = False
 ) -> ChainReport:
     """Ingest new exports, sync the years they replaced, and check both stores. An error stops the later stages.
 
+    With `strict`, a check that doesn't pass raises. With `timed_alone`, each file and year is read
+    in a step of its own, which measures its time and costs a Spark job.
+    """
+    delivery = ingest.find_exports(warehouse, folder, form, timed_alone=timed_alone)
+    return run_chain(warehouse, delivery, strict=strict, timed_alone=timed_alone)
+
+
+def run_chain(warehouse: Warehouse, delivery: ingest.Delivery, *, strict: bool, timed_alone: bool) -> ChainReport:
+    """`load_sync_validate` for any delivery.
+
     The years are noted before the load and struck off after the sync. A restart in between skips
-    the logged files but still syncs their years. With `strict`, a check that doesn't pass raises.
+    the logged files but still syncs their years.
     """
     pending = warehouse.table("pending_years")
-    delivery = ingest.find_exports(warehouse, folder, form)
     years = {row.year for row in pending.read().collect()} | delivery.cleared_by.keys()
     if years:
         pending.overwrite(small_frame(warehouse.spark, ({"year": year} for year in years), PENDING_YEARS))
     loaded = ingest.load(warehouse, delivery)
-    syncs = sync.sync_years(warehouse, years)
+    syncs = sync.sync_years(warehouse, years, timed_alone=timed_alone)
     if years:
         pending.clear()
     check = reconcile.validate(warehouse) if strict else reconcile.check(warehouse)

@@ -1,13 +1,16 @@
 """Loads delivered files into the primary store.
 
-All files of a run are cleaned and applied together, with the result that loading them one by one
-in path order would have. The store is published before the ingestion log. A run that stops between
-the two loads the same files again next time, which leaves the store as it is.
+All files of a run are applied together, with the result that loading them one by one in path order
+would have. The store is published before the ingestion log. A run that stops between the two loads
+the same files again next time, which leaves the store as it is.
+
+The files' logged seconds add up to the run's. Work that they share is split by their rows. With
+`timed_alone`, each file is read and cleaned in a step of its own, so a slow one stands out.
 """
 
 import logging
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
@@ -15,42 +18,49 @@ from pyspark.sql import functions as F
 
 from curbside.functions.filenames import base_name, name_of, year_in_name
 from curbside.functions.times import utc_now
+from curbside.jobs.steps import new_run_id, side_by_side, staged_in_turn
 from curbside.operators import cleaning, csv_lines, loading
 from curbside.operators.reports import quality_profile
+from curbside.schemas import LOADED_FILES, QUARANTINE
 from curbside.sources import exports
 from curbside.sources.exports import PLAIN, ExportFormat
 from curbside.sources.inbox import read_lines
-from curbside.sources.scratch import small_frame, staged
+from curbside.sources.scratch import empty_frame, materialized, small_frame, staged
 from curbside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_REFUSALS_IN_WARNING = 20
-
 
 @dataclass(frozen=True)
 class Delivery:
-    """What a run is about to load.
+    """What a run is about to load, and when it `started` by the monotonic clock.
 
-    `files` has their `file_path` and `judged` their rows as `cleaning.judge` gives them. `unreadable`
-    has quarantine entries for refused files and lines. `cleared_by` names the last file that clears each year.
+    `files` has their `file_path`. `judged` has their rows as `cleaning.judge` gives them, under
+    each file's path if it is timed alone and else all under None. `unreadable` has quarantine
+    entries for refused files and lines. `cleared_by` lists in order the files that clear each year.
     """
 
+    started: float
     files: DataFrame
-    judged: DataFrame
+    judged: Mapping[str | None, DataFrame]
     unreadable: DataFrame
     files_to_load: int
     files_refused: int
-    cleared_by: Mapping[int, str] = field(default_factory=dict)
+    cleared_by: Mapping[int, Sequence[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What a run loaded, and the `quality_profile` of the store afterwards. The quarantine has the refusals."""
+    """What a run did, and the `quality_profile` of the store afterwards. The quarantine has the refusals.
+
+    `files` has a row of `schemas.LOADED_FILES` for each file: what it did to the store, and its time.
+    """
 
     files_loaded: int
     files_refused: int
     years_replaced: list[int]
+    rows_deleted: int
+    files: DataFrame
     profile: Row
 
 
@@ -59,81 +69,105 @@ def ingest_exports(warehouse: Warehouse, folder: str, form: ExportFormat = PLAIN
     return load(warehouse, find_exports(warehouse, folder, form))
 
 
-def find_exports(warehouse: Warehouse, folder: str, form: ExportFormat = PLAIN) -> Delivery:
-    """Choose the exports to load by their names and headers. Logged files aren't even opened."""
-    spark, ingestion_log = warehouse.spark, warehouse.read("ingestion_log")
-    listed = exports.list_files(spark, folder)
-    unlogged = listed.join(ingestion_log, base_name(listed.file_path) == ingestion_log.dataset_file, "left_anti")
-    files = exports.read_headers(unlogged, form)
-    refused = {file.file_path: lacks for file in files if (lacks := exports.lacking(file.columns))}
-    first_with_name: dict[str, str] = {}
+def find_exports(
+    warehouse: Warehouse, folder: str, form: ExportFormat = PLAIN, *, timed_alone: bool = False
+) -> Delivery:
+    """Choose the exports to load by their names and headers. Logged files aren't even opened.
+
+    Refused are files that lack a column or have a hidden name, folders that are still being
+    written, and parts that were added to a folder after it was loaded.
+    """
+    spark, started = warehouse.spark, time.monotonic()
+    listed = exports.list_exports(spark, folder)
+    logged_parts = _logged_parts(warehouse, exports.describe(spark, listed))
+    unlogged = [export for export in listed if export.file_path not in logged_parts]
+    files = exports.read_headers(spark, [export for export in unlogged if not export.problem], form)
+
+    refused = {export.file_path: {"reason": export.problem} for export in unlogged if export.problem}
     for file in files:
-        if file.file_path not in refused:
-            first_with_name.setdefault(name_of(file.file_path), file.file_path)
-    chosen = set(first_with_name.values())
-    raw = exports.read_exports(spark, (file for file in files if file.file_path in chosen), form)
-    refusals = ({"file_path": path, "lacks": lacks} for path, lacks in refused.items())
+        if lacks := exports.lacking(file.columns):
+            refused[file.file_path] = {"reason": loading.REFUSED, "detail": ",".join(lacks)}
+    for export in listed:
+        for part in set(export.part_names).difference(logged_parts.get(export.file_path) or export.part_names):
+            refused[f"{export.file_path}/{part}"] = {"reason": loading.ADDED_LATER}
+
+    chosen = _first_of_each_name(file.file_path for file in files if file.file_path not in refused)
+
+    def judge(paths: Collection[str]) -> DataFrame:
+        return cleaning.judge(exports.read_exports(spark, [f for f in files if f.file_path in paths]), "position")
+
     return Delivery(
-        files=small_frame(spark, ({"file_path": path} for path in chosen), "file_path string"),
-        judged=cleaning.judge(raw, "position"),
-        unreadable=loading.refusals(small_frame(spark, refusals, "file_path string, lacks array<string>")),
+        started=started,
+        files=exports.describe(spark, (export for export in listed if export.file_path in chosen)),
+        judged=_in_steps(judge, chosen, timed_alone),
+        unreadable=small_frame(spark, ({"file_path": path} | why for path, why in refused.items()), QUARANTINE),
         files_to_load=len(chosen),
         files_refused=len(refused),
-        cleared_by={year: path for path in sorted(chosen) if (year := year_in_name(path)) is not None},
+        cleared_by=_clearing_files(chosen),
+    )
+
+
+def find_landed(warehouse: Warehouse, raw: DataFrame, *, timed_alone: bool = False) -> Delivery:
+    """`find_exports` for exports that another system has already split into raw rows."""
+    spark, started = warehouse.spark, time.monotonic()
+    chosen = {file.file_path for file in loading.files_to_load(raw, warehouse.read("ingestion_log")).collect()}
+    return Delivery(
+        started=started,
+        files=small_frame(spark, ({"file_path": path} for path in chosen), "file_path string"),
+        judged=_in_steps(lambda paths: cleaning.judge(raw.where(raw.file_path.isin(*paths))), chosen, timed_alone),
+        unreadable=empty_frame(spark, QUARANTINE),
+        files_to_load=len(chosen),
+        files_refused=0,
+        cleared_by=_clearing_files(chosen),
     )
 
 
 def ingest_inbox(warehouse: Warehouse, folder: str) -> IngestReport:
     """Add the small CSV files under `folder` that aren't logged yet, each read by its own header. Deletes nothing."""
     with staged(warehouse.spark, read_lines(warehouse.spark, folder)) as lines:
-        return ingest_lines(warehouse, lines)
+        return ingest_lines(warehouse, lines, hidden=exports.hidden_files(warehouse.spark, folder))
 
 
-def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> IngestReport:
-    """`ingest_inbox` for files that are already split into lines."""
-    spark, is_chosen, is_complete = warehouse.spark, F.col("dataset_file").isNotNull(), F.size("lacks") == 0
+def ingest_lines(warehouse: Warehouse, lines: DataFrame, *, hidden: Sequence[str] = ()) -> IngestReport:
+    """`ingest_inbox` for files that are already split into lines. Those that were `hidden` are refused."""
+    spark, started = warehouse.spark, time.monotonic()
+    is_chosen, is_complete = F.col("dataset_file").isNotNull(), F.size("lacks") == 0
+    unread = small_frame(spark, ({"file_path": path, "reason": exports.HIDDEN} for path in hidden), QUARANTINE)
     with staged(spark, csv_lines.layouts(lines)) as layouts:
         chosen = loading.files_to_load(layouts.where(is_complete), warehouse.read("ingestion_log"))
         with staged(spark, layouts.join(chosen, "file_path", "left")) as marked:
             files, to_load = marked.where("has_header"), marked.where(is_chosen)
             files_to_load, files_refused = files.agg(F.count_if(is_chosen), F.count_if(~is_complete)).first()
-            surplus = csv_lines.surplus_lines(lines, to_load)
+            refusals, surplus = loading.refusals(files), csv_lines.surplus_lines(lines, to_load)
             delivery = Delivery(
+                started=started,
                 files=files.where(is_chosen).select("file_path"),
-                judged=cleaning.judge(csv_lines.raw_rows(lines, to_load)),
-                unreadable=loading.refusals(files).unionByName(surplus, allowMissingColumns=True),
+                judged={None: cleaning.judge(csv_lines.raw_rows(lines, to_load))},
+                unreadable=unread.union(refusals.to(QUARANTINE)).union(surplus.to(QUARANTINE)),
                 files_to_load=files_to_load,
-                files_refused=files_refused,
+                files_refused=files_refused + len(hidden),
             )
             return load(warehouse, delivery)
 
 
 def load(warehouse: Warehouse, delivery: Delivery) -> IngestReport:
     """Apply a delivery: fill the quarantine, change the store in one step, log the files, and profile the store."""
-    started = time.monotonic()
+    spark, files = warehouse.spark, empty_frame(warehouse.spark, LOADED_FILES)
     if delivery.files_refused:
         _report_refusals(delivery)
     if delivery.files_to_load:
-        with staged(warehouse.spark, delivery.judged) as judged:
-            unfit = delivery.unreadable.unionByName(cleaning.too_long(judged), allowMissingColumns=True)
-            set_aside(warehouse, unfit, delivery.files.union(delivery.unreadable.select("file_path")))
-            store_clean_rows(warehouse, judged, delivery.cleared_by)
-            counts = loading.rows_per_file(delivery.files, cleaning.accepted(judged))
-            record_files(warehouse, counts, time.monotonic() - started)
+        files = _apply(warehouse, delivery)
     elif delivery.files_refused:
         set_aside(warehouse, delivery.unreadable, delivery.unreadable)
-    profile = quality_profile(warehouse.read("service_requests")).first()
-    log.info("Loaded %d files; the store holds %d rows", delivery.files_to_load, profile.total_rows)
-    log.info("Created %s; latitude and longitude %s", profile.date_range, profile.bounds)
-    return IngestReport(delivery.files_to_load, delivery.files_refused, sorted(delivery.cleared_by), profile)
-
-
-def store_clean_rows(warehouse: Warehouse, judged: DataFrame, cleared_by: Mapping[int, str]) -> None:
-    """Clear years and upsert the accepted rows in one step, then note in `cleaning_log` what each rule dropped."""
-    clean = cleaning.accepted(judged)
-    store = warehouse.table("service_requests")
-    store.upsert(loading.net_effect(clean, cleared_by), keys=clean, delete_years=cleared_by.keys())
-    warehouse.table("cleaning_log").upsert(cleaning.count_outcomes(judged))
+    profile, (deleted,) = side_by_side(
+        spark, quality_profile(warehouse.read("service_requests")).first, files.agg(F.sum("rows_deleted")).first
+    )
+    report = IngestReport(
+        delivery.files_to_load, delivery.files_refused, sorted(delivery.cleared_by), deleted or 0, files, profile
+    )
+    log.info("Loaded %d files, deleting %d rows of %s", report.files_loaded, report.rows_deleted, report.years_replaced)
+    log.info("The store holds %d rows, created %s, within %s", profile.total_rows, profile.date_range, profile.bounds)
+    return report
 
 
 def set_aside(warehouse: Warehouse, entries: DataFrame, about: DataFrame) -> None:
@@ -141,12 +175,59 @@ def set_aside(warehouse: Warehouse, entries: DataFrame, about: DataFrame) -> Non
     warehouse.table("quarantine").upsert(entries, keys=about.select("file_path").distinct())
 
 
-def record_files(warehouse: Warehouse, file_counts: DataFrame, seconds: float) -> None:
-    """Enter files, with their `rows_clean`, into the ingestion log, so that later runs skip them."""
-    warehouse.table("ingestion_log").upsert(loading.log_entries(file_counts, seconds, utc_now()))
+def record_files(warehouse: Warehouse, files: DataFrame) -> None:
+    """Enter files, with their `rows_clean` and `seconds`, into the ingestion log, so that later runs skip them."""
+    warehouse.table("ingestion_log").upsert(loading.log_entries(files, utc_now()))
+
+
+def _apply(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    spark, store, cleared_by = warehouse.spark, warehouse.table("service_requests").pinned(), delivery.cleared_by
+    with staged_in_turn(spark, delivery.judged) as (judged, own_seconds):
+        clean = cleaning.accepted(judged)
+        unfit = delivery.unreadable.union(cleaning.too_long(judged).to(QUARANTINE))
+        concerned = delivery.files.select("file_path").union(delivery.unreadable.select("file_path"))
+
+        def account() -> DataFrame:
+            changes = loading.store_changes(store.read_key_range(clean, or_years=cleared_by.keys()), clean, cleared_by)
+            return materialized(loading.with_changes(loading.file_outcomes(delivery.files, judged), changes))
+
+        files, _ = side_by_side(spark, account, lambda: set_aside(warehouse, unfit, concerned))
+        store.upsert(loading.net_effect(clean, cleared_by), keys=clean, delete_years=cleared_by.keys())
+
+    own_seconds.pop(None, None)
+    files = loading.as_runs(loading.with_seconds(files, time.monotonic() - delivery.started, own_seconds), new_run_id())
+    side_by_side(
+        spark,
+        lambda: warehouse.table("cleaning_log").upsert(files),
+        lambda: warehouse.table("batch_telemetry").append(loading.telemetry(files, utc_now())),
+    )
+    record_files(warehouse, files)
+    return files.to(LOADED_FILES)
+
+
+def _logged_parts(warehouse: Warehouse, listed: DataFrame) -> dict[str, list[str] | None]:
+    """The listed exports whose base name is logged, with the parts they had if they were loaded from this path."""
+    names = listed.select("file_path", base_name(F.col("file_path")).alias("dataset_file"))
+    logged = names.join(warehouse.read("ingestion_log"), "dataset_file", "left_semi")
+    return dict(logged.join(warehouse.read("cleaning_log"), "file_path", "left").select("file_path", "parts").collect())
+
+
+def _first_of_each_name(paths: Iterable[str]) -> set[str]:
+    return set({name_of(path): path for path in sorted(paths, reverse=True)}.values())
+
+
+def _in_steps(judge: Callable[[Collection[str]], DataFrame], paths: Collection[str], timed_alone: bool) -> dict:
+    return {path: judge([path]) for path in sorted(paths)} if timed_alone or not paths else {None: judge(paths)}
+
+
+def _clearing_files(paths: Iterable[str]) -> dict[int, list[str]]:
+    by_year: dict[int, list[str]] = {}
+    for path in sorted(paths):
+        if (year := year_in_name(path)) is not None:
+            by_year.setdefault(year, []).append(path)
+    return by_year
 
 
 def _report_refusals(delivery: Delivery) -> None:
-    log.warning("Refusing %d files, all of which the quarantine lists", delivery.files_refused)
-    for file in delivery.unreadable.where(F.col("reason") == loading.REFUSED).take(_REFUSALS_IN_WARNING):
-        log.warning("Refusing %s, which lacks %s", file.file_path, file.detail)
+    for file in delivery.unreadable.where(F.col("line_no").isNull()).toLocalIterator():
+        log.warning("Refusing %s, %s", file.file_path, f"which lacks {file.detail}" if file.detail else file.reason)

@@ -1,12 +1,16 @@
 """Changes to the primary store from rows that are already typed."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.times import in_years
 from curbside.operators.ordered import latest_by
+from curbside.sources.scratch import staged
+from curbside.sources.table import Table
 from curbside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -14,14 +18,33 @@ log = logging.getLogger(__name__)
 
 def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Upsert each key's change with the highest `load_seq`. Nulls overwrite too, and no cleaning applies."""
-    warehouse.table("service_requests").upsert(latest_by(changes, ["unique_key"], "load_seq"))
+    with staged(warehouse.spark, latest_by(changes, ["unique_key"], "load_seq")) as batch:
+        warehouse.table("service_requests").upsert(batch)
 
 
 def reload_year(warehouse: Warehouse, changes: DataFrame, year: int) -> int:
     """Replace a year of the store by the changes dated in it, in one step. Returns the number of rows deleted."""
-    store = warehouse.table("service_requests")
+    store = warehouse.table("service_requests").pinned()
     deleted = store.read_years([year]).count()
-    batch = latest_by(changes.where(in_years(F.col("created_date"), [year])), ["unique_key"], "load_seq")
-    store.upsert(batch, delete_years=[year])
+    of_year = changes.where(in_years(F.col("created_date"), [year]))
+    with staged(warehouse.spark, latest_by(of_year, ["unique_key"], "load_seq")) as batch:
+        store.upsert(batch, delete_years=[year])
     log.info("Reloaded %d, deleting %d rows", year, deleted)
     return deleted
+
+
+@contextmanager
+def unless_outdated(versions: Table, requests: DataFrame, order: str) -> Iterator[DataFrame]:
+    """Each key's row with the greatest `order`, unless `versions` knows of a greater one from an earlier batch.
+
+    The rows are entered in `versions` once the `with` block has applied them. Equal versions pass,
+    so a batch that is delivered again is applied again, with the same result.
+    """
+    versions = versions.pinned()
+    with staged(versions.spark, latest_by(requests, ["unique_key"], order)) as latest:
+        known = versions.read_key_range(latest).select("unique_key", F.col(order).alias("known"))
+        outdated = known.join(latest, "unique_key").where(F.col("known") > F.col(order)).select("unique_key")
+        with staged(versions.spark, outdated) as outdated:
+            current = latest.join(outdated, "unique_key", "left_anti")
+            yield current
+            versions.upsert(current)

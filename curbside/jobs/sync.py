@@ -4,17 +4,20 @@ import itertools
 import logging
 import time
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.filenames import year_in_name
 from curbside.functions.logic import all_of
-from curbside.functions.times import utc_now, year_window
+from curbside.functions.times import in_years, utc_now, year_window
+from curbside.jobs.steps import new_run_id, side_by_side, staged_in_turn
 from curbside.operators import replication
 from curbside.operators.reconciliation import count_by_year, count_each
 from curbside.operators.run_logs import latest_runs
+from curbside.schemas import BATCH_TELEMETRY
 from curbside.sources.scratch import small_frame, staged
 from curbside.sources.warehouse import Warehouse
 
@@ -34,6 +37,8 @@ class YearSync:
     updated_docs: int = 0
     primary_count: int = 0
     replica_count: int = 0
+    run_id: int | None = None
+    seconds: float = 0.0
 
     @property
     def new_docs(self) -> int:
@@ -43,6 +48,19 @@ class YearSync:
     def status(self) -> str:
         return "success" if self.rows_synced else "no_data"
 
+    def telemetry(self) -> dict:
+        """The telemetry record of the year's documents, which are written as one batch."""
+        return {
+            "run_id": self.run_id,
+            "batch_no": 1,
+            "operation": "sync",
+            "logged_at": utc_now(),
+            "row_count": self.rows_synced,
+            "elapsed_seconds": self.seconds,
+            "new_docs": self.new_docs,
+            "updated_docs": self.updated_docs,
+        }
+
 
 @dataclass(frozen=True)
 class YearRepair:
@@ -67,38 +85,62 @@ def backfill(warehouse: Warehouse) -> list[YearSync]:
     return sync_years(warehouse, _counts(warehouse).keys())
 
 
-def sync_years(warehouse: Warehouse, years: Collection[int], *, cap: int | None = None) -> list[YearSync]:
-    """`replace_years`, with one run per year in the sync log. A run that is stopped stays logged as running.
+def sync_years(
+    warehouse: Warehouse, years: Collection[int], *, cap: int | None = None, timed_alone: bool = False
+) -> list[YearSync]:
+    """`replace_years`, with one run per year in the sync log and the telemetry. A stopped run stays logged as running.
 
-    The years are synced side by side, so their runs share one start and one duration.
+    The years' seconds add up to the whole sync's. Work that they share is split by their rows.
     """
     if not years:
         return []
     spark, sync_log, started = warehouse.spark, warehouse.table("sync_log"), time.monotonic()
-    _report_previous_runs(sync_log.read(), years)
     begun, run_ids = {"status": "running", "rows_synced": 0, "started_at": utc_now()}, itertools.count(new_run_id())
-    runs = {year: begun | {"run_id": next(run_ids), "year": year} for year in sorted(years)}
-    sync_log.append(_log_rows(spark, runs.values()))
-
-    results = replace_years(warehouse, years, cap=cap)
-
-    ended = {"duration_seconds": round(time.monotonic() - started, 2), "synced_at": utc_now()}
-    outcomes = (runs[r.year] | ended | {"status": r.status, "rows_synced": r.rows_synced} for r in results)
-    sync_log.upsert(_log_rows(spark, outcomes))
+    runs, earlier = {year: begun | {"run_id": next(run_ids), "year": year} for year in sorted(years)}, sync_log.read()
+    side_by_side(
+        spark, lambda: _report_previous_runs(earlier, years), lambda: sync_log.append(_log_rows(spark, runs.values()))
+    )
+
+    results = replace_years(warehouse, years, cap=cap, timed_alone=timed_alone)
+
+    shared = time.monotonic() - started - sum(r.seconds for r in results)
+    per_row = shared / sum(r.rows_synced + 1 for r in results)
+    results = [
+        replace(r, run_id=runs[r.year]["run_id"], seconds=r.seconds + per_row * (r.rows_synced + 1)) for r in results
+    ]
+    for r in results:
+        ended = {"duration_seconds": round(r.seconds, 6), "synced_at": utc_now()}
+        runs[r.year] |= ended | {"status": r.status, "rows_synced": r.rows_synced}
+    records = small_frame(spark, (r.telemetry() for r in results if r.rows_synced), BATCH_TELEMETRY)
+    side_by_side(
+        spark,
+        lambda: sync_log.upsert(_log_rows(spark, runs.values())),
+        lambda: warehouse.table("batch_telemetry").append(records),
+    )
     return results
 
 
-def replace_years(warehouse: Warehouse, years: Collection[int], *, cap: int | None = None) -> list[YearSync]:
+def replace_years(
+    warehouse: Warehouse, years: Collection[int], *, cap: int | None = None, timed_alone: bool = False
+) -> list[YearSync]:
     """Sync years in one write, as if in ascending order: remove each year's documents, then merge in its requests.
 
     A `cap` makes a trial run that copies only that many requests, those with the smallest keys.
+    With `timed_alone`, each year is fetched in a step of its own, whose `seconds` are reported.
     Afterwards both stores are counted, with a warning for each year in which they differ.
     """
-    replica = warehouse.table("replica_requests")
+    spark, replica = warehouse.spark, warehouse.table("replica_requests").pinned()
     requests, documents = warehouse.table("service_requests").read_years(years), replica.read_years(years)
-    sent = replication.to_documents(requests.orderBy("unique_key").limit(cap) if cap else requests)
-    with staged(warehouse.spark, replication.surviving_matches(sent, replica.read_key_range(sent), years)) as matches:
-        replica.upsert(replication.synced_documents(sent, matches), keys=matches, delete_years=years)
+    sent, seconds = replication.to_documents(requests), dict.fromkeys(years, 0.0)
+    with ExitStack() as steps:
+        if cap:
+            sent = steps.enter_context(staged(spark, sent.orderBy("doc_id").limit(cap)))
+        if timed_alone:
+            by_year = {year: sent.where(in_years(F.col("created_date"), [year])) for year in years}
+            sent, seconds = steps.enter_context(staged_in_turn(spark, by_year))
+        stored = replica.read_key_range(sent)
+        matches = steps.enter_context(staged(spark, replication.surviving_matches(sent, stored, years)))
+        replica.upsert(replication.synced_documents(sent, matches, stored), keys=matches, delete_years=years)
         counted = {
             "removed_docs": documents.join(matches, "doc_id", "left_anti"),
             "rows_synced": sent,
@@ -107,7 +149,7 @@ def replace_years(warehouse: Warehouse, years: Collection[int], *, cap: int | No
             "replica_count": replica.read_years(years),
         }
         counts = {row.year: row.asDict() for row in count_each(counted, F.year("created_date").alias("year")).collect()}
-    results = [YearSync(**counts.get(year, {"year": year})) for year in sorted(set(years))]
+    results = [YearSync(**counts.get(year, {"year": year}), seconds=seconds[year]) for year in sorted(set(years))]
     for r in results:
         log.info("Synced %d: %d removed, %d new, %d updated", r.year, r.removed_docs, r.new_docs, r.updated_docs)
         if r.primary_count != r.replica_count:
@@ -118,9 +160,9 @@ def replace_years(warehouse: Warehouse, years: Collection[int], *, cap: int | No
 def merge_all(warehouse: Warehouse) -> tuple[int, int]:
     """Merge every request into the replica without removing any document. Returns the numbers new and updated.
 
-    Documents that are already right aren't written, so neither are the periods that hold only such.
+    Documents that are already right aren't written, so neither are the files that hold only such.
     """
-    requests, replica = warehouse.read("service_requests"), warehouse.table("replica_requests")
+    requests, replica = warehouse.read("service_requests"), warehouse.table("replica_requests").pinned()
     with staged(warehouse.spark, replication.outdated_documents(requests, replica.read())) as documents:
         new, updated = count_new_and_updated(documents)
         if new or updated:
@@ -129,11 +171,6 @@ def merge_all(warehouse: Warehouse) -> tuple[int, int]:
     return new, updated
 
 
-def new_run_id() -> int:
-    """The present time in microseconds, so that later runs have higher ids without anyone reading a log."""
-    return time.time_ns() // 1000
-
-
 def count_new_and_updated(documents: DataFrame) -> tuple[int, int]:
     """How many of the documents about to be written have `is_new` set, and how many don't."""
     return tuple(documents.agg(F.count_if("is_new"), F.count_if(~F.col("is_new"))).first())

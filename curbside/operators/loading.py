@@ -1,20 +1,21 @@
 """Which delivered files a run loads, what they do to the store together, and what is logged about them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import MAXYEAR, MINYEAR, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.filenames import base_name, file_year
 from curbside.functions.logic import look_up
 from curbside.functions.numbers import ratio_or_zero
 from curbside.functions.times import at, year_window
+from curbside.operators.cleaning import count_outcomes
 from curbside.operators.ordered import latest_by
 from curbside.schemas import HUNDREDTHS
 
-# The quarantine's reason for a file that isn't loaded at all.
-REFUSED = "missing_columns"
+# The quarantine's reasons for a file that lacks a column, and for a part that came after its folder was loaded.
+REFUSED, ADDED_LATER = "missing_columns", "added_after_load"
 
 
 def load_plan(files: DataFrame, ingestion_log: DataFrame) -> DataFrame:
@@ -56,30 +57,93 @@ def refusals(files: DataFrame) -> DataFrame:
     return files.where(F.size("lacks") > 0).select("file_path", reason, detail)
 
 
-def net_effect(clean_rows: DataFrame, cleared_by: Mapping[int, str]) -> DataFrame:
+def net_effect(clean_rows: DataFrame, cleared_by: Mapping[int, Sequence[str]]) -> DataFrame:
     """The rows left after loading files in path order, each first clearing the year in its name.
 
     A key ends up with its row from the last file that has one, unless a still later file clears
-    that row's year. So one pass does what loading file after file would. `cleared_by` gives the
-    last file that clears each year.
+    that row's year. So one pass does what loading file after file would. `cleared_by` lists in
+    order the files that clear each year.
     """
     latest = latest_by(clean_rows, ["unique_key"], "file_path")
-    cleared_later = look_up(F.year("created_date"), cleared_by) > F.col("file_path")
+    last_to_clear = look_up(F.year("created_date"), {year: paths[-1] for year, paths in cleared_by.items()})
+    cleared_later = last_to_clear > F.col("file_path")
     return latest.where(~cleared_later.eqNullSafe(True)).drop("file_path")
 
 
-def rows_per_file(files: DataFrame, clean_rows: DataFrame) -> DataFrame:
-    """The number of `rows_clean` of every file, also of those that have none."""
-    counts = clean_rows.groupBy("file_path").agg(F.count("*").alias("rows_clean"))
-    return files.join(counts, "file_path", "left").fillna(0, "rows_clean")
+def store_changes(stored: DataFrame, clean_rows: DataFrame, cleared_by: Mapping[int, Sequence[str]]) -> DataFrame:
+    """Per file, the `rows_deleted` with its year and the `rows_replaced` by its rows, as if files were loaded in turn.
+
+    Every version of a request lasts until the next file that has its key or that clears its year,
+    whichever is first. A file that does both deletes it, since clearing comes first.
+    """
+    path, year = F.col("file_path"), F.year("created_date").alias("year")
+    versions = clean_rows.select("unique_key", year, path).union(stored.select("unique_key", year, F.lit(None)))
+    clearing = look_up(F.col("year"), cleared_by).cast("array<string>")
+    fates = versions.select(
+        F.lead(path).over(Window.partitionBy("unique_key").orderBy(path)).alias("replacer"),
+        F.array_min(F.filter(clearing, lambda other: path.isNull() | (other > path))).alias("deleter"),
+    )
+    is_deleted = F.col("deleter").eqNullSafe(path)
+    ended = fates.withColumn("file_path", F.least("replacer", "deleter")).where(path.isNotNull()).groupBy(path)
+    return ended.agg(F.count_if(is_deleted).alias("rows_deleted"), F.count_if(~is_deleted).alias("rows_replaced"))
+
+
+def file_outcomes(files: DataFrame, judged: DataFrame) -> DataFrame:
+    """`cleaning.count_outcomes` for every file, also for those without rows."""
+    return files.join(count_outcomes(judged), "file_path", "left").fillna(0)
+
+
+def with_changes(outcomes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add `store_changes` to `file_outcomes`, and the `rows_inserted`."""
+    joined = outcomes.join(changes, "file_path", "left").fillna(0)
+    return joined.withColumn("rows_inserted", F.col("rows_clean") - F.col("rows_replaced"))
+
+
+def audit(delivered: DataFrame, loaded: DataFrame, final_rows: int) -> DataFrame:
+    """For every delivered export, loaded or skipped, what it did to the store and the `store_rows` after it."""
+    counts = "rows_deleted", "rows_inserted", "rows_replaced"
+    was_loaded, later = F.col("run_id").isNotNull(), Window.orderBy(F.desc("file_path"))
+    growth = F.sum(F.col("rows_inserted") - F.col("rows_deleted"))
+    files = delivered.select("file_path").distinct().join(loaded, "file_path", "left")
+    return files.select(
+        "file_path",
+        was_loaded.alias("loaded"),
+        F.when(was_loaded, file_year(F.col("file_path"))).alias("cleared_year"),
+        *(F.zeroifnull(name).alias(name) for name in counts),
+        (final_rows - F.zeroifnull(growth.over(later.rowsBetween(Window.unboundedPreceding, -1)))).alias("store_rows"),
+    )
+
+
+def with_seconds(files: DataFrame, total: float, own: Mapping[str, float]) -> DataFrame:
+    """Add `seconds` that sum to `total`: a file's `own`, and of the rest its share of the lines, headers included."""
+    lines = F.col("rows_read") + 1
+    shared = (total - sum(own.values())) * lines / files.agg(F.sum(lines)).scalar()
+    return files.withColumn("seconds", F.zeroifnull(look_up(F.col("file_path"), own)) + shared)
+
+
+def as_runs(files: DataFrame, load_id: int) -> DataFrame:
+    """Give each file of a load a `run_id` of its own."""
+    return files.withColumn("run_id", F.shiftrightunsigned(F.xxhash64(F.lit(load_id), "file_path"), 1))
+
+
+def telemetry(files: DataFrame, logged_at: datetime) -> DataFrame:
+    """A telemetry record for each file with clean rows, which are written as one batch."""
+    return files.where(F.col("rows_clean") > 0).select(
+        "run_id",
+        F.lit(1).alias("batch_no"),
+        F.lit("ingest").alias("operation"),
+        at(logged_at).alias("logged_at"),
+        F.col("rows_clean").alias("row_count"),
+        F.col("seconds").alias("elapsed_seconds"),
+    )
 
 
-def log_entries(file_counts: DataFrame, seconds: float, loaded_at: datetime) -> DataFrame:
-    """Ingestion log rows for files with `rows_clean`. Files load side by side, so they share the run's `seconds`."""
-    return file_counts.select(
+def log_entries(files: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Ingestion log rows for files with `rows_clean` and `seconds`."""
+    return files.select(
         base_name(F.col("file_path")).alias("dataset_file"),
         F.col("rows_clean").alias("ingested_rows"),
         at(loaded_at).alias("loaded_at"),
-        F.lit(seconds).try_cast(HUNDREDTHS).alias("elapsed_seconds"),
-        ratio_or_zero(F.col("rows_clean"), F.lit(seconds)).try_cast(HUNDREDTHS).alias("rows_per_sec"),
+        F.col("seconds").try_cast(HUNDREDTHS).alias("elapsed_seconds"),
+        ratio_or_zero(F.col("rows_clean"), F.col("seconds")).try_cast(HUNDREDTHS).alias("rows_per_sec"),
     )

@@ -9,7 +9,6 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.logic import any_of
 from curbside.functions.times import in_years
 from curbside.schemas import DOCUMENTS, REQUEST_COLUMNS
 
@@ -66,11 +65,14 @@ def surviving_matches(sent: DataFrame, replica: DataFrame, years: Collection[int
     )
 
 
-def synced_documents(sent: DataFrame, matches: DataFrame) -> DataFrame:
-    """The documents that were `sent`, with the replica's own fields from their `surviving_matches`."""
-    own_fields = _own_fields(matches)
-    annotated = matches.where(any_of(F.col(name).isNotNull() for name in own_fields))
-    return sent.join(annotated.select("doc_id", *own_fields), "doc_id", "left")
+def synced_documents(sent: DataFrame, matches: DataFrame, replica: DataFrame) -> DataFrame:
+    """The documents that were `sent`, with the notes of their `surviving_matches`.
+
+    Each keeps the `load_seq` that the replica had for it, even if it was removed and inserted
+    again, so that a change stream can't take it back to an older version afterwards.
+    """
+    notes, sequences = matches.select("doc_id", "review_note").dropna(), replica.select("doc_id", "load_seq")
+    return sent.join(notes, "doc_id", "left").join(sequences.where(F.col("load_seq").isNotNull()), "doc_id", "left")
 
 
 def newer_changes(changed: DataFrame, replica: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def latest_time(samples: DataFrame) -> Column:
 
 
 def readings(samples: DataFrame) -> DataFrame:
-    """The samples that have a time and a value. `event_time` is `ts` as the zoned type that watermarks need."""
+    """The samples that have a time and a value. `event_time` is `ts` as an instant, whatever the zone."""
     time, value = F.col("ts"), F.col("value")
     # No nulls are left to replace, but Spark then knows so and sorts arrays of these columns without boxing them.
     never_null = {"event_time": F.timestamp_micros(F.zeroifnull(to_micros(time))), "value": F.zeroifnull(value)}
@@ -49,25 +49,24 @@ def current_values(samples: DataFrame) -> DataFrame:
     return latest_values(samples).withColumn("is_current", F.col("last_ts") > latest_time(samples) - LOOKBACK)
 
 
-def pack(rows: DataFrame, length: timedelta, overlap: timedelta = timedelta(0), **extras: Column) -> DataFrame:
+def pack(rows: DataFrame, length: timedelta, overlap: timedelta = timedelta(0)) -> DataFrame:
     """Per series of `readings` and block of time, from `block_start` until `block_end`, its `times` and `values`.
 
     Each block also gets the samples of the `overlap` before it, for the windows that reach back
-    there. `extras` are further aggregates per block. Works on streams too.
+    there.
     """
     block = F.window("event_time", *map(interval_text, (length + overlap, length, -overlap % length)))
     points = F.sort_array(F.collect_set(F.struct(F.unix_micros("event_time").alias("time"), "value")))
     end = F.unix_micros("window.end")
     return (
         rows.groupBy(block, *SERIES)
-        .agg(points.alias("points"), *(extra.alias(name) for name, extra in extras.items()))
+        .agg(points.alias("points"))
         .select(
             *SERIES,
             (end - micros_in(length)).alias("block_start"),
             end.alias("block_end"),
             F.col("points.time").alias("times"),
             F.col("points.value").alias("values"),
-            *extras,
         )
     )
 
@@ -77,9 +76,9 @@ def slide(blocks: DataFrame, step: timedelta, span_micros: Column) -> DataFrame:
 
     t is given as `eval_time` and, in microseconds, as `tick`. `times` and `values` become the window's.
 
-    A window's edges are found without looping over the block: a marker for the moment just after
-    each edge is sorted in among the sample times. A marker's position, less the markers before it,
-    is the position of the first sample beyond that edge.
+    A window's edges are found by a compiled search of the block instead of an interpreted filter: a
+    marker for the moment just after each edge is sorted in among the sample times. A marker's
+    position, less the markers before it, is the position of the first sample beyond that edge.
     """
     times, tick, first, last = F.col("times"), F.col("tick"), F.col("first_tick"), F.col("last_tick")
     after_start, after_end = 1 - span_micros, F.lit(1)

@@ -5,7 +5,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.jobs import ingest
+from curbside.jobs import chain, ingest
 from curbside.operators import cleaning, csv_lines, loading
 from curbside.schemas import EXPORT_FIELDS
 from curbside.sources.scratch import materialized
@@ -89,10 +89,25 @@ def ingestion_log_update(spark: SparkSession, folder: str) -> DataFrame:
     raw = trial.read("raw_requests")
     chosen = loading.files_to_load(raw, trial.read("ingestion_log"))
     new_files = materialized(cleaning.cleaning_stats(raw).join(chosen, "file_path"))
-    ingest.record_files(trial, new_files, time.monotonic() - started)
+    ingest.record_files(trial, loading.with_seconds(new_files, time.monotonic() - started, own={}))
     entries = trial.read("ingestion_log").join(new_files, "dataset_file", "left")
     return entries.select("dataset_file", "ingested_rows", "rows_read", F.col("rows_read").isNotNull().alias("is_new"))
 
 
+def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export, the rows that loading it deleted, inserted and replaced, and the store's size afterwards."""
+    trial = Warehouse(spark, folder).trial()
+    raw = trial.read("raw_requests")
+    report = ingest.load(trial, ingest.find_landed(trial, raw))
+    return loading.audit(raw, report.files, report.profile.total_rows)
+
+
+def job_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows, time and speed of every export that a run loads and every year that it then syncs."""
+    trial = Warehouse(spark, folder).trial()
+    delivery = ingest.find_landed(trial, trial.read("raw_requests"), timed_alone=True)
+    return chain.run_chain(trial, delivery, strict=False, timed_alone=True).runs()
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).read("raw_requests")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import year_window
-from curbside.jobs import reconcile, sync
+from curbside.jobs import drill, reconcile, sync
 from curbside.operators import reconciliation, replication, reports
 from curbside.plans import AS_OF, YEAR
 from curbside.sources.scratch import small_frame
@@ -57,6 +57,14 @@ def repair_replica(spark: SparkSession, folder: str) -> DataFrame:
     return small_frame(spark, map(asdict, years), schema)
 
 
+def mismatch_drill(spark: SparkSession, folder: str) -> DataFrame:
+    """The count check and the mismatch alert while a year of the replica is deleted and synced again."""
+    checks = drill.run_drill(Warehouse(spark, folder), YEAR, AS_OF).checks
+    counts = "primary_count long, replica_count long, mismatch long"
+    schema = f"stage string, checked_at timestamp_ntz, {counts}, verdict string, alert_state string"
+    return small_frame(spark, map(asdict, checks), schema)
+
+
 def merge_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, how many documents a merge would insert, update or leave as they are."""
     return reconciliation.merge_outcome(*_stores(spark, folder))

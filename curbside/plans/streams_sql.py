@@ -25,3 +25,8 @@ NOTIFICATIONS = f"""{_PUNCTUAL_SAMPLES}
 SELECT alert_name, job, instance, labels, changed_at AS fired_at, alert_value, severity
 FROM ({ALERT_HISTORY}) WHERE state = 'Firing'
 """
+
+LATE_SAMPLES = """
+SELECT job, instance, count(*) AS samples, count(*) FILTER (received_at > ts + INTERVAL 10 MINUTE) AS late_samples
+FROM (SELECT DISTINCT * EXCLUDE (value) FROM metric_samples) GROUP BY ALL
+"""

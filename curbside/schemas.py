@@ -78,6 +78,10 @@ DOCUMENTS = _schema(doc_id=LONG, **{**_REQUEST, "latitude": DOUBLE, "longitude":
 # Beside each document the replica remembers the last streamed change that was applied to it.
 REPLICA = StructType([*DOCUMENTS, StructField("load_seq", LONG)])
 
+# Which version of each request a stream has applied. The date only places the row in its table.
+REQUEST_SOURCES = _schema(unique_key=LONG, created_date=TIME, file_path=TEXT)
+REQUEST_VERSIONS = _schema(unique_key=LONG, created_date=TIME, load_seq=LONG)
+
 ANOMALIES = _schema(
     unique_key=LONG, anomaly_reason=TEXT, created_date=TIME, closed_date=TIME, latitude=DEGREES, longitude=DEGREES
 )
@@ -97,6 +101,27 @@ CLEANING_LOG = _schema(
     dropped_too_long=LONG,
     rows_clean=LONG,
     boroughs_filled=LONG,
+    parts=ArrayType(TEXT),
+)
+LOADED_FILES = _schema(
+    file_path=TEXT,
+    rows_clean=LONG,
+    rows_deleted=LONG,
+    rows_inserted=LONG,
+    rows_replaced=LONG,
+    run_id=LONG,
+    seconds=DOUBLE,
+)
+RUNS = _schema(
+    operation=TEXT,
+    subject=TEXT,
+    run_id=LONG,
+    batches=LONG,
+    total_rows=LONG,
+    new_docs=LONG,
+    updated_docs=LONG,
+    seconds=DOUBLE,
+    rows_per_sec=DOUBLE,
 )
 PENDING_YEARS = _schema(year=INT)
 SYNC_LOG = _schema(
@@ -125,6 +150,8 @@ BATCH_TELEMETRY = _schema(
 
 SAMPLES = _schema(**_SERIES, ts=TIME, value=DOUBLE, received_at=TIME)
 SAMPLE_ARRIVALS = _schema(samples=LONG, late_samples=LONG, latest_ts=TIME)
+SEEN_SAMPLES = _schema(**_SERIES, ts=TIME)
+LATE_SAMPLES = _schema(job=TEXT, instance=TEXT, samples=LONG, late_samples=LONG)
 LATEST_VALUES = _schema(**_SERIES, last_ts=TIME, last_value=DOUBLE)
 COUNTER_RATES = _schema(**_SERIES, eval_time=TIME, rate=DOUBLE)
 PANELS = _schema(panel_id=INT, **_SERIES, eval_time=TIME, panel_value=DOUBLE)

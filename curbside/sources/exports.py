@@ -1,8 +1,9 @@
 """Large CSV exports: finding them, reading them as raw rows, and writing new ones.
 
-An export is a CSV file with a header, or a folder of `part-` files as Spark writes them, taken in
-name order. It is known by its `file_path`. A folder called `file_path=<name>`, which
-`partitionBy("file_path")` leaves, is the export of that name.
+An export is a CSV file with a header, or a sub-folder of `part-` files as Spark writes them, taken
+in name order. It is known by its `file_path`. A folder called `file_path=<name>`, which
+`partitionBy("file_path")` leaves, is the export of that name. Every file is read in parallel
+blocks, also if its quoted fields hold line breaks.
 """
 
 import csv
@@ -14,32 +15,36 @@ from dataclasses import dataclass, field
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from curbside.functions.fields import EXPORT_TIME_FORMAT
-from curbside.functions.filenames import path_of_uri, percent_decoded
-from curbside.schemas import EXPORT_FIELDS, RAW_REQUESTS, REQUEST_COLUMNS
+from curbside.functions.filenames import SCHEME_AND_HOST, name_of
+from curbside.schemas import EXPORT_FIELDS, REQUEST_COLUMNS
+from curbside.sources.csv_records import read_records, with_broken_records
 from curbside.sources.files import Files
-from curbside.sources.scratch import empty_frame, small_frame
+from curbside.sources.scratch import small_frame
+
+# Why an export can't be read: Spark opens no file with a hidden name, and a folder may still be being written.
+HIDDEN, INCOMPLETE = "hidden_name", "incomplete"
+
+_PART = re.compile(r"part-[0-9]{5,}-.*", re.DOTALL)
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+# What Spark's writers leave beside their data.
+_WORK_FOLDER = "_temporary"
+_BOOKKEEPING = re.compile(rf"_SUCCESS|_spark_metadata|{_WORK_FOLDER}|\..*\.crc", re.DOTALL)
 
 # Standard CSV: quotes inside a field are doubled, and a backslash is ordinary text.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _HEADER_THREADS = 32
 
 
 @dataclass(frozen=True)
 class ExportFormat:
-    """How a supplier's exports depart from the plain format.
-
-    Files are read in parallel blocks. `multiline` allows line breaks inside quotes, at the price of
-    reading each file in one task. `renames` maps the supplier's column names, in standard form, to ours.
-    """
+    """How a supplier's exports depart from ours. `renames` maps their column names, in standard form, to ours."""
 
-    multiline: bool = False
     renames: Mapping[str, str] = field(default_factory=dict)
 
     def columns(self, header: Iterable[str]) -> tuple[str, ...]:
@@ -55,7 +60,21 @@ class ExportFormat:
 PLAIN = ExportFormat()
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
+class Export:
+    """The export `file_path`, the locations of its `parts` in order, and any `problem` that keeps it from being read."""
+
+    file_path: str
+    parts: tuple[str, ...]
+    is_folder: bool = False
+    problem: str | None = None
+
+    @property
+    def part_names(self) -> list[str]:
+        return [name_of(part) for part in self.parts]
+
+
+@dataclass(frozen=True)
 class ExportFile:
     """One file of the export `file_path`, and the `columns` in its header."""
 
@@ -69,60 +88,68 @@ def lacking(columns: Sequence[str]) -> list[str]:
     return [name for name in REQUEST_COLUMNS if name not in columns]
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `uri` and `file_path` of every visible file under a folder. No file is opened."""
-    uris = spark.read.option("recursiveFileLookup", True).text(folder).inputFiles()
-    files = small_frame(spark, ({"uri": uri} for uri in uris), "uri string")
-    return files.withColumn("file_path", _export_of(F.col("uri")))
+def list_exports(spark: SparkSession, folder: str) -> list[Export]:
+    """Every export under a folder, in path order. Each file directly in it is one, even if named like a part."""
+    found, parts, being_written = [], defaultdict(list), set()
+    for names, location in Files(spark.sparkContext).walk(folder):
+        if _WORK_FOLDER in names:
+            being_written.add(location.rpartition(f"/{_WORK_FOLDER}")[0] + "/")
+        elif len(names) > 1 and _PART.fullmatch(names[-1]) and not _HIDDEN_NAME.fullmatch(names[-1]):
+            parts[location.rpartition("/")[0]].append(location)
+        elif not any(map(_BOOKKEEPING.fullmatch, names)):
+            problem = HIDDEN if _HIDDEN_NAME.fullmatch(names[-1]) else None
+            found.append(Export(_file_path(location), (location,), problem=problem))
+    for parent, locations in parts.items():
+        in_order = tuple(sorted(locations, key=lambda part: (int(name_of(part).split("-")[1]), part)))
+        problem = INCOMPLETE if f"{parent}/".startswith(tuple(being_written)) else None
+        found.append(Export(_file_path(parent), in_order, is_folder=True, problem=problem))
+    return sorted(found, key=lambda export: export.file_path)
 
 
-def read_headers(listed: DataFrame, form: ExportFormat = PLAIN) -> list[ExportFile]:
-    """The header of each row of `list_files`, in path order.
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the files that a scan of a folder passes over because of their own or their folders' names."""
+    return [
+        _file_path(location)
+        for names, location in Files(spark.sparkContext).walk(folder)
+        if any(map(_HIDDEN_NAME.fullmatch, names)) and not any(map(_BOOKKEEPING.fullmatch, names))
+    ]
 
-    Only a file's first line is fetched. A scan would read every block of these large files to find it.
-    """
-    files = Files(listed.sparkSession.sparkContext)
 
-    def read(row) -> ExportFile:
-        location = unquote(row.uri)
-        header = next(csv.reader([files.first_line(location).removeprefix("\N{BYTE ORDER MARK}")]))
-        return ExportFile(row.file_path, location, form.columns(header))
+def describe(spark: SparkSession, exports: Iterable[Export]) -> DataFrame:
+    """The `file_path` of some exports, the names of their `parts`, and the `reason` why they can't be read, if any."""
+    records = ({"file_path": each.file_path, "parts": each.part_names, "reason": each.problem} for each in exports)
+    return small_frame(spark, records, "file_path string, parts array<string>, reason string")
 
-    with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-        return sorted(pool.map(read, listed.collect()))
 
+def read_headers(spark: SparkSession, exports: Iterable[Export], form: ExportFormat = PLAIN) -> list[ExportFile]:
+    """The files of some exports in order, with their headers.
 
-def read_exports(spark: SparkSession, files: Iterable[ExportFile], form: ExportFormat = PLAIN) -> DataFrame:
-    """The raw rows of files, ordered by `position`. Files with equal headers share a scan."""
-    by_header = defaultdict(list)
-    for file in files:
-        by_header[file.columns].append(_without_wildcards(file.location))
-    if not by_header:
-        return empty_frame(spark, RAW_REQUESTS).withColumnRenamed("line_no", "position")
-    reader = spark.read.options(**_DIALECT, multiLine=form.multiline, recursiveFileLookup=True)
-    scans = (reader.schema(_all_text(columns)).csv(paths) for columns, paths in by_header.items())
-    return reduce(DataFrame.unionByName, map(to_raw_rows, scans))
+    Only a file's first line is fetched. A scan would read every block of these large files to find it.
+    """
+    files = Files(spark.sparkContext)
 
+    def read(export: Export, location: str) -> ExportFile:
+        header = next(csv.reader([files.first_line(location).removeprefix("\N{BYTE ORDER MARK}")]))
+        return ExportFile(export.file_path, location, form.columns(header))
 
-def stream_exports(reader: DataStreamReader, folder: str, header: Sequence[str], form: ExportFormat) -> DataFrame:
-    """The export fields of the files that arrive in a folder; `to_raw_rows` completes each batch.
+    with ThreadPoolExecutor(_HEADER_THREADS) as pool:
+        reading = [pool.submit(read, export, part) for export in exports for part in export.parts]
+    return [header.result() for header in reading]
 
-    A file whose header isn't the declared one stops the stream instead of being read into the wrong columns.
-    """
-    columns = form.columns(header)
-    if lacks := lacking(columns):
-        raise ValueError(f"the declared header lacks {', '.join(lacks)}")
-    reader = reader.options(**_DIALECT, multiLine=form.multiline, recursiveFileLookup=True, enforceSchema=False)
-    scan = reader.schema(_all_text(header)).csv(folder)
-    return scan.select("*", "_metadata").toDF(*columns, "_metadata").select(*_fields_of(columns), "_metadata")
 
+def read_exports(spark: SparkSession, files: Sequence[ExportFile]) -> DataFrame:
+    """The raw rows of one or more files, ordered by `position`. Files with equal headers share a scan."""
+    uris = list(map(Files(spark.sparkContext).uri, (file.location for file in files)))
+    broken = with_broken_records(spark, [_without_wildcards(file.location) for file in files])
+    alike = defaultdict(list)
+    for uri, file in zip(uris, files, strict=True):
+        alike[file.columns, uri in broken].append(_without_wildcards(file.location))
+    rows = reduce(DataFrame.union, (_scan(spark, paths, *kind) for kind, paths in alike.items()))
 
-def to_raw_rows(scan: DataFrame) -> DataFrame:
-    """Raw rows from a CSV scan that hasn't been shuffled. `position` sorts them by part, block and row."""
-    part = F.col("_metadata.file_name")
-    position = F.struct(F.length(part), part, F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    file_path = _export_of(F.col("_metadata.file_path"))
-    return scan.select(file_path.alias("file_path"), position.alias("position"), *_fields_of(scan.columns))
+    records = ({"uri": uri, "part": part, "file_path": files[part].file_path} for part, uri in enumerate(uris))
+    named = rows.join(small_frame(spark, records, "uri string, part int, file_path string"), "uri", "left")
+    file_path = F.coalesce("file_path", F.raise_error(F.concat("uri", F.lit(" belongs to no export"))))
+    return named.select(file_path.alias("file_path"), F.struct("part", "block", "row").alias("position"), *EXPORT_FIELDS)
 
 
 def write_export(rows: DataFrame, folder: str, *, partition_by: Sequence[str] = ()) -> None:
@@ -142,19 +169,26 @@ def read_written_export(spark: SparkSession, folder: str, columns: Sequence[str]
     return spark.read.options(**_DIALECT, lineSep="\n", multiLine=True).schema(_all_text(columns)).csv(folder)
 
 
-def _export_of(uri: Column) -> Column:
-    """The `file_path` of the export that the file at a URI belongs to."""
-    path = path_of_uri(F.regexp_replace(uri, r"/part-[0-9]{5,}-[^/]*\z", ""))
-    named = path.contains("/file_path=")
-    return F.when(named, percent_decoded(F.substring_index(path, "/file_path=", -1))).otherwise(path)
+def _scan(spark: SparkSession, paths: list[str], columns: Sequence[str], has_broken_records: bool) -> DataFrame:
+    """The export fields, with their file's `uri` and their order in it by `block` and `row`."""
+    if has_broken_records:
+        fields = F.from_csv("text", _all_text(columns).simpleString(), _DIALECT).alias("fields")
+        rows = read_records(spark, paths).select("uri", "place", fields).select("uri", "place", "fields.*")
+        origin = F.col("uri"), F.col("place"), F.lit(0)
+    else:
+        rows = spark.read.options(**_DIALECT, recursiveFileLookup=True).schema(_all_text(columns)).csv(paths)
+        origin = F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    fields = (F.col(name) if name in columns else F.lit(None).cast("string") for name in EXPORT_FIELDS)
+    return rows.select(*origin, *fields).toDF("uri", "block", "row", *EXPORT_FIELDS)
 
 
-def _without_wildcards(location: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+def _file_path(location: str) -> str:
+    _, named, name = location.rpartition("/file_path=")
+    return unquote(name) if named else re.sub(SCHEME_AND_HOST, "", location)
 
 
-def _fields_of(names: Sequence[str]) -> list[Column]:
-    return [F.col(name) if name in names else F.lit(None).cast("string").alias(name) for name in EXPORT_FIELDS]
+def _without_wildcards(location: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
 def _all_text(names: Sequence[str]) -> StructType:

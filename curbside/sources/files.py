@@ -1,6 +1,7 @@
 """The few file operations that DataFrames don't offer, on whichever file systems the session can reach."""
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark import SparkContext
@@ -24,6 +25,23 @@ class Files:
         system, path = self._resolve(folder)
         return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
 
+    def walk(self, folder: str) -> Iterator[tuple[tuple[str, ...], str]]:
+        """Every file under a folder, hidden ones too: the names that lead to it, and its full location."""
+        system, path = self._resolve(folder)
+        for entry in system.listStatus(path):
+            location = entry.getPath().toString()
+            below = self.walk(location) if entry.isDirectory() else [((), location)]
+            yield from (((location.rpartition("/")[2], *names), file) for names, file in below)
+
+    def size(self, location: str) -> int:
+        """The bytes in a file or under a folder."""
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength()
+
+    def uri(self, location: str) -> str:
+        """A full location as Spark's scans report it."""
+        return self._path(location).toUri().toString()
+
     def first_line(self, location: str) -> str:
         """The first line of a UTF-8 file, which may be compressed. The rest isn't read."""
         system, path = self._resolve(location)

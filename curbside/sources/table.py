@@ -8,22 +8,24 @@ which now make up the table:
     <table>/versions/0000000007.json
 
 Readers go by the newest list. A failed write leaves none, and a reader that started earlier keeps
-the version it started with. Only the folders that hold a changed row are written again.
+the version it started with. Only the files that hold a changed row are written again.
 """
 
+import copy
 import itertools
 import json
 import uuid
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbside.functions.logic import any_of
 from curbside.functions.times import at, in_years
 from curbside.sources.files import Files
 from curbside.sources.scratch import empty_frame
@@ -31,31 +33,36 @@ from curbside.sources.scratch import empty_frame
 GRAINS = {"year": F.year, "month": F.month, "day": F.dayofmonth, "hour": F.hour}
 NO_PERIOD = "none"
 
-# Once small writes have left this many folders in a period, the next write folds them into one.
+# Once writes have left this many small folders in a period, the next write folds those into one.
 MAX_FOLDERS_PER_PERIOD = 24
+SMALL_FOLDER_BYTES = 4 << 20
+
+# A batch's keys are covered by about this many ranges, which a scan holds against its files' statistics.
+KEY_RANGES = 16
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, the key that upserts match on, and its layout: one folder per `grain` of `time_column`.
-
-    An upsert rewrites a `small` table whole, which is quicker than finding the folders that change.
-    """
+    """A table's columns, the key that upserts match on, and its layout: one folder per `grain` of `time_column`."""
 
     schema: StructType
     key: tuple[str, ...] = ()
     time_column: str | None = None
     grain: str = "year"
     sort_by: tuple[str, ...] = ()
-    small: bool = False
 
 
 @dataclass(frozen=True, order=True)
 class Folder:
-    """The rows that one write left for one period."""
+    """The files that one write left for one period, with their `size`, but for those that were `replaced` since."""
 
     write: str
     period: str
+    size: int = SMALL_FOLDER_BYTES
+    replaced: tuple[str, ...] = ()
+
+    def __post_init__(self):
+        object.__setattr__(self, "replaced", tuple(sorted(self.replaced)))
 
     @property
     def calendar(self) -> tuple[int, ...]:
@@ -100,6 +107,13 @@ class Table:
         self.spec = spec
         self._initial = initial
         self._files = Files(spark.sparkContext)
+        self._pinned: Version | None = None
+
+    def pinned(self) -> "Table":
+        """The table for a job that writes what it works out from it: it sees no other writer, and is refused by one."""
+        table = copy.copy(self)
+        table._pinned = self.version()
+        return table
 
     def read(self) -> DataFrame:
         """All rows of the current version."""
@@ -122,13 +136,13 @@ class Table:
         last = max((folder.calendar for folder in version.folders), default=())
         return self._rows(version, version.folders_from(last))
 
-    def read_key_range(self, keys: DataFrame) -> DataFrame:
-        """The rows from the lowest of `keys` to the highest, for a table with one key column."""
-        return _in_range_of(self.read(), keys, *self.spec.key)
+    def read_key_range(self, keys: DataFrame, *, or_years: Collection[int] = ()) -> DataFrame:
+        """Rows among which those with `keys` and those of `or_years` are, for a table with one numeric key column."""
+        return self.read().where(_near(keys, *self.spec.key) | in_years(F.col(self.spec.time_column), or_years))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, *, bookmark: str | None = None) -> None:
         """Replace all rows."""
-        self._publish(self.version(), self._write(rows))
+        self._publish(self.version(), self._write(rows), bookmark)
 
     def append(self, rows: DataFrame, *, bookmark: str | None = None) -> None:
         """Add rows. A `bookmark` is published with them, so a restarted writer can tell how far it got."""
@@ -137,7 +151,14 @@ class Table:
         written = self._write(self._rows(version, rewritten).unionByName(rows, allowMissingColumns=True))
         self._publish(version, (version.folders - rewritten) | written, bookmark)
 
-    def upsert(self, rows: DataFrame, *, keys: DataFrame | None = None, delete_years: Collection[int] = ()) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        *,
+        keys: DataFrame | None = None,
+        delete_years: Collection[int] = (),
+        bookmark: str | None = None,
+    ) -> None:
         """In one step, delete the stored rows of `delete_years` and those that match `keys`, and add `rows`.
 
         `keys` defaults to `rows`, so that each row replaces the stored one with its key. Pass more
@@ -146,17 +167,22 @@ class Table:
         keys = (rows if keys is None else keys).select(*self.spec.key)
         version = self.version()
         remaining = version.folders - version.folders_of(delete_years)
-        rewritten = remaining if self.spec.small else self._holding(remaining, keys) | _crowded(remaining)
-        kept = self._rows(version, rewritten).join(keys, list(self.spec.key), "left_anti")
+        # Rewriting the small folders of a log without periods is quicker than searching them.
+        folded = _crowded(remaining) if self.spec.time_column else _small(remaining)
+        touched, untouched = self._split(remaining - folded, keys)
+        kept = self._rows(version, touched | folded).join(keys, list(self.spec.key), "left_anti")
         if delete_years:
             kept = kept.where(~in_years(F.col(self.spec.time_column), delete_years))
-        written = self._write(kept.unionByName(rows, allowMissingColumns=True))
-        self._publish(version, (remaining - rewritten) | written)
+        self._publish(version, untouched | self._write(kept.unionByName(rows, allowMissingColumns=True)), bookmark)
 
     def delete(self, keys: DataFrame) -> None:
         """Delete the stored rows that match `keys`."""
         self.upsert(empty_frame(self.spark, self.spec.schema), keys=keys)
 
+    def delete_years(self, years: Collection[int]) -> None:
+        """Delete the stored rows of some calendar years."""
+        self.upsert(empty_frame(self.spark, self.spec.schema), delete_years=years)
+
     def clear(self) -> None:
         """Delete all rows."""
         self._publish(self.version(), frozenset())
@@ -175,13 +201,18 @@ class Table:
         self._publish(version, written)
 
     def version(self) -> Version:
-        """The newest published version. Numbers have no gaps, so it is found without listing a stream's thousands."""
+        """The newest published version. Numbers have no gaps, so a stream's thousands are only listed if some expired."""
+        if self._pinned:
+            return self._pinned
 
         def is_free(number: int) -> bool:
             return not self._files.exists(self._version_file(number))
 
         free = next(2**power for power in itertools.count() if is_free(2**power))
         number = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        if not number:
+            names = self._files.names_in(f"{self.path}/versions")
+            number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
         if not number:
             return Version()
         record = json.loads(self._files.first_line(self._version_file(number)))
@@ -190,33 +221,48 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Data folders outside the current version. They can be expired once no running job reads or writes them."""
         writes = [name.removeprefix("write=") for name in self._files.names_in(f"{self.path}/data")]
-        present = {folder for write in writes for folder in self._folders_of(write)}
-        return [self._location(folder) for folder in sorted(present - self.version().folders)]
+        present = {self._location(folder) for write in writes for folder in self._folders_of(write)}
+        return sorted(present.difference(map(self._location, self.version().folders)))
 
     def _rows(self, version: Version, folders: Collection[Folder]) -> DataFrame:
-        return self._scan(folders).drop("write", "period") if version.number else self._initial()
+        return self._scan(folders).drop("write", "period", "file") if version.number else self._initial()
 
     def _scan(self, folders: Collection[Folder]) -> DataFrame:
         schema = StructType([*self.spec.schema]).add("write", "string").add("period", "string")
         if not folders:
-            return empty_frame(self.spark, schema)
+            return empty_frame(self.spark, schema.add("file", "string"))
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*map(self._location, sorted(folders)))
-
-    def _holding(self, folders: frozenset[Folder], keys: DataFrame) -> frozenset[Folder]:
-        """The folders with a row that matches `keys`. Reads key columns only and collects one row per folder."""
+        rows = reader.parquet(*map(self._location, sorted(folders))).withColumn("file", F.col("_metadata.file_name"))
+        replaced = [f"period={folder.period}/{name}" for folder in folders for name in folder.replaced]
+        return rows.where(~F.substring_index("_metadata.file_path", "/", -2).isin(replaced)) if replaced else rows
+
+    def _split(self, folders: frozenset[Folder], keys: DataFrame) -> tuple[frozenset[Folder], frozenset[Folder]]:
+        """Of some folders, the files with a row that matches `keys`, and the other files."""
+        holding, touched, untouched = self._holding(folders, keys) if folders else {}, set(), set()
+        for folder in folders:
+            if not (matching := holding.get((folder.write, folder.period))):
+                untouched.add(folder)
+                continue
+            names = {name for name in self._files.names_in(self._location(folder)) if name.startswith("part-")}
+            touched.add(replace(folder, replaced=names - matching))
+            if names.difference(matching, folder.replaced):
+                untouched.add(replace(folder, replaced=matching.union(folder.replaced)))
+        return frozenset(touched), frozenset(untouched)
+
+    def _holding(self, folders: frozenset[Folder], keys: DataFrame) -> dict[tuple[str, str], set[str]]:
+        """By write and period, the files with a row that matches `keys`. Reads keys only, collects a row per file."""
         key, time_column = self.spec.key, self.spec.time_column
-        if not folders:
-            return folders
         if time_column in key:
             earliest = keys.agg(F.min(time_column)).first()[0] or datetime.max
             candidates = self._scan(Version(folders=folders).folders_from(earliest.timetuple()))
         elif time_column:
-            candidates = _in_range_of(self._scan(folders), keys, key[0])
+            candidates = self._scan(folders).where(_near(keys, key[0]))
         else:
             candidates = self._scan(folders)
-        matches = candidates.join(keys, list(key), "left_semi")
-        return frozenset(Folder(*row) for row in matches.select("write", "period").distinct().collect())
+        matches, files = candidates.join(keys, list(key), "left_semi"), defaultdict(set)
+        for write, period, name in matches.select("write", "period", "file").distinct().collect():
+            files[write, period].add(name)
+        return files
 
     def _period(self) -> Column:
         if not self.spec.time_column:
@@ -239,8 +285,12 @@ class Table:
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> frozenset[Folder]:
-        names = self._files.names_in(f"{self.path}/data/write={write}")
-        return frozenset(Folder(write, name.removeprefix("period=")) for name in names if name.startswith("period="))
+        parent = f"{self.path}/data/write={write}"
+        return frozenset(
+            Folder(write, name.removeprefix("period="), self._files.size(f"{parent}/{name}"))
+            for name in self._files.names_in(parent)
+            if name.startswith("period=")
+        )
 
     def _location(self, folder: Folder) -> str:
         return f"{self.path}/data/write={folder.write}/period={folder.period}"
@@ -254,13 +304,22 @@ class Table:
             self._files.create(self._version_file(base.number + 1), json.dumps(record))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} has changed since version {base.number}") from error
+        if self._pinned:
+            self._pinned = Version(base.number + 1, folders, record["bookmark"])
+
+
+def _near(keys: DataFrame, name: str) -> Column:
+    """Ranges around a batch's keys. Keys tend to rise with time, so these let a scan skip most other files."""
+    key = F.col(name)
+    width = keys.agg((F.max(key).cast("double") - F.min(key)) / KEY_RANGES + 1).scalar()
+    ranges = keys.withColumn("range", F.floor(key / width)).groupBy("range").agg(F.min(key), F.max(key)).collect()
+    return any_of([F.lit(False), *(key.between(low, high) for _, low, high in ranges)])
 
 
-def _in_range_of(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Keys tend to rise with time, so the range of a batch's keys lets a scan skip most other periods' files."""
-    return rows.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+def _small(folders: frozenset[Folder]) -> frozenset[Folder]:
+    return frozenset(folder for folder in folders if folder.size < SMALL_FOLDER_BYTES)
 
 
 def _crowded(folders: frozenset[Folder]) -> frozenset[Folder]:
-    per_period = Counter(folder.period for folder in folders)
-    return frozenset(folder for folder in folders if per_period[folder.period] >= MAX_FOLDERS_PER_PERIOD)
+    per_period = Counter(folder.period for folder in _small(folders))
+    return frozenset(folder for folder in _small(folders) if per_period[folder.period] >= MAX_FOLDERS_PER_PERIOD)

@@ -27,21 +27,28 @@ TABLES = {
     "location_model": TableSpec(schemas.LOCATION_MODEL),
     # What the jobs record about their own runs.
     "quarantine": TableSpec(schemas.QUARANTINE, ("file_path",)),
-    "ingestion_log": TableSpec(schemas.INGESTION_LOG, ("dataset_file",), small=True),
-    "cleaning_log": TableSpec(schemas.CLEANING_LOG, ("file_path",), small=True),
+    "ingestion_log": TableSpec(schemas.INGESTION_LOG, ("dataset_file",)),
+    "cleaning_log": TableSpec(schemas.CLEANING_LOG, ("file_path",)),
     "pending_years": TableSpec(schemas.PENDING_YEARS),
-    "sync_log": TableSpec(schemas.SYNC_LOG, ("run_id",), small=True),
+    "sync_log": TableSpec(schemas.SYNC_LOG, ("run_id",)),
     "batch_telemetry": TableSpec(schemas.BATCH_TELEMETRY),
     # Monitoring.
     "sync_gauges": TableSpec(schemas.SAMPLES, time_column="ts", grain="month"),
     "panels": TableSpec(schemas.PANELS),
     "alert_history": TableSpec(schemas.ALERT_HISTORY, time_column="changed_at", grain="month"),
-    "latest_values": TableSpec(schemas.LATEST_VALUES, SERIES, small=True),
+    "latest_values": TableSpec(schemas.LATEST_VALUES, SERIES),
     "counter_rates": TableSpec(schemas.COUNTER_RATES, (*SERIES, "eval_time"), "eval_time", "hour"),
     "alert_values": TableSpec(schemas.ALERT_VALUES, ("alert_name", *TARGET, "eval_time"), "eval_time", "hour"),
     "notifications": TableSpec(schemas.NOTIFICATIONS, time_column="fired_at", grain="month"),
     "rate_arrivals": TableSpec(schemas.SAMPLE_ARRIVALS),
     "alert_arrivals": TableSpec(schemas.SAMPLE_ARRIVALS),
+    "late_samples": TableSpec(schemas.LATE_SAMPLES),
+    # What the streams remember, in place of stream state.
+    "request_sources": TableSpec(schemas.REQUEST_SOURCES, ("unique_key",), "created_date"),
+    "flag_versions": TableSpec(schemas.REQUEST_VERSIONS, ("unique_key",), "created_date"),
+    "rate_samples": TableSpec(schemas.SAMPLES, time_column="ts", grain="hour"),
+    "alert_samples": TableSpec(schemas.SAMPLES, time_column="ts", grain="hour"),
+    "seen_samples": TableSpec(schemas.SEEN_SAMPLES, time_column="ts", grain="hour"),
 }
 
 # Tables whose starting rows are handed over under another name.
@@ -54,7 +61,7 @@ class Warehouse:
 
     A table that was never written starts from the plain Parquet data at `<root>/<name>.parquet`
     if there is any, and otherwise empty. `grain` is the period per folder of the tables that go by
-    creation date; a finer one makes each change rewrite less of a large store.
+    creation date; a finer one lets a lookup by date list fewer files of a large store.
     """
 
     spark: SparkSession
@@ -74,6 +81,11 @@ class Warehouse:
         """The current rows of a table."""
         return self.table(name).read()
 
+    def published(self, name: str) -> Table | None:
+        """The table whose files `read` gives, here or in the original. None while it gives the data handed over."""
+        table = self.table(name)
+        return table if table.version().number else self.copy_of and self.copy_of.published(name)
+
     def documents(self) -> DataFrame:
         """The replica as its readers see it, without the change stream's bookkeeping."""
         return self.read("replica_requests").select(*schemas.DOCUMENTS.names)

@@ -1,28 +1,29 @@
 """Follows a feed of request changes. A higher `load_seq` is a later version, whatever the order of arrival."""
 
 import logging
+import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.functions.times import utc_now
-from curbside.jobs.sync import count_new_and_updated, new_run_id
+from curbside.jobs.store import unless_outdated
+from curbside.jobs.sync import count_new_and_updated
 from curbside.operators import anomalies
 from curbside.operators.ordered import latest_by
 from curbside.operators.replication import newer_changes, to_documents
 from curbside.schemas import BATCH_TELEMETRY, CHANGES
-from curbside.sources.files import Files
 from curbside.sources.scratch import small_frame, staged
 from curbside.sources.warehouse import Warehouse
-from curbside.streaming.runner import CATCH_UP, Pace, checkpoint_folder, follow, parquet_feed, start
+from curbside.streaming.runner import CATCH_UP, Pace, parquet_feed, run_id_of, start
 
 log = logging.getLogger(__name__)
 
 
 def replicate_changes(warehouse: Warehouse, feed: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Merge changes into the replica. Each document stores the last change it took, so the stream needs no state."""
-    run_id = _run_id(warehouse, "replicate")
+    run_id = run_id_of(warehouse, "replicate")
 
     def write(changes: DataFrame, batch_no: int) -> None:
         merge_batch(warehouse, changes, run_id, batch_no)
@@ -31,52 +32,46 @@ def replicate_changes(warehouse: Warehouse, feed: str, pace: Pace = CATCH_UP) ->
 
 
 def merge_batch(warehouse: Warehouse, changes: DataFrame, run_id: int, batch_no: int) -> None:
-    """Merge one batch into the replica and record its new and updated documents in `batch_telemetry`.
+    """Merge one batch into the replica and record its new and updated documents and its time in `batch_telemetry`.
 
-    The record is written first: once the merge is done, a second delivery would count nothing.
+    The counts are published with the merge, because a second delivery after it would count nothing.
     """
-    spark = warehouse.spark
-    replica, telemetry = warehouse.table("replica_requests"), warehouse.table("batch_telemetry")
-    with (
-        staged(spark, to_documents(latest_by(changes, ["unique_key"], "load_seq"))) as latest,
-        staged(spark, newer_changes(latest, replica.read_key_range(latest))) as documents,
-    ):
-        new, updated = count_new_and_updated(documents)
-        if telemetry.version().bookmark != (bookmark := f"{run_id}/{batch_no}"):
-            record = {
-                "run_id": run_id,
-                "batch_no": batch_no,
-                "operation": "sync",
-                "logged_at": utc_now(),
-                "row_count": new + updated,
-                "new_docs": new,
-                "updated_docs": updated,
-            }
-            telemetry.append(small_frame(spark, [record], BATCH_TELEMETRY), bookmark=bookmark)
-        if new or updated:
-            replica.upsert(documents)
+    spark, started, batch = warehouse.spark, time.monotonic(), f"{run_id}/{batch_no}"
+    replica, telemetry = warehouse.table("replica_requests").pinned(), warehouse.table("batch_telemetry")
+    merged, *counts = (replica.version().bookmark or "").split(" ")
+    if merged != batch:
+        with (
+            staged(spark, to_documents(latest_by(changes, ["unique_key"], "load_seq"))) as latest,
+            staged(spark, newer_changes(latest, replica.read_key_range(latest))) as documents,
+        ):
+            if any(counts := count_new_and_updated(documents)):
+                replica.upsert(documents, bookmark=f"{batch} {counts[0]} {counts[1]}")
+    new, updated = map(int, counts)
+    if telemetry.version().bookmark != batch:
+        record = {
+            "run_id": run_id,
+            "batch_no": batch_no,
+            "operation": "sync",
+            "logged_at": utc_now(),
+            "row_count": new + updated,
+            "elapsed_seconds": time.monotonic() - started,
+            "new_docs": new,
+            "updated_docs": updated,
+        }
+        telemetry.append(small_frame(spark, [record], BATCH_TELEMETRY), bookmark=batch)
     log.info("Batch %d: %d new and %d updated documents", batch_no, new, updated)
 
 
 def track_flags(warehouse: Warehouse, feed: str, as_of: datetime, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `current_flags` equal to the rule flags of each request's latest version, raising and withdrawing them.
 
-    The state holds the few columns that the rules need, for every key seen. It can't expire,
-    because an outdated version may arrive at any time.
+    The versions seen so far are in the table `flag_versions`, so the stream needs no state.
     """
-    changes = parquet_feed(warehouse.spark, feed, CHANGES, pace)
-    versions = changes.select(*anomalies.DETECTOR_COLUMNS, "load_seq")
 
-    def write(changed: DataFrame) -> None:
-        flags = anomalies.flag(changed, anomalies.rule_detectors(as_of), "load_seq")
-        warehouse.table("current_flags").upsert(flags, keys=changed)
+    def write(changes: DataFrame, _: int) -> None:
+        versions = changes.select(*anomalies.DETECTOR_COLUMNS, "load_seq")
+        with unless_outdated(warehouse.table("flag_versions"), versions, "load_seq") as current:
+            flags = anomalies.flag(current, anomalies.rule_detectors(as_of), "load_seq")
+            warehouse.table("current_flags").upsert(flags, keys=current)
 
-    return follow(warehouse, "flags", latest_by(versions, ["unique_key"], "load_seq"), write, pace)
-
-
-def _run_id(warehouse: Warehouse, stream: str) -> int:
-    """An id that lasts as long as the stream's checkpoint, within which batch numbers are unique."""
-    files, location = Files(warehouse.spark.sparkContext), f"{checkpoint_folder(warehouse, stream)}/run_id"
-    if not files.exists(location):
-        files.create(location, str(new_run_id()))
-    return int(files.first_line(location))
+    return start(warehouse, "flag_versions", parquet_feed(warehouse.spark, feed, CHANGES, pace), write, pace)

@@ -1,17 +1,27 @@
-"""Loads exports into the primary store as they arrive."""
+"""Loads exports into the primary store as they arrive.
+
+The stream only announces files. Each batch reads the exports that they belong to whole and in
+parallel blocks, so an export's parts are cleaned together however the batches cut them.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbside.jobs.ingest import set_aside, store_clean_rows
-from curbside.operators import cleaning
+from curbside.jobs.ingest import set_aside
+from curbside.jobs.store import unless_outdated
+from curbside.operators import cleaning, loading
 from curbside.schemas import EXPORT_FIELDS
-from curbside.sources.exports import PLAIN, ExportFormat, stream_exports, to_raw_rows
+from curbside.sources import exports
+from curbside.sources.exports import PLAIN, Export, ExportFormat
 from curbside.sources.scratch import staged
 from curbside.sources.warehouse import Warehouse
-from curbside.streaming.runner import CATCH_UP, Pace, start
+from curbside.streaming.runner import CATCH_UP, Pace, start, ticks
+
+# The binary file source insists on all its columns. Only the path is selected, so it opens no file.
+_ANY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def watch_exports(
@@ -22,17 +32,52 @@ def watch_exports(
     header: Sequence[str] = EXPORT_FIELDS,
     form: ExportFormat = PLAIN,
 ) -> StreamingQuery:
-    """Clean and upsert every CSV file that appears under `folder`, whatever its name. No year is cleared.
+    """Clean and upsert every export that appears under `folder`. No year is cleared.
 
-    Files must appear complete, and in path order if they share keys. An export made of part files
-    must be moved in as a whole and not be cut by `max_files_per_batch`.
+    A key keeps the row of the greatest path that has one, in whatever order files are picked up.
+    Files must appear complete. A folder of parts waits in the quarantine while Spark is writing it,
+    and is loaded anew if it gains parts. Files with hidden names are refused there. A header other
+    than the declared one stops the stream instead of being read into the wrong columns.
     """
-    arrivals = stream_exports(pace.reader(warehouse.spark), folder, header, form)
-    return start(warehouse, "ingest", arrivals, lambda scan, _: load_batch(warehouse, to_raw_rows(scan)), pace)
+    spark, columns = warehouse.spark, form.columns(header)
+    if lacks := exports.lacking(columns):
+        raise ValueError(f"the declared header lacks {', '.join(lacks)}")
+
+    def write(arrivals: DataFrame, _: int) -> None:
+        listed = exports.list_exports(spark, folder)
+        _report_unreadable(warehouse, listed)
+        due = _due(warehouse, listed, {location for (location,) in arrivals.collect()})
+        files = exports.read_headers(spark, due, form)
+        if other := next((file for file in files if file.columns != columns), None):
+            raise ValueError(f"{other.location} doesn't have the declared header")
+        if files:
+            load_batch(warehouse, exports.describe(spark, due), exports.read_exports(spark, files))
+
+    arriving = pace.reader(spark).load(folder, "binaryFile", _ANY_FILE, recursiveFileLookup=True).select("path")
+    return start(warehouse, "exports", arriving.union(ticks(spark).select(F.lit(None))), write, pace)
 
 
-def load_batch(warehouse: Warehouse, raw: DataFrame) -> None:
+def load_batch(warehouse: Warehouse, files: DataFrame, raw: DataFrame) -> None:
     """Set the over-long rows of whole files aside, upsert their clean rows, and log each file in `cleaning_log`."""
     with staged(warehouse.spark, cleaning.judge(raw, "position")) as judged:
-        set_aside(warehouse, cleaning.too_long(judged), judged)
-        store_clean_rows(warehouse, judged, cleared_by={})
+        set_aside(warehouse, cleaning.too_long(judged), files)
+        with unless_outdated(warehouse.table("request_sources"), cleaning.accepted(judged), "file_path") as rows:
+            warehouse.table("service_requests").upsert(rows)
+        warehouse.table("cleaning_log").upsert(loading.file_outcomes(files, judged))
+
+
+def _due(warehouse: Warehouse, listed: list[Export], arrived: set[str]) -> list[Export]:
+    """The files that have arrived and all complete folders, unless they are logged with the parts they now have."""
+    ready = [export for export in listed if not export.problem and (export.is_folder or export.parts[0] in arrived)]
+    if not ready:
+        return []
+    described, log = exports.describe(warehouse.spark, ready), warehouse.read("cleaning_log")
+    unlogged = {row.file_path for row in described.join(log, ["file_path", "parts"], "left_anti").collect()}
+    return [export for export in ready if export.file_path in unlogged]
+
+
+def _report_unreadable(warehouse: Warehouse, listed: list[Export]) -> None:
+    if unreadable := [export for export in listed if export.problem]:
+        entries = exports.describe(warehouse.spark, unreadable)
+        if not entries.join(warehouse.read("quarantine"), ["file_path", "reason"], "left_anti").isEmpty():
+            set_aside(warehouse, entries, entries)

@@ -1,5 +1,8 @@
-"""Compares the two stores continuously by counting the rows that arrive in each, without rescanning them."""
+"""Compares the two stores continuously, counting neither of them again unless it has changed."""
 
+from functools import lru_cache
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,10 +10,12 @@ from curbside.jobs.reconcile import CHECK_INTERVAL_SECONDS, DEFAULT_SITE, publis
 from curbside.operators.reconciliation import TOLERATED_MISMATCH, with_verdict
 from curbside.schemas import DOCUMENTS, REQUESTS
 from curbside.sources.warehouse import Warehouse
-from curbside.streaming.runner import Pace, parquet_feed, start
+from curbside.streaming.runner import Pace, parquet_feed, start, ticks
 
 EVERY_CHECK_INTERVAL = Pace(CHECK_INTERVAL_SECONDS)
 
+_STORES = {"primary_count": "service_requests", "replica_count": "replica_requests"}
+
 
 def watch_counts(
     warehouse: Warehouse,
@@ -21,16 +26,26 @@ def watch_counts(
     tolerance: int = TOLERATED_MISMATCH,
     site: str = DEFAULT_SITE,
 ) -> StreamingQuery:
-    """At every check, append the gauges for all rows seen so far to `sync_gauges`. A bad verdict doesn't end it."""
-    spark, side = warehouse.spark, F.col("side")
-    primary = parquet_feed(spark, primary_feed, REQUESTS, pace).select(F.lit("primary").alias("side"))
-    replica = parquet_feed(spark, replica_feed, DOCUMENTS, pace).select(F.lit("replica").alias("side"))
-    # Spark skips a batch without input. One tick per batch keeps the gauges coming while both feeds are idle.
-    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    counts = (
-        primary.union(replica)
-        .union(ticks.select(F.lit("tick")))
-        .agg(F.count_if(side == "primary").alias("primary_count"), F.count_if(side == "replica").alias("replica_count"))
-    )
-    checks = with_verdict(counts, tolerance)
-    return start(warehouse, "reconcile", checks, lambda check, _: publish(warehouse, check, site), pace, "complete")
+    """At every check, append the gauges of both stores to `sync_gauges`. A bad verdict doesn't end it.
+
+    A store consists of the rows that have arrived in its feed until a job first writes it. From
+    then on it is the table's current version, which reflects replacements and deletions too.
+    """
+    spark = warehouse.spark
+
+    @lru_cache(len(_STORES))
+    def size_of(store: str, _path: str, _version: int) -> int:
+        return warehouse.read(store).count()
+
+    def check(counts: DataFrame, _: int) -> None:
+        for column, store in _STORES.items():
+            if table := warehouse.published(store):
+                size = size_of(store, table.path, table.version().number)
+                counts = counts.withColumn(column, F.lit(size).cast("long"))
+        publish(warehouse, with_verdict(counts, tolerance), site)
+
+    primary = parquet_feed(spark, primary_feed, REQUESTS, pace).select(F.lit("primary_count").alias("side"))
+    replica = parquet_feed(spark, replica_feed, DOCUMENTS, pace).select(F.lit("replica_count"))
+    arrivals = primary.union(replica).union(ticks(spark).select(F.lit("tick")))
+    arrived = arrivals.agg(*(F.count_if(F.col("side") == column).alias(column) for column in _STORES))
+    return start(warehouse, "reconcile", arrived, check, pace, "complete")

@@ -89,10 +89,10 @@ def write_parquet(path: Path, rows: Iterable[Mapping], schema: StructType) -> No
 
 
 def arrive(feed: Path, rows: Iterable[Mapping], schema: StructType) -> None:
-    """Add a Parquet file to a feed, dated after those that are there."""
+    """Add a Parquet file to a feed. Each is dated eight days before the last, as a restored file may be."""
     number = len(list(feed.glob("*.parquet")))
     write_parquet(feed / f"{number}.parquet", rows, schema)
-    os.utime(feed / f"{number}.parquet", (NOON.timestamp() + number,) * 2)
+    os.utime(feed / f"{number}.parquet", ((NOON - timedelta(days=8 * number)).timestamp(),) * 2)
 
 
 def write_csv(path: Path, *rows: Mapping, columns: Sequence[str] = EXPORT_FIELDS) -> None:

@@ -3,6 +3,7 @@
 import gzip
 from collections import Counter
 from datetime import datetime
+from random import Random
 
 import pytest
 
@@ -22,18 +23,18 @@ SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.op
 
 
 def read_folder(spark, folder, form=PLAIN):
-    return exports.read_exports(spark, exports.read_headers(exports.list_files(spark, str(folder)), form), form)
+    return exports.read_exports(spark, exports.read_headers(spark, exports.list_exports(spark, str(folder)), form))
 
 
 def in_file_order(raw) -> list[dict]:
     return rows_of(raw.orderBy("file_path", "position").select(*EXPORT_FIELDS))
 
 
-@pytest.mark.parametrize(("texts", "form"), [(TEXTS, PLAIN), (TEXTS + BROKEN_TEXTS, ExportFormat(multiline=True))])
-def test_a_written_export_is_read_back_exactly(spark, tmp_path, texts, form):
+@pytest.mark.parametrize("texts", [TEXTS, TEXTS + BROKEN_TEXTS])
+def test_a_written_export_is_read_back_exactly(spark, tmp_path, texts):
     rows = [fields(text, descriptor=text, longitude=text) for text in texts]
     exports.write_export(small_frame(spark, rows, EXPORT), str(tmp_path / "out.csv"))
-    raw = read_folder(spark, tmp_path, form)
+    raw = read_folder(spark, tmp_path)
     assert in_file_order(raw) == rows
     assert set(values(raw, "file_path")) == {str(tmp_path / "out.csv")}
 
@@ -62,6 +63,20 @@ def test_rows_keep_their_order_when_a_file_is_read_in_blocks(spark, tmp_path, wi
     assert values(cleaning.accepted(cleaning.judge(raw, "position")), "descriptor") == list(map(str, range(493, 500)))
 
 
+def test_records_with_line_breaks_are_found_across_blocks(spark, tmp_path, with_settings):
+    with_settings(SMALL_BLOCKS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    random, pieces = Random(1), ["\n", "\r\n", "\r", '"', '""', ",", '","', "a", "1,2,3"]
+    texts = ["".join(random.choices(pieces, k=random.randint(1, 6))) for _ in range(600)] + ["long\n" * 3000]
+    rows = [fields(number, agency=texts[-number], descriptor=text) for number, text in enumerate(texts)]
+    write_csv(tmp_path / "a.csv", *rows)
+    stray = [fields(1, descriptor='a 5" pipe'), fields(2, descriptor='size 5"'), fields(3)]
+    with (tmp_path / "a.csv").open("a") as file:
+        file.write("\n\n".join(",".join(row.values()) for row in stray))
+    raw = read_folder(spark, tmp_path)
+    assert in_file_order(raw) == rows + stray
+    assert len(set(values(raw.selectExpr("spark_partition_id() AS task"), "task"))) > 4
+
+
 def test_lines_are_numbered_across_blocks(spark, tmp_path, with_settings):
     with_settings(SMALL_BLOCKS)
     files = {tmp_path / "a b.csv": [f"line {number}" * (number % 5) for number in range(2000)], tmp_path / "c": ["x"]}

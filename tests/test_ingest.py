@@ -1,5 +1,7 @@
 """Loading delivered files, alone and as the first stage of the chain."""
 
+import re
+import time
 from dataclasses import replace
 from random import Random
 
@@ -7,9 +9,11 @@ import pytest
 
 from curbside.jobs import chain, ingest
 from curbside.jobs.reconcile import StoresDisagreeError
+from curbside.operators.run_logs import run_throughput
+from curbside.plans import deliveries, deliveries_sql
 from curbside.schemas import EXPORT_FIELDS
 from tests.building import document, fields, request, write_csv
-from tests.comparing import assert_same_rows, rows_of, values
+from tests.comparing import assert_same_rows, read_rows, rows_of, run_sql, values
 from tests.stopping import stopped_before_publishing
 
 both_jobs = pytest.mark.parametrize("job", [ingest.ingest_exports, ingest.ingest_inbox])
@@ -108,6 +112,87 @@ def test_the_inbox_deletes_nothing_and_sets_surplus_lines_aside(warehouse_with,
     assert values(warehouse.read("quarantine"), "line_no", "reason", "detail") == [(3, "surplus_fields", surplus)]
 
 
+def test_part_files_in_the_landing_folder_are_exports_of_their_own(warehouse_with, tmp_path):
+    warehouse, landing = warehouse_with(service_requests=[request(1)]), tmp_path / "2023"
+    for key, name in enumerate(("part-10000-mon.csv", "part-10000-tue.csv"), 2):
+        write_csv(landing / name, fields(key))
+        assert ingest.ingest_exports(warehouse, str(landing)).files_loaded == 1
+    assert stored_keys(warehouse) == [1, 2, 3]
+
+
+def test_a_part_added_to_a_loaded_export_is_reported(warehouse_with, inbox):
+    warehouse, folder = warehouse_with(), inbox / "a.csv"
+    write_csv(folder / "part-00000-a.csv", fields(1))
+    ingest.ingest_exports(warehouse, str(inbox))
+    write_csv(folder / "part-00001-a.csv", fields(2))
+    assert ingest.ingest_exports(warehouse, str(inbox)).files_refused == 1
+    refusal = str(folder / "part-00001-a.csv"), "added_after_load"
+    assert values(warehouse.read("quarantine"), "file_path", "reason") == [refusal]
+
+
+@both_jobs
+def test_files_with_hidden_names_are_refused(warehouse_with, inbox, job):
+    warehouse = warehouse_with()
+    for name in ("_d.csv", ".e.csv", "_SUCCESS"):
+        write_csv(inbox / name, fields(1))
+    assert job(warehouse, str(inbox)).files_refused == 2
+    expected = [(str(inbox / name), "hidden_name") for name in (".e.csv", "_d.csv")]
+    assert values(warehouse.read("quarantine"), "file_path", "reason") == expected
+
+
+def audit_file_after_file(folder: str) -> list[tuple]:
+    store = {row["unique_key"]: row["created_date"].year for row in read_rows(folder, "service_requests")}
+    names = {row["dataset_file"] for row in read_rows(folder, "ingestion_log")}
+    clean, audit = run_sql(folder, deliveries_sql.CLEAN_REQUESTS).to_pylist(), []
+    for path in sorted({row["file_path"] for row in read_rows(folder, "raw_requests")}):
+        if (name := path.split("/")[-1]) in names:
+            audit.append((path, False, None, 0, 0, 0, len(store)))
+            continue
+        names.add(name)
+        year = next(map(int, re.findall("[0-9]{4}", name)), None)
+        kept = {key: created for key, created in store.items() if created != year}
+        rows = {row["unique_key"]: row["created_date"].year for row in clean if row["file_path"] == path}
+        replaced = len(rows.keys() & kept.keys())
+        audit.append((path, True, year, len(store) - len(kept), len(rows) - replaced, replaced, len(kept | rows)))
+        store = kept | rows
+    return audit
+
+
+def test_the_audit_equals_loading_file_after_file(spark, any_folder):
+    assert sorted(deliveries.ingest_audit(spark, any_folder).collect()) == audit_file_after_file(any_folder)
+
+
+def test_every_loaded_file_and_its_year_is_a_timed_run(spark, odd_folder, empty_folder):
+    runs = deliveries.job_telemetry(spark, odd_folder).collect()
+    loaded = [row for row in audit_file_after_file(odd_folder) if row[1]]
+    files = {run.subject: run.total_rows for run in runs if run.operation == "ingest"}
+    assert files == {row[0].split("/")[-1]: row[4] + row[5] for row in loaded}
+    years = {run.subject for run in runs if run.operation == "sync"}
+    assert years == {f"{row[2]:04d}" for row in loaded if row[2] is not None}
+    assert len({run.run_id for run in runs}) == len(runs)
+    assert all(run.rows_per_sec == run.total_rows / run.seconds for run in runs)
+    assert deliveries.job_telemetry(spark, empty_folder).isEmpty()
+
+
+def test_the_jobs_feed_their_own_reports(warehouse_with, inbox):
+    warehouse, started = warehouse_with(service_requests=[request(8, 2021), request(9, 2021)]), time.monotonic()
+    write_csv(inbox / "a_2021.csv")
+    write_csv(inbox / "b_2022.csv", dated(1, 2022))
+    write_csv(inbox / "c_2023.csv", fields(2), fields(3))
+    report = chain.load_sync_validate(warehouse, str(inbox))
+    elapsed, runs = time.monotonic() - started, report.runs()
+    assert report.load.rows_deleted == 2
+    figures = "operation", "run_id", "batches", "total_rows", "rows_per_sec"
+    recorded = values(run_throughput(warehouse.read("batch_telemetry")), *figures)
+    assert recorded == values(runs.where("total_rows > 0"), *figures) and len(recorded) == 4
+    logged_seconds = [
+        *map(float, values(warehouse.read("ingestion_log"), "elapsed_seconds")),
+        *values(warehouse.read("sync_log"), "duration_seconds"),
+    ]
+    assert sum(logged_seconds) == pytest.approx(sum(values(runs, "seconds")), abs=0.02)
+    assert elapsed / 3 < sum(logged_seconds) < elapsed
+
+
 def test_a_table_can_be_kept_elsewhere(warehouse_with, inbox, tmp_path):
     warehouse = replace(warehouse_with(), locations={"service_requests": str(tmp_path / "store")})
     write_csv(inbox / "a.csv", fields(1))

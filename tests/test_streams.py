@@ -1,5 +1,6 @@
 """Streams end with the batch result, however their input is cut into batches and wherever they are stopped."""
 
+import os
 import time
 from datetime import timedelta
 from operator import itemgetter
@@ -8,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from curbside.jobs import sync
 from curbside.operators.reconciliation import last_check
 from curbside.plans import AS_OF, monitoring_sql, streams_sql
 from curbside.schemas import CHANGES, DOCUMENTS, EXPORT_FIELDS, REQUESTS, SAMPLES
@@ -39,12 +41,12 @@ def deliver(feed):
     def run(rows, schema, start, stop_at):
         third = len(rows) // 3
         arrive(feed, rows[:third], schema)
-        wait_for(*start())
+        wait_for(start())
         arrive(feed, rows[third : 2 * third], schema)
         with stopped_before_publishing(stop_at):
-            wait_for(*start())
+            wait_for(start())
         arrive(feed, rows[2 * third :], schema)
-        wait_for(*start())
+        wait_for(start())
 
     return run
 
@@ -64,7 +66,7 @@ def count_late(rows: list[dict]) -> int:
 
 def test_replica_follows_changes_in_any_order(trial, odd_folder, feed, deliver):
     rows = shuffled(odd_folder, "staged_requests")
-    deliver(rows, CHANGES, lambda: [changes.replicate_changes(trial, str(feed))], "replica_requests")
+    deliver(rows, CHANGES, lambda: changes.replicate_changes(trial, str(feed)), "replica_requests")
     assert_matches_sql(trial.documents(), odd_folder, streams_sql.REPLICA_WITH_CHANGES)
     inserted = trial.documents().count() - len(read_rows(odd_folder, "replica_requests"))
     recorded = dict(values(trial.read("batch_telemetry").where("run_id > 1e9"), "batch_no", "new_docs"))
@@ -82,13 +84,13 @@ def test_a_change_batch_delivered_again_changes_nothing(warehouse_with):
 
 def test_flags_follow_changes_in_any_order(trial, odd_folder, feed, deliver):
     rows = shuffled(odd_folder, "staged_requests")
-    deliver(rows, CHANGES, lambda: [changes.track_flags(trial, str(feed), AS_OF)], "current_flags")
+    deliver(rows, CHANGES, lambda: changes.track_flags(trial, str(feed), AS_OF), "flag_versions")
     assert_matches_sql(trial.read("current_flags"), odd_folder, streams_sql.CURRENT_FLAGS)
 
 
 def test_latest_values_follow_samples_in_any_order(trial, odd_folder, feed, deliver):
     rows = shuffled(odd_folder, "metric_samples")
-    deliver(rows, SAMPLES, lambda: [samples.track_latest_values(trial, str(feed))], "latest_values")
+    deliver(rows, SAMPLES, lambda: samples.track_latest_values(trial, str(feed)), "latest_values")
     assert_matches_sql(trial.read("latest_values"), odd_folder, monitoring_sql.LATEST_VALUES)
 
 
@@ -99,11 +101,24 @@ def test_rates_leave_out_and_count_late_samples(trial, odd_folder, feed, deliver
     assert values(trial.read("rate_arrivals"), "samples", "late_samples") == [(len(rows), count_late(rows))]
 
 
-def test_the_state_of_old_blocks_is_freed(warehouse_with, feed):
+def test_late_samples_count_once_across_batches(trial, odd_folder, feed, deliver):
+    rows = shuffled(odd_folder, "metric_samples")
+    deliver(rows, SAMPLES, lambda: samples.track_late_samples(trial, str(feed)), "seen_samples")
+    assert_matches_sql(trial.read("late_samples"), odd_folder, streams_sql.LATE_SAMPLES)
+
+
+def test_a_backlog_is_read_once_and_held_in_no_state(warehouse_with, feed):
     arrive(feed, [sample("a_total", 60 * number, number) for number in range(600)], SAMPLES)
-    rates, arrivals = samples.track_counter_rates(warehouse_with(), str(feed))
-    wait_for(rates, arrivals)
-    assert rates.lastProgress.stateOperators[0].numRowsTotal <= 3
+    wait_for(query := samples.track_counter_rates(warehouse_with(), str(feed)))
+    assert [(batch.numInputRows, batch.stateOperators) for batch in query.recentProgress] == [(600, [])]
+
+
+def test_an_alert_is_announced_after_its_exporter_has_gone_quiet(warehouse_with, feed):
+    warehouse = warehouse_with()
+    for rows in ([sample("sync_mismatch_count", 60 * number, 5) for number in range(5)], [sample("other", 7200, 1)]):
+        arrive(feed, rows, SAMPLES)
+        wait_for(alerts.watch_alerts(warehouse, str(feed)))
+    assert values(warehouse.read("notifications"), "fired_at") == [minute(1)]
 
 
 def test_each_alert_is_announced_once(trial, odd_folder, feed, deliver):
@@ -121,7 +136,7 @@ def test_an_alert_waits_until_no_delayed_sample_can_undo_it(warehouse_with, feed
 
     def announced_after(*rows: dict) -> list:
         arrive(feed, rows, SAMPLES)
-        wait_for(*alerts.watch_alerts(warehouse, str(feed)))
+        wait_for(alerts.watch_alerts(warehouse, str(feed)))
         return values(warehouse.read("notifications"), "fired_at")
 
     assert announced_after(*(sample("sync_mismatch_count", 60 * number - 30, 5) for number in range(5))) == []
@@ -149,6 +164,35 @@ def test_exports_are_loaded_as_they_arrive(warehouse_with, feed):
     assert values(warehouse.read("quarantine"), "file_path", "reason") == [(str(feed / "b.csv"), "too_long")]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_loaded_exports_do_not_depend_on_batching(warehouse_with, feed, files_per_batch):
+    warehouse = warehouse_with()
+    write_csv(feed / "d.csv" / "part-00000-x.csv", fields(1), fields(2, agency="x" * 17))
+    write_csv(feed / "d.csv" / "part-00001-x.csv", fields(1, latitude="0"), fields(3))
+    for name, days_old in {"a": 0, "b": 8, "c": 8}.items():
+        write_csv(feed / f"{name}.csv", fields(9, agency=name))
+        os.utime(feed / f"{name}.csv", (1_700_000_000 - days_old * 86_400,) * 2)
+    wait_for(ingest.watch_exports(warehouse, str(feed), Pace(max_files_per_batch=files_per_batch)))
+    assert values(warehouse.read("service_requests"), "unique_key", "agency") == [(3, "ROADS"), (9, "c")]
+    assert values(warehouse.read("quarantine"), "file_path", "reason") == [(str(feed / "d.csv"), "too_long")]
+    assert values(warehouse.read("cleaning_log"), "rows_read", "rows_clean") == [(1, 1), (1, 1), (1, 1), (4, 1)]
+
+
+def test_unfinished_folders_wait_and_hidden_files_are_reported(warehouse_with, feed):
+    warehouse, unfinished = warehouse_with(), feed / "a.csv" / "_temporary" / "0" / "part-00001-x.csv"
+    write_csv(feed / "_b.csv", fields(5))
+    write_csv(feed / "a.csv" / "part-00000-x.csv", fields(1), fields(2))
+    write_csv(unfinished, fields(1, latitude="0"))
+    wait_for(ingest.watch_exports(warehouse, str(feed)))
+    assert values(warehouse.read("quarantine"), "reason") == ["hidden_name", "incomplete"]
+    unfinished.rename(feed / "a.csv" / unfinished.name)
+    write_csv(feed / "old 100%.csv", fields(3))
+    os.utime(feed / "old 100%.csv", (1, 1))
+    wait_for(ingest.watch_exports(warehouse, str(feed)))
+    assert values(warehouse.read("service_requests"), "unique_key") == [2, 3]
+    assert values(warehouse.read("quarantine"), "reason") == ["hidden_name"]
+
+
 def test_exports_must_have_the_declared_header(warehouse_with, feed):
     warehouse, header = warehouse_with(), [name.replace("_", " ").title() for name in reversed(EXPORT_FIELDS)]
     write_csv(feed / "a.csv", dict(zip(header, reversed(fields(1).values()), strict=True)), columns=header)
@@ -175,6 +219,20 @@ def test_counts_resume_without_counting_a_row_twice(warehouse_with, feed):
     assert values(last_check(warehouse.read("sync_gauges")), "primary_count", "verdict") == [(2, "in_sync")]
 
 
+def test_counts_follow_the_stores_that_jobs_write(warehouse_with):
+    warehouse = warehouse_with(service_requests=[request(1), request(2), request(3, 2022)], replica_requests=[])
+    feeds = [warehouse.landing_path(name) for name in ("service_requests", "replica_requests")]
+
+    def counts() -> list:
+        wait_for(reconcile.watch_counts(warehouse, *feeds, CATCH_UP))
+        return values(last_check(warehouse.read("sync_gauges")), "primary_count", "replica_count")
+
+    sync.merge_all(warehouse)
+    assert counts() == [(3, 3)]
+    warehouse.table("service_requests").delete_years([2023])
+    assert counts() == [(1, 3)]
+
+
 def test_gauges_keep_coming_while_nothing_arrives(warehouse_with, feed):
     warehouse, deadline = warehouse_with(), time.monotonic() + 120
     query = reconcile.watch_counts(warehouse, str(feed), str(feed), Pace(interval_seconds=0.1))

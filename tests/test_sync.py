@@ -7,9 +7,11 @@ from itertools import count
 
 import pytest
 
-from curbside.jobs import sync
+from curbside.jobs import drill, sync
 from curbside.plans import replica as queries
+from curbside.sources.table import ConcurrentWriteError
 from curbside.sources.warehouse import Warehouse
+from curbside.streaming.changes import merge_batch
 from tests.building import as_document, document, request
 from tests.comparing import assert_same_rows, read_rows, rows_of, values
 from tests.stopping import stopped_before_publishing
@@ -138,3 +140,45 @@ def test_a_second_merge_writes_nothing(warehouse_with):
     assert warehouse.table("replica_requests").version().number == 1
     expected = [document(1), document(2, agency=None, review_note="checked"), document(3), document(9)]
     assert_same_rows(rows_of(warehouse.documents()), expected)
+
+
+def test_a_sync_does_not_let_an_older_change_back_in(warehouse_with):
+    staged = [request(1, agency="NINE", load_seq=9), request(1, agency="THREE", load_seq=3)]
+    warehouse = warehouse_with(service_requests=staged[:1], staged_requests=staged)
+    merge_batch(warehouse, warehouse.read("staged_requests").where("load_seq = 9"), run_id=1, batch_no=0)
+    sync.replace_years(warehouse, [2023])
+    merge_batch(warehouse, warehouse.read("staged_requests").where("load_seq = 3"), run_id=1, batch_no=1)
+    assert values(warehouse.documents(), "agency") == ["NINE"]
+
+
+def test_a_write_between_a_merges_read_and_its_publication_is_not_lost(warehouse_with, monkeypatch):
+    warehouse = warehouse_with(service_requests=[request(1)], staged_requests=[request(1, agency="NEW", load_seq=1)])
+
+    def count_while_a_stream_writes(documents):
+        merge_batch(warehouse, warehouse.read("staged_requests"), run_id=1, batch_no=0)
+        return documents.count(), 0
+
+    monkeypatch.setattr(sync, "count_new_and_updated", count_while_a_stream_writes)
+    with pytest.raises(ConcurrentWriteError):
+        sync.merge_all(warehouse)
+    assert values(warehouse.documents(), "agency") == ["NEW"]
+
+
+def test_the_drill_sees_the_alert_fire_and_clear_on_a_copy(warehouse_with):
+    warehouse = warehouse_with(service_requests=[request(1, 2022), request(2)], replica_requests=[])
+    report = drill.run_drill(warehouse, 2023, datetime(2025, 3, 9, 1, 58, 30))
+    assert [(check.mismatch, check.verdict, check.alert_state) for check in report.checks] == [
+        (2, "empty", "Pending"),
+        (0, "in_sync", "Normal"),
+        (1, "tolerated", "Pending"),
+        (1, "tolerated", "Firing"),
+        (0, "in_sync", "Normal"),
+    ]
+    assert report.fired and report.cleared and warehouse.documents().isEmpty()
+
+
+def test_the_drill_counts_undated_strays_at_every_check(spark, warehouse_with):
+    warehouse = warehouse_with(service_requests=[request(1)], replica_requests=[document(9, created_date=None)])
+    checks = values(queries.mismatch_drill(spark, warehouse.root), "checked_at", "replica_count", "alert_state")
+    expected = [(1, "Normal"), (2, "Pending"), (1, "Normal"), (1, "Normal"), (2, "Pending")]
+    assert checks == [(datetime(2025, 1, 1, 0, minute), *check) for minute, check in enumerate(expected)]

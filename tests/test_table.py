@@ -1,4 +1,4 @@
-"""Tables change all at once, and rewrite only the folders that a change touches."""
+"""Tables change all at once, and rewrite only the files that a change touches."""
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -61,6 +61,39 @@ def test_an_upsert_moves_a_row_and_leaves_other_folders_alone(table, frame):
     assert before.folders & table.version().folders == before.folders_of([2022, 2023])
 
 
+def test_a_one_row_batch_rewrites_one_file(spark, table, frame, with_settings):
+    with_settings({"spark.sql.files.maxRecordsPerFile": "10"})
+    table.overwrite(frame(*(request(key, 2022 + key % 2) for key in range(200))))
+    for key in (7, 190, 7):
+        before = table.version().folders
+        table.upsert(frame(request(key, 2022 + key % 2, agency="NEW")))
+        (write,) = {folder.write for folder in table.version().folders} - {folder.write for folder in before}
+        assert spark.read.parquet(f"{table.path}/data/write={write}").count() == 10
+    expected = [(key, "NEW" if key in (7, 190) else "ROADS") for key in range(200)]
+    assert values(table.read(), "unique_key", "agency") == expected
+
+
+def test_one_old_key_does_not_widen_the_search_to_all_keys(table, frame):
+    table.overwrite(frame(*map(request, range(1000))))
+    assert values(table.read_key_range(frame(request(3), request(990), request(991))), "unique_key") == [3, 990, 991]
+
+
+def test_a_table_outlives_its_oldest_version_files(table, frame):
+    table.append(frame(request(4)))
+    (Path(table.path) / "versions" / "0000000001.json").unlink()
+    assert values(table.read(), "unique_key") == [1, 2, 3, 4]
+
+
+def test_large_folders_are_never_folded(table, frame, monkeypatch):
+    table.overwrite(frame(*map(request, range(10, 5000))))
+    (large,) = table.version().folders
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PERIOD", 2)
+    monkeypatch.setattr(tables, "SMALL_FOLDER_BYTES", large.size)
+    for key in range(3):
+        table.append(frame(request(key)))
+    assert large in table.version().folders and len(table.version().folders) == 2
+
+
 def test_an_empty_batch_still_deletes_its_years(table, frame):
     table.upsert(frame(), delete_years=[2021, 2023])
     assert keys_and_years(table.read()) == [(2, 2022)]
@@ -127,7 +160,7 @@ def test_folders_of_different_grains_work_together(warehouse, table, frame):
     by_month = replace(warehouse, grain="month").table("service_requests")
     by_month.upsert(frame(request(1, created_date=datetime(2023, 2, 1))))
     assert periods_read(table.read_last_period()) == periods_read(table.read_years([2023])) == {"2023", "2023_2"}
-    assert keys_and_years(table.read_key_range(frame(request(0), request(2)))) == [(1, 2023), (2, 2022)]
+    assert keys_and_years(table.read_key_range(frame(request(1), request(2)))) == [(1, 2023), (2, 2022)]
 
 
 def test_undated_rows_lie_in_no_year(warehouse_with):
