@@ -6,8 +6,8 @@ lengths, by the positions of that word and by a parity bitmap (Sandes, Teodoro a
 The Jaccard similarity of the remaining pairs is computed from the words themselves.
 
 Copies of a line enter the join once. Nor does a crowd of near copies form all its pairs: one match
-is enough to remove a line, so the lines under a crowded word first meet only the earliest of them.
-The join then never compares two lines that are both settled in this way.
+is enough to remove a line, so the lines of a crowd first meet only the earliest of them. The
+join then leaves out the pairs whose later line was settled in this way.
 """
 
 from dataclasses import dataclass
@@ -25,9 +25,11 @@ LEVELS_PER_DOUBLING = 2
 # Smaller tokens stand for words that occur only once.
 REPEATED_TOKEN = LEVELS_PER_DOUBLING << HASH_BITS
 
-# So many lines under one word are a crowd. Smaller tokens stand for words that are too rare to have one.
+# So many lines with the same two prefix words in a row are a crowd. Smaller tokens are too rare to have one.
 CROWD = 32
-COMMON_TOKEN = (CROWD.bit_length() - 1) * LEVELS_PER_DOUBLING << HASH_BITS
+COMMON_TOKEN = 5 * REPEATED_TOKEN
+# From here on, words occur 1,024 times or more: too often to even look at the pairs of settled lines.
+HOT_TOKEN = 10 * REPEATED_TOKEN
 
 # The bitmap says little about lines of this many words, so they must share two words of longer prefixes.
 LONG_LINE = 64
@@ -142,7 +144,7 @@ def _distinct_sets(texts: DataFrame, jaccard: _Jaccard, counters: int, stage: St
 
 def _entries(sets: DataFrame) -> DataFrame:
     """A row for each prefix word of each set, unless no other set can have it."""
-    entries = sets.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+    entries = sets.select("*", F.posexplode("prefix").alias("position", "token"))
     return entries.where(F.col("token") >= REPEATED_TOKEN)
 
 
@@ -153,23 +155,24 @@ def _short_entries(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
 def _pairs_with_leaders(sets: DataFrame, jaccard: _Jaccard, stage: Stage) -> DataFrame:
     """Pairs of each line in a crowd with the crowd's earliest line."""
     common = _short_entries(sets, jaccard).where(F.col("token") >= COMMON_TOKEN)
-    crowded = stage(common.groupBy("token").count().where(F.col("count") >= CROWD).select("token"))
-    crowds = stage(common.join(crowded, "token", "left_semi"))
-    leaders = crowds.groupBy("token").agg(F.min(F.struct("place", "size", "bitmap", "position")).alias("leader"))
-    pairs = crowds.alias("x").join(stage(leaders.select("token", "leader.*")).alias("y"), "token")
+    common = common.withColumn("crowd", F.xxhash64("token", F.get("prefix", F.col("position") + 1)))
+    crowded = stage(common.groupBy("crowd").count().where(F.col("count") >= CROWD).select("crowd"))
+    entry = F.struct("place", "size", "bitmap", "position").alias("x")
+    members = stage(common.join(crowded, "crowd", "left_semi").select("crowd", entry))
+    pairs = members.join(stage(members.groupBy("crowd").agg(F.min("x").alias("y"))), "crowd")
     return pairs.where(_may_be_similar(jaccard)).select(*_in_order()).distinct()
 
 
 def _open_pairs(sets: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """All pairs of a longer set x and a shorter set y that pass the filters, unless the later one is `settled`.
 
-    Settled sets look for a common word under its negated token, which only unsettled sets offer.
+    Settled sets look for a hot word under its negated token, which only unsettled sets offer.
     """
     marks = settled.select(_place().alias("place"), F.lit(True).alias("settled")).distinct()
     sets = sets.join(marks, "place", "left").fillna({"settled": False})
     token, is_settled = F.col("token"), F.col("settled")
-    sought = F.when((token >= COMMON_TOKEN) & is_settled, -token).otherwise(token)
-    offered = F.when((token >= COMMON_TOKEN) & ~is_settled, F.array(token, -token)).otherwise(F.array(token))
+    sought = F.when((token >= HOT_TOKEN) & is_settled, -token).otherwise(token)
+    offered = F.when((token >= HOT_TOKEN) & ~is_settled, F.array(token, -token)).otherwise(F.array(token))
     longer = _entries(sets).withColumn("token", sought).alias("x")
     shorter = _short_entries(sets, jaccard).withColumn("token", F.explode(offered)).alias("y")
     is_longer = (F.col("x.size") > F.col("y.size")) | (
