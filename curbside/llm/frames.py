@@ -15,6 +15,7 @@ Stage = Callable[[DataFrame], DataFrame]
 # In Spark's regular expressions, white space is the blank and the ASCII characters from tab to carriage return.
 SPACE, NON_SPACE = r"\s", r"\S"
 LARGEST_LONG = 2**63 - 1
+MAX_FILTER_WORDS = 1 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -44,6 +45,29 @@ def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     return rows.mapInArrow(function, schema)
 
 
+def membership_filter(values: DataFrame, stage: Stage) -> Callable[[Column], Column]:
+    """A test that every value of a one-column table passes, and few others, to thin out a join's large side.
+
+    It is a hashed bitmap of `MAX_FILTER_WORDS` longs at most, so with very many values it lets more others pass.
+    """
+    words = min(values.count() // 2 + 1, MAX_FILTER_WORDS)
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
+        return F.pmod(hashed, words).cast("int"), bit
+
+    bits = values.select(*word_and_bit(values[0])).union(values.sparkSession.range(words).select("id", F.lit(0)))
+    filled = bits.toDF("word", "bit").groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    bitmap = stage(filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("bitmap")))
+
+    def may_hold(value: Column) -> Column:
+        word, bit = word_and_bit(value)
+        return F.get(bitmap.scalar(), word).bitwiseAND(bit) != 0
+
+    return may_hold
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of `value`, which is evaluated once however often `body` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -16,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.frames import SPACE, Stage, document_key, let, once, packed, unpacked, workspace
+from curbside.llm.frames import SPACE, Stage, document_key, let, membership_filter, once, packed, unpacked, workspace
 from curbside.sources.scratch import materialized
 
 # A token is a long with a word's frequency level in its top byte, followed by the word's hash.
@@ -89,7 +89,7 @@ def _with_removed_lines(docs: DataFrame, threshold: float, counters: int) -> Dat
     with workspace(docs.sparkSession) as stage:
         sets, copies = _distinct_sets(texts, jaccard, counters, stage)
         settled = stage(_verified(stage(_pairs_with_leaders(sets, jaccard, stage)), texts, jaccard, stage))
-        matched = _verified(stage(_open_pairs(sets, settled, jaccard)), texts, jaccard, stage)
+        matched = _verified(stage(_open_pairs(_marked(sets, settled, stage), jaccard)), texts, jaccard, stage)
         removed = copies.union(settled).union(matched).groupBy("key")
         removed = materialized(removed.agg(F.sort_array(F.collect_set("line")).alias("removed")))
     return packed(docs, document_key().alias("key")).join(removed, "key", "left")
@@ -116,10 +116,9 @@ def _line_sets(texts: DataFrame, levels: DataFrame, jaccard: _Jaccard, counters:
     def flip(bitmap: Column, word: Column) -> Column:
         return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
 
-    lines = texts.select("key", F.posexplode(_lines(F.col("text"))).alias("line", "text"))
     tokens = F.sort_array(F.array_distinct(F.transform(F.transform(_words(F.col("text")), _hashed), token)))
     # A lambda may not hold a subquery. These two projections are merged, so the table isn't copied into rows.
-    ranked = lines.withColumn("levels", levels.scalar()).select("key", "line", tokens.alias("tokens"))
+    ranked = _numbered_lines(texts).withColumn("levels", levels.scalar()).select("key", "line", tokens.alias("tokens"))
     ordered = ranked.withColumn("tokens", once(F.col("tokens")))
     size = F.size("tokens").cast("long")
     return ordered.where(size > 0).select(
@@ -163,13 +162,19 @@ def _pairs_with_leaders(sets: DataFrame, jaccard: _Jaccard, stage: Stage) -> Dat
     return pairs.where(_may_be_similar(jaccard)).select(*_in_order()).distinct()
 
 
-def _open_pairs(sets: DataFrame, settled: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _marked(sets: DataFrame, settled: DataFrame, stage: Stage) -> DataFrame:
+    """The sets with whether they are `settled`. Most clearly aren't, and skip the join."""
+    places = settled.select(_place().alias("place"))
+    may_be_settled = membership_filter(places, stage)(F.col("place"))
+    looked_up = sets.where(may_be_settled).join(places.distinct().withColumn("settled", F.lit(True)), "place", "left")
+    return looked_up.unionByName(sets.where(~may_be_settled), allowMissingColumns=True).fillna({"settled": False})
+
+
+def _open_pairs(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """All pairs of a longer set x and a shorter set y that pass the filters, unless the later one is `settled`.
 
     Settled sets look for a hot word under its negated token, which only unsettled sets offer.
     """
-    marks = settled.select(_place().alias("place"), F.lit(True).alias("settled")).distinct()
-    sets = sets.join(marks, "place", "left").fillna({"settled": False})
     token, is_settled = F.col("token"), F.col("settled")
     sought = F.when((token >= HOT_TOKEN) & is_settled, -token).otherwise(token)
     offered = F.when((token >= HOT_TOKEN) & ~is_settled, F.array(token, -token)).otherwise(F.array(token))
@@ -199,12 +204,9 @@ def _may_be_similar(jaccard: _Jaccard) -> Column:
 
 def _verified(pairs: DataFrame, texts: DataFrame, jaccard: _Jaccard, stage: Stage) -> DataFrame:
     """The `key` and `line` of the later lines of those pairs whose words are truly similar."""
-    places = pairs.select(F.inline(F.array("earlier", "later")))
-    wanted = stage(places.groupBy("id").agg(F.collect_set("line").alias("numbers")))
-    holders = texts.join(wanted, F.col("key.id") == F.col("id"))
-    split = holders.select("key", "numbers", once(_lines(F.col("text"))).alias("lines"))
-    picked = F.transform("numbers", lambda n: F.struct(n.alias("line"), F.get("lines", n).alias("text")))
-    lines = split.select("key", F.inline(picked))
+    places = pairs.select(F.explode(F.array("earlier", "later")).alias("place"))
+    lines = _numbered_lines(texts).where(membership_filter(places, stage)(_place()))
+    lines = lines.join(places.distinct(), _place() == F.col("place"), "left_semi")
     lines = stage(lines.select("key", "line", F.array_distinct(_words(F.col("text"))).alias("words")))
     earlier = lines.select(_place().alias("earlier"), F.col("words").alias("earlier_words"))
     compared = pairs.where("earlier < later").join(earlier, "earlier").join(lines, _place() == F.col("later"))
@@ -230,6 +232,10 @@ def _place() -> Column:
     return F.struct(F.col("key.id").alias("id"), "line")
 
 
+def _numbered_lines(texts: DataFrame) -> DataFrame:
+    return texts.select("key", F.posexplode(_lines(F.col("text"))).alias("line", "text"))
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
