@@ -58,9 +58,8 @@ def _composed(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     opens, stays, flips = F.col("opens"), F.col("stays"), F.col("flips")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_fixed = F.last(F.when(opens == stays, opens.cast("int") + flips), ignorenulls=True).over(so_far)
-    outcomes = {
-        name: (F.coalesce(last_fixed, F.lit(entered)) + flips) % 2 == 1 for entered, name in enumerate(("opens", "stays"))
-    }
+    entered = {"opens": F.lit(0), "stays": F.lit(1)}
+    outcomes = {name: (F.coalesce(last_fixed, state) + flips) % 2 == 1 for name, state in entered.items()}
     return steps.withColumn("flips", F.count_if(opens & ~stays).over(so_far)).withColumns(outcomes).drop("flips")
 
 

@@ -62,7 +62,7 @@ PLAIN = ExportFormat()
 
 @dataclass(frozen=True)
 class Export:
-    """The export `file_path`, the locations of its `parts` in order, and any `problem` that keeps it from being read."""
+    """The export `file_path`, the locations of its `parts` in order, and any `problem` with reading it."""
 
     file_path: str
     parts: tuple[str, ...]
@@ -149,7 +149,8 @@ def read_exports(spark: SparkSession, files: Sequence[ExportFile]) -> DataFrame:
     records = ({"uri": uri, "part": part, "file_path": files[part].file_path} for part, uri in enumerate(uris))
     named = rows.join(small_frame(spark, records, "uri string, part int, file_path string"), "uri", "left")
     file_path = F.coalesce("file_path", F.raise_error(F.concat("uri", F.lit(" belongs to no export"))))
-    return named.select(file_path.alias("file_path"), F.struct("part", "block", "row").alias("position"), *EXPORT_FIELDS)
+    position = F.struct("part", "block", "row")
+    return named.select(file_path.alias("file_path"), position.alias("position"), *EXPORT_FIELDS)
 
 
 def write_export(rows: DataFrame, folder: str, *, partition_by: Sequence[str] = ()) -> None:

@@ -201,7 +201,7 @@ class Table:
         self._publish(version, written)
 
     def version(self) -> Version:
-        """The newest published version. Numbers have no gaps, so a stream's thousands are only listed if some expired."""
+        """The newest published version. Numbers have no gaps, so they are only listed once the first has expired."""
         if self._pinned:
             return self._pinned
 
