@@ -62,7 +62,7 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     links = stage(links)
     while not _are_stars(links):
         above = links.groupBy(F.col("node").alias("parent")).agg(F.min(links.parent).alias("above"))
-        raised = links.join(above, "parent", "left").select("node", F.coalesce("above", "parent").alias("parent"))
+        raised = links.join(stage(above), "parent", "left").select("node", F.coalesce("above", "parent"))
         links = stage(map_batches(raised.repartition("node").sortWithinPartitions("node"), _contract, LINKS))
     return links
 
