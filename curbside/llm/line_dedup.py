@@ -3,7 +3,8 @@
 The join is PPJoin (Xiao, Wang, Lin and Yu, 2008). A line's words are ordered from rare to common,
 and two similar lines must share one of their first few. Lines that do are filtered by their
 lengths, by the positions of that word and by a parity bitmap (Sandes, Teodoro and Melo, 2020).
-The Jaccard similarity of the remaining pairs is computed from the words themselves.
+The Jaccard similarity of the remaining pairs is computed from their whole sets of words, which
+are known throughout by their 64-bit hashes.
 
 Copies of a line enter the join once. Nor does a crowd of near copies form all its pairs: one match
 is enough to remove a line, so the lines of a crowd first meet only the earliest of them. The
@@ -95,30 +96,31 @@ def _with_removed_lines(docs: DataFrame, threshold: float, counters: int) -> Dat
     return packed(docs, document_key().alias("key")).join(removed, "key", "left")
 
 
-def _frequency_levels(texts: DataFrame, counters: int) -> DataFrame:
-    """One row with an array of `counters` bytes: the logarithm of how many words of the corpus hash to each."""
-    words = texts.select(F.explode(_words(F.col("text"))).alias("word"))
-    counted = words.select(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("counter"), F.lit(1).alias("n"))
-    unused = texts.sparkSession.range(counters).select("id", F.lit(0))
+def _frequency_levels(lines: DataFrame, counters: int) -> DataFrame:
+    """One row with an array of `counters` bytes: the logarithm of how many of all lines' words hash to each."""
+    words = lines.select(F.explode("words").alias("word"))
+    counted = words.select(F.pmod("word", F.lit(counters)).alias("counter"), F.lit(1).alias("n"))
+    unused = lines.sparkSession.range(counters).select("id", F.lit(0))
     level = F.floor(F.log2(F.greatest(F.sum("n"), F.lit(1))) * LEVELS_PER_DOUBLING)
     cells = counted.union(unused).groupBy("counter").agg((F.col("counter") * 128 + level).alias("cell"))
     in_order = cells.agg(F.sort_array(F.collect_list("cell")).alias("cells"))
     return in_order.select(F.transform("cells", lambda cell: (cell % 128).cast("byte")).alias("levels"))
 
 
-def _line_sets(texts: DataFrame, levels: DataFrame, jaccard: _Jaccard, counters: int) -> DataFrame:
+def _line_sets(lines: DataFrame, levels: DataFrame, jaccard: _Jaccard, counters: int) -> DataFrame:
     """For each line with words, what the join needs of its set: its digest, size, bitmap and prefix."""
 
     def token(word_hash: Column) -> Column:
-        level = F.coalesce(F.get("levels", F.pmod(word_hash, F.lit(counters)).cast("int")).cast("long"), F.lit(0))
-        return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - HASH_BITS))
+        level = F.get("levels", F.pmod(word_hash, F.lit(counters)).cast("int")).cast("long")
+        # Nothing is null here, but only when Spark knows so does it sort the tokens without boxing them.
+        return F.zeroifnull(F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - HASH_BITS)))
 
     def flip(bitmap: Column, word: Column) -> Column:
         return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
 
-    tokens = F.sort_array(F.array_distinct(F.transform(F.transform(_words(F.col("text")), _hashed), token)))
+    tokens = F.sort_array(F.transform("words", token))
     # A lambda may not hold a subquery. These two projections are merged, so the table isn't copied into rows.
-    ranked = _numbered_lines(texts).withColumn("levels", levels.scalar()).select("key", "line", tokens.alias("tokens"))
+    ranked = lines.withColumn("levels", levels.scalar()).select("key", "line", tokens.alias("tokens"))
     ordered = ranked.withColumn("tokens", once(F.col("tokens")))
     size = F.size("tokens").cast("long")
     return ordered.where(size > 0).select(
@@ -134,7 +136,9 @@ def _line_sets(texts: DataFrame, levels: DataFrame, jaccard: _Jaccard, counters:
 def _distinct_sets(texts: DataFrame, jaccard: _Jaccard, counters: int, stage: Stage) -> tuple[DataFrame, DataFrame]:
     """Each set with the `place` where it first occurs, and the `key` and `line` of all its later occurrences."""
     with workspace(texts.sparkSession) as briefly:
-        lines = briefly(_line_sets(texts, briefly(_frequency_levels(texts, counters)), jaccard, counters))
+        with workspace(texts.sparkSession) as meanwhile:
+            words = meanwhile(_with_words(_numbered_lines(texts)))
+            lines = briefly(_line_sets(words, meanwhile(_frequency_levels(words, counters)), jaccard, counters))
         first = F.min(F.struct(_place().alias("place"), "size", "prefix")).alias("first")
         sets = stage(lines.groupBy("digest", "bitmap").agg(first).select("digest", "bitmap", "first.*"))
         copies = lines.join(sets, ["digest", "bitmap"]).where(_place() > F.col("place"))
@@ -206,8 +210,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, jaccard: _Jaccard, stage: Stag
     """The `key` and `line` of the later lines of those pairs whose words are truly similar."""
     places = pairs.select(F.explode(F.array("earlier", "later")).alias("place"))
     lines = _numbered_lines(texts).where(membership_filter(places, stage)(_place()))
-    lines = lines.join(places.distinct(), _place() == F.col("place"), "left_semi")
-    lines = stage(lines.select("key", "line", F.array_distinct(_words(F.col("text"))).alias("words")))
+    lines = stage(_with_words(lines.join(places.distinct(), _place() == F.col("place"), "left_semi")))
     earlier = lines.select(_place().alias("earlier"), F.col("words").alias("earlier_words"))
     compared = pairs.where("earlier < later").join(earlier, "earlier").join(lines, _place() == F.col("later"))
     overlap = F.size(F.array_intersect("words", "earlier_words")).cast("long")
@@ -240,12 +243,10 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), SPACE), "")
-
-
-def _hashed(word: Column) -> Column:
-    return F.xxhash64(word)
+def _with_words(lines: DataFrame) -> DataFrame:
+    """Replaces each line's text by the hashes of its distinct `words`."""
+    hashes = F.array_distinct(F.transform(F.split(F.lower("text"), SPACE), lambda word: F.xxhash64(word)))
+    return lines.select("key", "line", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words"))
 
 
 def _floor_times(size: Column, factor: Fraction) -> Column:

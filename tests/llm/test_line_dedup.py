@@ -60,9 +60,9 @@ def test_a_crowd_of_near_copies_forms_few_pairs_and_other_columns_stay(spark, mo
 
 
 def test_the_frequency_table_is_looked_up_in_place(spark, tmp_path, capsys):
-    frame(spark, [(1, "a b")], "key long, text string").write.parquet(str(tmp_path / "texts"))
-    texts = spark.read.parquet(str(tmp_path / "texts"))
-    line_dedup._line_sets(texts, line_dedup._frequency_levels(texts, 8), line_dedup._Jaccard(Fraction(1)), 8).explain()
+    frame(spark, [(1, 0, [5, 6])], "key long, line int, words array<long>").write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    line_dedup._line_sets(lines, line_dedup._frequency_levels(lines, 8), line_dedup._Jaccard(Fraction(1)), 8).explain()
     assert not re.search(r"Subquery subquery#\d+, \[id=#\d+\] AS levels|Python|Arrow", capsys.readouterr().out)
 
 
