@@ -13,6 +13,8 @@ join then leaves out the pairs whose later line was settled in this way.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -245,8 +247,12 @@ def _lines(text: Column) -> Column:
 
 def _with_words(lines: DataFrame) -> DataFrame:
     """Replaces each line's text by the hashes of its distinct `words`."""
-    hashes = F.array_distinct(F.transform(F.split(F.lower("text"), SPACE), lambda word: F.xxhash64(word)))
-    return lines.select("key", "line", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words"))
+    # Splitting at one plain character is much faster, and most lines have no other white space.
+    needs_pattern = reduce(or_, (F.col("text").contains(space) for space in "\t\v\f\r"))
+    words = F.when(needs_pattern, F.split("text", SPACE)).otherwise(F.split("text", " "))
+    hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    lowered = lines.withColumn("text", F.lower("text"))
+    return lowered.select("key", "line", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words"))
 
 
 def _floor_times(size: Column, factor: Fraction) -> Column:

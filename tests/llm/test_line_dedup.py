@@ -31,6 +31,7 @@ def test_removed_lines_equal_those_of_all_pairs(spark, threshold, counters):
     originals = [prose(chance, size, 400) for size in (1, 2, 4, 5, 9, 10, 20, 45, 62, 66, 70, 130) for _ in range(3)]
     lines = [edited(chance, line, chance.randrange(2 + len(line) // 14), 400) for line in originals for _ in range(12)]
     lines += [f"{originals[20]} extra{number}" for number in range(60)] + ["", " ", originals[9].upper()] * 3
+    lines += [originals[15].replace(" ", space) for space in ("\t", "\v", "\f", "\r", "  ", "\xa0")]
     chance.shuffle(lines)
     rows = [(number, "\n".join(lines[number::90])) for number in range(90)]
     rows += [(doc_id, text) for doc_id, text in odd_documents() if doc_id != -4] + [(None, lines[0])]
