@@ -100,11 +100,11 @@ def _with_removed_lines(docs: DataFrame, threshold: float, counters: int) -> Dat
 
 def _frequency_levels(lines: DataFrame, counters: int) -> DataFrame:
     """One row with an array of `counters` bytes: the logarithm of how many of all lines' words hash to each."""
-    words = lines.select(F.explode("words").alias("word"))
-    counted = words.select(F.pmod("word", F.lit(counters)).alias("counter"), F.lit(1).alias("n"))
-    unused = lines.sparkSession.range(counters).select("id", F.lit(0))
-    level = F.floor(F.log2(F.greatest(F.sum("n"), F.lit(1))) * LEVELS_PER_DOUBLING)
-    cells = counted.union(unused).groupBy("counter").agg((F.col("counter") * 128 + level).alias("cell"))
+    # One extra word gives every counter a row. It is added first, so that listing and counting are one generated loop.
+    padded = lines.select("words").union(lines.sparkSession.range(counters).select(F.array("id")))
+    counted = padded.select(F.explode("words").alias("word")).select(F.pmod("word", F.lit(counters)).alias("counter"))
+    level = F.floor(F.log2(F.greatest(F.count("*") - 1, F.lit(1))) * LEVELS_PER_DOUBLING)
+    cells = counted.groupBy("counter").agg((F.col("counter") * 128 + level).alias("cell"))
     in_order = cells.agg(F.sort_array(F.collect_list("cell")).alias("cells"))
     return in_order.select(F.transform("cells", lambda cell: (cell % 128).cast("byte")).alias("levels"))
 
