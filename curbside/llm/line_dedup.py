@@ -19,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.frames import SPACE, Stage, document_key, let, membership_filter, once, packed, unpacked, workspace
+from curbside.llm.frames import SPACE, Stage, document_key, let, membership_filter, packed, unpacked, workspace
 from curbside.sources.scratch import materialized
 
 # A token is a long with a word's frequency level in its top byte, followed by the word's hash.
@@ -113,19 +113,20 @@ def _line_sets(lines: DataFrame, levels: DataFrame, jaccard: _Jaccard, counters:
     """For each line with words, what the join needs of its set: its digest, size, bitmap and prefix."""
 
     def token(word_hash: Column) -> Column:
-        level = F.get("levels", F.pmod(word_hash, F.lit(counters)).cast("int")).cast("long")
+        level = F.col("levels")[F.pmod(word_hash, F.lit(counters))].cast("long")
         # Nothing is null here, but only when Spark knows so does it sort the tokens without boxing them.
         return F.zeroifnull(F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - HASH_BITS)))
 
     def flip(bitmap: Column, word: Column) -> Column:
-        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
+        return bitmap.bitwiseXOR(single_bits[word.bitwiseAND(63)])
 
+    single_bits = F.array(*(F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(64)))
     tokens = F.sort_array(F.transform("words", token))
     # A lambda may not hold a subquery. These two projections are merged, so the table isn't copied into rows.
-    ranked = lines.withColumn("levels", levels.scalar()).select("key", "line", tokens.alias("tokens"))
-    ordered = ranked.withColumn("tokens", once(F.col("tokens")))
+    with_table = lines.where(F.size("words") > 0).withColumn("levels", levels.scalar())
+    ordered = with_table.select("key", "line", tokens.alias("tokens"))
     size = F.size("tokens").cast("long")
-    return ordered.where(size > 0).select(
+    return ordered.select(
         "key",
         "line",
         F.xxhash64("tokens").alias("digest"),
