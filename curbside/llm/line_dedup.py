@@ -212,7 +212,9 @@ def _may_be_similar(jaccard: _Jaccard) -> Column:
 def _verified(pairs: DataFrame, texts: DataFrame, jaccard: _Jaccard, stage: Stage) -> DataFrame:
     """The `key` and `line` of the later lines of those pairs whose words are truly similar."""
     places = pairs.select(F.explode(F.array("earlier", "later")).alias("place"))
-    lines = _numbered_lines(texts).where(membership_filter(places, stage)(_place()))
+    documents_and_lines = places.select(F.explode(F.array(F.xxhash64("place.id"), F.xxhash64("place"))))
+    may_be_needed = membership_filter(documents_and_lines, stage)
+    lines = _numbered_lines(texts.where(may_be_needed(F.xxhash64("key.id")))).where(may_be_needed(F.xxhash64(_place())))
     lines = stage(_with_words(lines.join(places.distinct(), _place() == F.col("place"), "left_semi")))
     earlier = lines.select(_place().alias("earlier"), F.col("words").alias("earlier_words"))
     compared = pairs.where("earlier < later").join(earlier, "earlier").join(lines, _place() == F.col("later"))
