@@ -149,8 +149,8 @@ def _distinct_sets(texts: DataFrame, jaccard: _Jaccard, counters: int, stage: St
 
 
 def _entries(sets: DataFrame) -> DataFrame:
-    """A row for each prefix word of each set, unless no other set can have it."""
-    entries = sets.select("*", F.posexplode("prefix").alias("position", "token"))
+    """A row for each prefix word of each set, unless no other set can have it. Its place is also given flat."""
+    entries = sets.select("*", "place.*", F.posexplode("prefix").alias("position", "token"))
     return entries.where(F.col("token") >= REPEATED_TOKEN)
 
 
@@ -163,7 +163,7 @@ def _pairs_with_leaders(sets: DataFrame, jaccard: _Jaccard, stage: Stage) -> Dat
     common = _short_entries(sets, jaccard).where(F.col("token") >= COMMON_TOKEN)
     common = common.withColumn("crowd", F.xxhash64("token", F.get("prefix", F.col("position") + 1)))
     crowded = stage(common.groupBy("crowd").count().where(F.col("count") >= CROWD).select("crowd"))
-    entry = F.struct("place", "size", "bitmap", "position").alias("x")
+    entry = F.struct("id", "line", "size", "bitmap", "position").alias("x")
     members = stage(common.join(crowded, "crowd", "left_semi").select("crowd", entry))
     pairs = members.join(stage(members.groupBy("crowd").agg(F.min("x").alias("y"))), "crowd")
     return pairs.where(_may_be_similar(jaccard)).select(*_in_order()).distinct()
@@ -187,25 +187,24 @@ def _open_pairs(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     offered = F.when((token >= HOT_TOKEN) & ~is_settled, F.array(token, -token)).otherwise(F.array(token))
     longer = _entries(sets).withColumn("token", sought).alias("x")
     shorter = _short_entries(sets, jaccard).withColumn("token", F.explode(offered)).alias("y")
-    is_longer = (F.col("x.size") > F.col("y.size")) | (
-        (F.col("x.size") == F.col("y.size")) & (F.col("x.place") > F.col("y.place"))
-    )
-    is_open = ~F.when(F.col("x.place") > F.col("y.place"), F.col("x.settled")).otherwise(F.col("y.settled"))
+    is_later = _place_of("x") > _place_of("y")
+    is_longer = (F.col("x.size") > F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & is_later)
+    is_open = ~F.when(is_later, F.col("x.settled")).otherwise(F.col("y.settled"))
     meetings = longer.join(shorter, "token").where(_may_be_similar(jaccard) & is_longer & is_open)
     counted = meetings.groupBy(*_in_order(), jaccard.meetings(F.col("y.size")).alias("needed")).count()
     return counted.where(F.col("count") >= F.col("needed")).select("earlier", "later")
 
 
 def _may_be_similar(jaccard: _Jaccard) -> Column:
-    """The length, positional and bitmap filters for entries x and y. Each is an upper bound of their overlap."""
+    """The bitmap, length and positional filters for entries x and y. Each is an upper bound of their overlap."""
     x, y = F.col("x.size"), F.col("y.size")
     by_length = F.least(x, y)
     by_position = F.least(x - F.col("x.position"), y - F.col("y.position")) + jaccard.meetings(by_length) - 1
     by_bitmap = F.shiftright(x + y - F.bit_count(F.col("x.bitmap").bitwiseXOR(F.col("y.bitmap"))), 1)
     return (
-        jaccard.is_reached(by_length, x, y)
+        jaccard.is_reached(by_bitmap, x, y)
+        & jaccard.is_reached(by_length, x, y)
         & jaccard.is_reached(by_position, x, y)
-        & jaccard.is_reached(by_bitmap, x, y)
     )
 
 
@@ -233,7 +232,13 @@ def _remaining_text() -> Column:
 
 
 def _in_order() -> tuple[Column, Column]:
-    return F.least("x.place", "y.place").alias("earlier"), F.greatest("x.place", "y.place").alias("later")
+    places = _place_of("x"), _place_of("y")
+    return F.least(*places).alias("earlier"), F.greatest(*places).alias("later")
+
+
+def _place_of(entry: str) -> Column:
+    """Put together only for pairs that pass the filters, as a struct is costly to shuffle and to read."""
+    return F.struct(F.col(f"{entry}.id").alias("id"), F.col(f"{entry}.line").alias("line"))
 
 
 def _place() -> Column:
