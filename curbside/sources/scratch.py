@@ -41,11 +41,11 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+def staged(spark: SparkSession, rows: DataFrame, **parquet_options: str) -> Iterator[DataFrame]:
     """Compute rows once for the steps of a `with` block, which read them in `spark`, and clean up afterwards."""
     folder = scratch_folder(spark)
     try:
-        yield _written(rows, folder, spark)
+        yield _written(rows, folder, spark, **parquet_options)
     finally:
         folder.remove()
 
@@ -62,8 +62,8 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
-def _written(rows: DataFrame, folder: OwnFolder, reader: SparkSession) -> DataFrame:
-    rows.write.parquet(f"{folder.location}/rows")
+def _written(rows: DataFrame, folder: OwnFolder, reader: SparkSession, **parquet_options: str) -> DataFrame:
+    rows.write.options(**parquet_options).parquet(f"{folder.location}/rows")
     return reader.read.schema(rows.schema).parquet(f"{folder.location}/rows")
 
 
