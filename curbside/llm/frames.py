@@ -21,7 +21,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Stage]:
+def workspace(spark: SparkSession, **parquet_options: str) -> Iterator[Stage]:
     """Yields a function that computes rows once, on shared storage, for the rest of the `with` block.
 
     Written rows survive the loss of any executor, so the shuffle files behind them are freed at once.
@@ -32,7 +32,7 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
             before = spark.conf.get(_SHUFFLE_CLEANUP)
             spark.conf.set(_SHUFFLE_CLEANUP, "true")
             try:
-                return tables.enter_context(staged(spark, rows))
+                return tables.enter_context(staged(spark, rows, **parquet_options))
             finally:
                 spark.conf.set(_SHUFFLE_CLEANUP, before)
 

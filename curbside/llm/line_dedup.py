@@ -37,6 +37,14 @@ HOT_TOKEN = 10 * REPEATED_TOKEN
 # The bitmap says little about lines of this many words, so they must share two words of longer prefixes.
 LONG_LINE = 64
 
+# The tables between steps mostly hold hashes, which gain little from encoding and are never skipped by their range.
+PLAIN_PARQUET = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class _Jaccard:
@@ -89,7 +97,7 @@ def _with_removed_lines(docs: DataFrame, threshold: float, counters: int) -> Dat
         raise ValueError("threshold must be from 0.001 to 1")
     jaccard = _Jaccard(Fraction(threshold).limit_denominator(1_000_000))
     texts = docs.select(document_key().alias("key"), "text")
-    with workspace(docs.sparkSession) as stage:
+    with workspace(docs.sparkSession, **PLAIN_PARQUET) as stage:
         sets, copies = _distinct_sets(texts, jaccard, counters, stage)
         settled = stage(_verified(stage(_pairs_with_leaders(sets, jaccard, stage)), texts, jaccard, stage))
         matched = _verified(stage(_open_pairs(_marked(sets, settled, stage), jaccard)), texts, jaccard, stage)
@@ -138,8 +146,8 @@ def _line_sets(lines: DataFrame, levels: DataFrame, jaccard: _Jaccard, counters:
 
 def _distinct_sets(texts: DataFrame, jaccard: _Jaccard, counters: int, stage: Stage) -> tuple[DataFrame, DataFrame]:
     """Each set with the `place` where it first occurs, and the `key` and `line` of all its later occurrences."""
-    with workspace(texts.sparkSession) as briefly:
-        with workspace(texts.sparkSession) as meanwhile:
+    with workspace(texts.sparkSession, **PLAIN_PARQUET) as briefly:
+        with workspace(texts.sparkSession, **PLAIN_PARQUET) as meanwhile:
             words = meanwhile(_with_words(_numbered_lines(texts)))
             lines = briefly(_line_sets(words, meanwhile(_frequency_levels(words, counters)), jaccard, counters))
         first = F.min(F.struct(_place().alias("place"), "size", "prefix")).alias("first")
