@@ -36,6 +36,8 @@ HOT_TOKEN = 10 * REPEATED_TOKEN
 
 # The bitmap says little about lines of this many words, so they must share two words of longer prefixes.
 LONG_LINE = 64
+# Narrower bands of sizes mean fewer comparisons, but more entries that must be offered in two bands.
+BAND_WIDTH = 1.25
 
 # The tables between steps mostly hold hashes, which gain little from encoding and are never skipped by their range.
 PLAIN_PARQUET = {
@@ -64,6 +66,16 @@ class _Jaccard:
         """Within how many it meets every similar set that is at least as large."""
         return _floor_times(size, (1 - self.threshold) / (1 + self.threshold)) + self.meetings(size)
 
+    def largest_partner(self, size: Column, position: Column) -> Column:
+        """The size of the largest set that passes the positional filter at this position of a smaller one."""
+        overlap = F.least(size, size - position + self.meetings(size) - 1)
+        return _floor_times(overlap, 1 + 1 / self.threshold) - size
+
+    @property
+    def band_ratio(self) -> float:
+        """Sizes fall into bands that grow by this factor, so that similar sets are at most one band apart."""
+        return BAND_WIDTH / float(self.threshold)
+
     def meetings(self, size: Column) -> Column:
         """How many prefix words a set must share with a larger one."""
         return F.when(size >= max(LONG_LINE, 1 // self.threshold + 1), 2).otherwise(1)
@@ -188,13 +200,19 @@ def _marked(sets: DataFrame, settled: DataFrame, stage: Stage) -> DataFrame:
 def _open_pairs(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """All pairs of a longer set x and a shorter set y that pass the filters, unless the later one is `settled`.
 
+    Sets meet at a word within the longer one's band of sizes, so those of very different lengths never do.
     Settled sets look for a hot word under its negated token, which only unsettled sets offer.
     """
-    token, is_settled = F.col("token"), F.col("settled")
+    token, is_settled, size, band = F.col("token"), F.col("settled"), F.col("size"), F.col("band")
+    sets = sets.withColumn("band", F.floor(F.log(jaccard.band_ratio, size)))
+    sets = sets.withColumn("band_end", F.floor(F.pow(jaccard.band_ratio, band + 1)))
+    reaches_next_band = jaccard.largest_partner(size, F.col("position")) >= F.col("band_end")
+    bands = F.when(reaches_next_band, F.array(band, band + 1)).otherwise(F.array(band))
     sought = F.when((token >= HOT_TOKEN) & is_settled, -token).otherwise(token)
     offered = F.when((token >= HOT_TOKEN) & ~is_settled, F.array(token, -token)).otherwise(F.array(token))
-    longer = _entries(sets).withColumn("token", sought).alias("x")
-    shorter = _short_entries(sets, jaccard).withColumn("token", F.explode(offered)).alias("y")
+    longer = _entries(sets).withColumn("token", sought.bitwiseXOR(band)).alias("x")
+    shorter = _short_entries(sets, jaccard).withColumn("band", F.explode(bands)).withColumn("token", F.explode(offered))
+    shorter = shorter.withColumn("token", token.bitwiseXOR(band)).alias("y")
     is_later = _place_of("x") > _place_of("y")
     is_longer = (F.col("x.size") > F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & is_later)
     is_open = ~F.when(is_later, F.col("x.settled")).otherwise(F.col("y.settled"))

@@ -41,6 +41,18 @@ def test_removed_lines_equal_those_of_all_pairs(spark, threshold, counters):
     assert 150 < sum(len(row.removed) for row in found) < len(lines) - 30
 
 
+def test_lines_right_at_the_threshold_meet_across_bands_of_sizes(spark):
+    rows = []
+    for size in range(1, 140):
+        for extra in (size // 4, size // 4 + 1):
+            words = [f"w{len(rows)}x{number}" for number in range(size + extra)]
+            pair = [" ".join(words[:size]), " ".join(words)]
+            rows.append((len(rows), "\n".join(pair if size % 3 else reversed(pair))))
+
+    found = line_dedup.dedup_lines(frame(spark, rows), threshold=0.8).collect()
+    assert {row.doc_id: row.removed for row in found} == {doc_id: [] if doc_id % 2 else [1] for doc_id, _ in rows}
+
+
 def test_a_crowd_of_near_copies_forms_few_pairs_and_other_columns_stay(spark, monkeypatch):
     verify, pair_counts = line_dedup._verified, []
 
