@@ -1,7 +1,7 @@
 """Column and DataFrame helpers that the corpus operators share."""
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,20 @@ SPACE, NON_SPACE = r"\s", r"\S"
 LARGEST_LONG = 2**63 - 1
 MAX_FILTER_WORDS = 1 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Holds SQL settings for the jobs of a `with` block, and then puts the earlier values back."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @contextmanager
@@ -29,12 +42,8 @@ def workspace(spark: SparkSession, **parquet_options: str) -> Iterator[Stage]:
     with ExitStack() as tables:
 
         def stage(rows: DataFrame) -> DataFrame:
-            before = spark.conf.get(_SHUFFLE_CLEANUP)
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-            try:
+            with session_settings(spark, _SHUFFLE_CLEANUP):
                 return tables.enter_context(staged(spark, rows, **parquet_options))
-            finally:
-                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
         yield stage
 

@@ -19,7 +19,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.frames import SPACE, Stage, document_key, let, membership_filter, packed, unpacked, workspace
+from curbside.llm.frames import (
+    SPACE,
+    Stage,
+    document_key,
+    let,
+    membership_filter,
+    packed,
+    session_settings,
+    unpacked,
+    workspace,
+)
 from curbside.sources.scratch import materialized
 
 # A token is a long with a word's frequency level in its top byte, followed by the word's hash.
@@ -46,6 +56,10 @@ PLAIN_PARQUET = {
     "parquet.column.statistics.enabled": "false",
     "parquet.size.statistics.enabled": "false",
 }
+STEP_SETTINGS = {
+    # The JVM's own lower case takes far less time than ICU's on lines that aren't all ASCII.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -109,7 +123,7 @@ def _with_removed_lines(docs: DataFrame, threshold: float, counters: int) -> Dat
         raise ValueError("threshold must be from 0.001 to 1")
     jaccard = _Jaccard(Fraction(threshold).limit_denominator(1_000_000))
     texts = docs.select(document_key().alias("key"), "text")
-    with workspace(docs.sparkSession, **PLAIN_PARQUET) as stage:
+    with session_settings(docs.sparkSession, STEP_SETTINGS), workspace(docs.sparkSession, **PLAIN_PARQUET) as stage:
         sets, copies = _distinct_sets(texts, jaccard, counters, stage)
         settled = stage(_verified(stage(_pairs_with_leaders(sets, jaccard, stage)), texts, jaccard, stage))
         matched = _verified(stage(_open_pairs(_marked(sets, settled, stage), jaccard)), texts, jaccard, stage)

@@ -79,5 +79,7 @@ def test_the_frequency_table_is_looked_up_in_place(spark, tmp_path, capsys):
     assert not re.search(r"Subquery subquery#\d+, \[id=#\d+\] AS levels|Python|Arrow", capsys.readouterr().out)
 
 
-def test_no_documents_give_no_rows(spark):
+def test_no_documents_give_no_rows_and_the_session_keeps_its_settings(spark):
+    before = {name: spark.conf.get(name) for name in line_dedup.STEP_SETTINGS}
     assert line_dedup.dedup_lines(frame(spark, []), counters=8).collect() == []
+    assert {name: spark.conf.get(name) for name in before} == before != line_dedup.STEP_SETTINGS
