@@ -59,6 +59,8 @@ PLAIN_PARQUET = {
 STEP_SETTINGS = {
     # The JVM's own lower case takes far less time than ICU's on lines that aren't all ASCII.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # This layout writes a list's values one after another, without a group around each.
+    "spark.sql.parquet.writeLegacyFormat": "true",
 }
 
 
