@@ -136,13 +136,19 @@ def _with_removed_lines(docs: DataFrame, threshold: float, counters: int) -> Dat
 
 def _frequency_levels(lines: DataFrame, counters: int) -> DataFrame:
     """One row with an array of `counters` bytes: the logarithm of how many of all lines' words hash to each."""
-    # One extra word gives every counter a row. It is added first, so that listing and counting are one generated loop.
-    padded = lines.select("words").union(lines.sparkSession.range(counters).select(F.array("id")))
-    counted = padded.select(F.explode("words").alias("word")).select(F.pmod("word", F.lit(counters)).alias("counter"))
-    level = F.floor(F.log2(F.greatest(F.count("*") - 1, F.lit(1))) * LEVELS_PER_DOUBLING)
-    cells = counted.groupBy("counter").agg((F.col("counter") * 128 + level).alias("cell"))
-    in_order = cells.agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-    return in_order.select(F.transform("cells", lambda cell: (cell % 128).cast("byte")).alias("levels"))
+    counted = lines.select(F.explode("words").alias("word")).groupBy(F.pmod("word", F.lit(counters)).alias("counter"))
+    level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING)
+    repeated = counted.count().where("count > 1").select((F.shiftleft("counter", 8) + level).alias("cell"))
+    cells = repeated.agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+
+    def after_gap(cell: Column, index: Column) -> Column:
+        previous = F.coalesce(F.shiftright(F.get("cells", index - 1), 8), F.lit(-1))
+        gap = (F.shiftright(cell, 8) - previous - 1).cast("int")
+        return F.concat(F.array_repeat(F.lit(0).cast("byte"), gap), F.array(cell.bitwiseAND(255).cast("byte")))
+
+    # Only repeated words have a cell. One more, past the last counter, fills the table to its end.
+    closed = cells.select(F.array_append("cells", F.lit(counters << 8).cast("long")).alias("cells"))
+    return closed.select(F.slice(F.flatten(F.transform("cells", after_gap)), 1, counters).alias("levels"))
 
 
 def _line_sets(lines: DataFrame, levels: DataFrame, jaccard: _Jaccard, counters: int) -> DataFrame:

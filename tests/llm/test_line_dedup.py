@@ -72,6 +72,12 @@ def test_a_crowd_of_near_copies_forms_few_pairs_and_other_columns_stay(spark, mo
     assert sum(pair_counts) < 2 * len(rows)
 
 
+def test_the_frequency_table_has_a_level_for_every_counter(spark):
+    lines = frame(spark, [([0, 3, 5],), ([8, 3],), ([3, 11],)], "words array<long>")
+    assert line_dedup._frequency_levels(lines, 8).first().levels == [2, 0, 0, 4, 0, 0, 0, 0]
+    assert line_dedup._frequency_levels(lines, 4).first().levels == [2, 0, 0, 4]
+
+
 def test_the_frequency_table_is_looked_up_in_place(spark, tmp_path, capsys):
     frame(spark, [(1, 0, [5, 6])], "key long, line int, words array<long>").write.parquet(str(tmp_path / "lines"))
     lines = spark.read.parquet(str(tmp_path / "lines"))
