@@ -185,9 +185,10 @@ def _distinct_sets(texts: DataFrame, jaccard: _Jaccard, counters: int, stage: St
             words = meanwhile(_with_words(_numbered_lines(texts)))
             lines = briefly(_line_sets(words, meanwhile(_frequency_levels(words, counters)), jaccard, counters))
         first = F.min(F.struct(_place().alias("place"), "size", "prefix")).alias("first")
-        sets = stage(lines.groupBy("digest", "bitmap").agg(first).select("digest", "bitmap", "first.*"))
-        copies = lines.join(sets, ["digest", "bitmap"]).where(_place() > F.col("place"))
-        return sets.drop("digest"), stage(copies.select("key", "line"))
+        sets = lines.groupBy("digest", "bitmap").agg(first, (F.count("*") > 1).alias("repeats"))
+        sets = stage(sets.select("digest", "bitmap", "repeats", "first.*"))
+        copies = lines.join(sets.where("repeats"), ["digest", "bitmap"]).where(_place() > F.col("place"))
+        return sets.drop("digest", "repeats"), stage(copies.select("key", "line"))
 
 
 def _entries(sets: DataFrame) -> DataFrame:
