@@ -233,17 +233,22 @@ def _open_pairs(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     bands = F.when(reaches_next_band, F.array(band, band + 1)).otherwise(F.array(band))
     sought = F.when((token >= HOT_TOKEN) & is_settled, -token).otherwise(token)
     offered = F.when((token >= HOT_TOKEN) & ~is_settled, F.array(token, -token)).otherwise(F.array(token))
-    longer = _entries(sets).withColumn("token", sought.bitwiseXOR(band)).alias("x")
+    longer = _entries(sets).withColumn("bucket", _bucket(sought, band)).alias("x")
     shorter = _short_entries(sets, jaccard).withColumn("band", F.explode(bands)).withColumn("token", F.explode(offered))
-    shorter = shorter.withColumn("token", token.bitwiseXOR(band)).alias("y")
+    shorter = shorter.withColumn("bucket", _bucket(token, band)).alias("y")
     is_later = _place_of("x") > _place_of("y")
     is_longer = (F.col("x.size") > F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & is_later)
     is_open = ~F.when(is_later, F.col("x.settled")).otherwise(F.col("y.settled"))
-    meetings = longer.join(shorter, "token").where(_may_be_similar(jaccard) & is_longer & is_open)
+    meetings = longer.join(shorter, "bucket").where(_may_be_similar(jaccard) & is_longer & is_open)
     counted = meetings.groupBy(*_in_order(), jaccard.meetings(F.col("y.size")).alias("needed")).count()
     return counted.where(F.col("count") >= F.col("needed")).select("earlier", "later")
 
 
+def _bucket(token: Column, band: Column) -> Column:
+    """A join key of 32 bits, which is cheaper to sort and shuffle. A collision only adds pairs to compare."""
+    return F.shiftrightunsigned(F.xxhash64(token, band), 32)
+
+
 def _may_be_similar(jaccard: _Jaccard) -> Column:
     """The bitmap, length and positional filters for entries x and y. Each is an upper bound of their overlap."""
     x, y = F.col("x.size"), F.col("y.size")
