@@ -23,6 +23,7 @@ from curbside.llm.text_arrays import (
     code_points,
     map_texts,
     owners,
+    release_memory,
     runs,
     slices,
     span_hasher,
@@ -115,8 +116,8 @@ class _Words:
 
     def __init__(self, texts: list[bytes]):
         codes, text_starts = code_points(texts)
-        self.has_letter = np.logical_or.reduceat(character_table(r"\p{L}").take(codes), text_starts)
-        folded = _folding().take(codes)
+        self.has_letter = np.logical_or.reduceat(character_table(r"\p{L}")[codes], text_starts)
+        folded = _folding()[codes]
         starts, ends = runs(folded != _BLANK)
         self._hash = span_hasher(folded)
         self.text_of = owners(starts, text_starts)
@@ -139,19 +140,22 @@ def _folding() -> np.ndarray:
     """For every code point, its lower case if it is a letter or a mark, and otherwise a blank."""
     in_words = character_table(r"[\p{L}\p{M}]")
     table = np.full(len(in_words), _BLANK, np.uint32)
-    table[in_words] = [ord(chr(code).lower()[0]) for code in np.flatnonzero(in_words).tolist()]
+    table[in_words] = np.fromiter((ord(chr(code).lower()[0]) for code in np.flatnonzero(in_words)), np.uint32)
     return table
 
 
 def _count_features(batches: Iterator[pa.RecordBatch], max_order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         langs, all_texts = batch.columns
+        lengths = pc.binary_length(all_texts)
         for lang in langs.unique():
-            texts = all_texts.filter(pc.equal(langs, lang))
-            for part in slices(texts):
-                for order, features, counts in _feature_counts(_Words(texts[part].to_pylist()), max_order):
+            rows = np.flatnonzero(pc.equal(langs, lang))
+            for part in slices(lengths.take(rows)):
+                texts = [all_texts[row].as_py() for row in rows[part].tolist()]
+                for order, features, counts in _feature_counts(_Words(texts), max_order):
                     labels = [pa.repeat(value, len(features)) for value in (lang, pa.scalar(order, pa.int32()))]
                     yield pa.record_batch([*labels, features, counts], names=["lang", "order", "feature", "n"])
+        release_memory()
 
 
 def _feature_counts(words: _Words, max_order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -18,6 +18,7 @@ from curbside.session import ship_library
 SLICE_BYTES = 1 << 20
 
 _HASH_BASE = 0x9E3779B97F4A7C15
+_FINE_BITS = 10
 
 
 def as_bytes(text: Column) -> Column:
@@ -25,19 +26,31 @@ def as_bytes(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
+def slices(text_lengths: pa.Array) -> Iterator[slice]:
     """Runs of whole texts with about `SLICE_BYTES` each. A longer text ends its run."""
-    lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
+    lengths = text_lengths.to_numpy().astype(np.int64) + 1
     _, starts = np.unique((np.cumsum(lengths) - lengths) // SLICE_BYTES, return_index=True)
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
+    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(lengths)]))
+
+
+def release_memory() -> None:
+    """Hand what Arrow and NumPy have freed back to the system.
+
+    Spark keeps Python workers between tasks, so it would otherwise count against the executor in later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(function: Callable, result: pa.DataType, text: Column, *others: Column) -> Column:
     """A column that `function` computes from a list of texts as bytes, and a list for each of `others`."""
 
     def over_slices(*columns: pa.Array) -> pa.Array:
-        parts = (function(*(column[part].to_pylist() for column in columns)) for part in slices(columns[0]))
-        return pa.chunked_array([pa.array(part, result) for part in parts], result).combine_chunks()
+        lengths = pc.binary_length(columns[0])
+        parts = (function(*(column[part].to_pylist() for column in columns)) for part in slices(lengths))
+        values = pa.chunked_array([pa.array(part, result) for part in parts], result).combine_chunks()
+        release_memory()
+        return values
 
     ship_library(SparkSession.active().sparkContext)
     return F.arrow_udf(over_slices, from_arrow_type(result))(as_bytes(text), *others)
@@ -75,19 +88,20 @@ def owners(positions: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
 
 def span_hasher(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function from starts and ends to 64-bit polynomial hashes of those spans, at constant cost per span."""
-    powers, inverse_powers = _usual_powers() if len(codes) <= 2 * SLICE_BYTES else _powers(len(codes))
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.multiply(codes, powers[: len(codes)], out=sums[1:])
+    sums = np.outer(*_powers(_HASH_BASE, len(codes))).ravel()[: len(codes) + 1]
+    sums[1:] *= codes
     np.cumsum(sums, out=sums)
-    return lambda starts, ends: ((sums[ends] - sums[starts]) * inverse_powers[starts]).view(np.int64)
+    # The inverse powers leave one factor of the base, so that even one character fills all bits.
+    coarse, fine = _powers(pow(_HASH_BASE, -1, 2**64), len(codes))
 
+    def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        inverse_powers = coarse[starts >> _FINE_BITS] * fine[starts & (len(fine) - 1)]
+        return ((sums[ends] - sums[starts]) * inverse_powers).view(np.int64)
 
-@cache
-def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
-    return _powers(2 * SLICE_BYTES)
+    return hashes
 
 
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The base's powers, and inverse powers that leave one factor so that even one character fills all bits."""
-    powers = np.cumprod(np.full(count + 1, _HASH_BASE, np.uint64))[1:]
-    return powers, np.cumprod(np.full(count, pow(_HASH_BASE, -1, 2**64), np.uint64))
+def _powers(base: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two short tables whose outer product, row by row, lists `base` to the power n + 1 for n from 0 past `last`."""
+    fine = np.cumprod(np.full(1 << _FINE_BITS, base, np.uint64))
+    return fine[-1] ** np.arange((last >> _FINE_BITS) + 1, dtype=np.uint64), fine
