@@ -99,7 +99,7 @@ def train(
         features = FourierFeatures.draw(length_scales, n_features, seed)
 
         gram, moments = _normal_equations(examples, features)
-        inverse = np.linalg.inv(gram + penalty * np.eye(len(gram)))
+        inverse = _ridge_inverse(gram, penalty)
         weights = inverse @ moments
         held_out = partial(_leave_one_out, features=features, weights=weights, inverse=inverse)
         knots, probabilities = _calibrate(map_batches(examples, held_out, "score double, target double"))
@@ -212,6 +212,15 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures) -> tuple[n
     return system[:, :-1], system[:, -1]
 
 
+def _ridge_inverse(gram: np.ndarray, penalty: float) -> np.ndarray:
+    """The inverse of Z'Z plus the penalty, from its eigenvectors.
+
+    OpenBLAS's threaded LU behind `np.linalg.inv` can hang in a process that has forked, as PySpark does at its start.
+    """
+    values, vectors = np.linalg.eigh(gram)
+    return vectors / (values + penalty) @ vectors.T
+
+
 def _leave_one_out(
     batches: Iterator[pa.RecordBatch], features: FourierFeatures, weights: np.ndarray, inverse: np.ndarray
 ) -> Iterator[pa.RecordBatch]:

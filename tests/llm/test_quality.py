@@ -1,5 +1,8 @@
 import math
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +13,19 @@ from tests.llm.corpus import frame, odd_documents, prose, with_clashing_columns
 
 LABELS = "doc_id long, quality int"
 
+INVERTING_AFTER_A_FORK = """
+import subprocess
+
+import numpy as np
+
+from curbside.llm import quality
+
+subprocess.run(["true"], preexec_fn=lambda: None)
+gram = np.ones((257, 257))
+inverse = quality._ridge_inverse(gram, 0.1)
+np.testing.assert_allclose(inverse @ (gram + 0.1 * np.eye(257)), np.eye(257), atol=1e-9)
+"""
+
 
 def examples(seed, count):
     """Made-up prose, every other piece of it deliberately spoiled in one of three ways."""
@@ -44,6 +60,11 @@ def test_the_weights_solve_the_ridge_problem_on_all_examples(spark, model):
     np.testing.assert_allclose(model.weights, expected, atol=1e-8)
 
 
+def test_the_ridge_system_is_solved_in_a_process_that_has_forked():
+    root = Path(quality.__file__).parents[2]
+    subprocess.run([sys.executable, "-c", INVERTING_AFTER_A_FORK], cwd=root, check=True, timeout=120)
+
+
 def test_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(1).normal(size=(30, 4))
     z = quality.FourierFeatures.draw(np.full(4, 2.0), 20_000, seed=1)(points)[:, :-1]
