@@ -3,6 +3,7 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbside.llm import line_dedup
 from tests.llm.corpus import edited, frame, in_order, odd_documents, prose, with_clashing_columns
@@ -72,6 +73,57 @@ def test_a_crowd_of_near_copies_forms_few_pairs_and_other_columns_stay(spark, mo
     assert sum(pair_counts) < 2 * len(rows)
 
 
+def test_copies_are_set_aside_before_their_words_are_counted_and_ordered(spark, monkeypatch):
+    seen = {"_frequency_levels": 0, "_line_sets": 0}
+
+    def counting(name, step):
+        def counted(lines, *others):
+            seen[name] += lines.count()
+            return step(lines, *others)
+
+        return counted
+
+    for name in seen:
+        monkeypatch.setattr(line_dedup, name, counting(name, getattr(line_dedup, name)))
+    rows = [(number, "the same line") for number in range(400)]
+    found = line_dedup.dedup_lines(frame(spark, rows), counters=64).collect()
+
+    assert {row.doc_id: row.removed for row in found} == {number: [0] if number else [] for number in range(400)}
+    assert all(0 < lines < 40 for lines in seen.values())
+
+
+def test_no_line_is_lost_when_the_filters_let_many_others_pass(spark, monkeypatch):
+    tight = line_dedup.membership_filter
+
+    def leaky(values, stage):
+        may_hold = tight(values, stage)
+        return lambda value: may_hold(value) | (F.hash(value) % 2 == 0)
+
+    monkeypatch.setattr(line_dedup, "membership_filter", leaky)
+    chance = random.Random(6)
+    originals = [prose(chance, 12) for _ in range(60)]
+    lines = originals + [f"{line} more" for line in originals[:40]] + originals[30:50] * 2
+    lines += [" ".join(reversed(line.split())) for line in originals[45:] + originals[45:55]]
+    chance.shuffle(lines)
+    rows = [(number, "\n".join(lines[number::50])) for number in range(50)]
+    rows += rows[:5]
+
+    found = line_dedup.dedup_lines(frame(spark, rows), counters=1 << 16).collect()
+    assert in_order(found) == in_order(plain_dedup(rows, Fraction("0.8")))
+
+
+def test_a_join_entry_takes_four_longs_and_keeps_the_extreme_values(spark):
+    largest = 2**31 - 1
+    rows = [(-(2**63), largest, largest, -1, largest, True, -1), (2**63 - 1, 0, 1, 0, 0, False, 5)]
+    schema = "id long, line int, size long, bitmap long, position int, settled boolean, bucket long"
+    entries = frame(spark, rows, schema).select(*line_dedup._Entry.columns(F.col("bucket"), F.col("settled")))
+    x = line_dedup._Entry.of("x")
+    found = entries.alias("x").select(x.place.id, x.place.line, x.size, x.bitmap, x.position, x.settled, x.bucket)
+
+    assert [kind for _, kind in entries.dtypes] == ["bigint"] * 4
+    assert in_order(found.collect()) == in_order((*row[:-1], row[-1] % 2**32) for row in rows)
+
+
 def test_the_frequency_table_has_a_level_for_every_counter(spark):
     lines = frame(spark, [([0, 3, 5],), ([8, 3],), ([3, 11],)], "words array<long>")
     assert line_dedup._frequency_levels(lines, 8).first().levels == [2, 0, 0, 4, 0, 0, 0, 0]
